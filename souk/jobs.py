@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import approx, delivery, marts, persons, quality, sales, silver, star
+from souk.plans import loads
+from souk.plans.publish import Warehouse, results_frame
 from souk.operators.silver import Silver
 from souk.operators.star import Star
 from souk.schemas import EXTRACTS
-from souk.session import DEFAULT_RUN_TS, configure
+from souk.session import DEFAULT_RUN_TS, configure, scratch_path
 from souk.sources import RawExtracts
 
 
@@ -305,8 +307,92 @@ def approx_heavy_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_heavy_sellers(_raw(spark, source_dir).order_items)
 
 
+# ------------------------------------------------------------ layer loads
+#
+# Each call loads into a fresh storage root under the shared checkpoint
+# folder, so repeated calls never see each other's tables.
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    return results_frame(spark, loads.load_bronze(spark, source_dir, root))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    loads.load_bronze(spark, source_dir, root)
+    return results_frame(spark, loads.load_silver(spark, root))
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    loads.load_bronze(spark, source_dir, root)
+    loads.load_silver(spark, root)
+    return results_frame(spark, loads.load_gold(spark, root))
+
+
+def load_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    loads.load_bronze(spark, source_dir, root)
+    loads.load_silver(spark, root)
+    return results_frame(spark, loads.load_gold_views(spark, root))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.warehouse_refresh(spark, source_dir, scratch_path(spark, "warehouse"))
+
+
+def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    loads.warehouse_refresh(spark, source_dir, root)
+    return Warehouse(spark, root).audit()
+
+
+def _bronze_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Load bronze into a fresh root and read one published bronze table back."""
+    root = scratch_path(spark, "warehouse")
+    loads.load_bronze(spark, source_dir, root)
+    return Warehouse(spark, root).read("bronze", table)
+
+
+def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "orders")
+
+
+def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "products")
+
+
+def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "customers")
+
+
+def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "order_items")
+
+
+def bronze_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "order_payment")
+
+
+def bronze_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "sellers")
+
+
+def bronze_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "product_category")
+
+
+def bronze_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "order_reviews")
+
+
+def bronze_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_table(spark, source_dir, "geolocation")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Silver", "Star", "RawExtracts", "EXTRACTS", "DEFAULT_RUN_TS",
     "configure", "approx", "delivery", "marts", "persons", "quality", "sales", "silver", "star",
-    "annotations",
+    "annotations", "loads", "Warehouse", "results_frame", "scratch_path",
 }]

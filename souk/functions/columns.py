@@ -121,8 +121,13 @@ def haversine_km(lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng
     return F.lit(2 * 6371.0) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def run_instant(run_ts: str) -> Column:
-    """The load time as an instant (session zone), for silver load columns."""
+def run_instant(run_ts: str | Column) -> Column:
+    """The load time as an instant (session zone), for silver load columns.
+
+    A column (such as a streaming batch's time) is used as it is.
+    """
+    if isinstance(run_ts, Column):
+        return run_ts.cast("timestamp")
     return F.to_timestamp(F.lit(run_ts))
 
 

@@ -19,6 +19,7 @@ from souk.operators.star import Star
 from souk.schemas import EXTRACTS
 from souk.session import DEFAULT_RUN_TS, configure, scratch_path
 from souk.sources import RawExtracts
+from souk.streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawExtracts:
@@ -391,8 +392,60 @@ def bronze_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return _bronze_table(spark, source_dir, "geolocation")
 
 
+# ------------------------------------------------------------ streaming
+#
+# The stream jobs read every file of one extract in the folder as it lands
+# (``raw_orders*.parquet`` matches ``raw_orders.parquet`` and any later
+# ``raw_orders-0001.parquet``).  Each call uses a fresh table and checkpoint
+# and runs the stream twice on the same checkpoint: the second run stands
+# for a restart and must add nothing.
+
+
+def _landing(source_dir: str, source: str) -> str:
+    return f"{source_dir.rstrip('/')}/{source}*.parquet"
+
+
+def stream_ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = scratch_path(spark, "stream-ingest-orders")
+    for _ in range(2):
+        streams.ingest_orders(spark, _landing(source_dir, "raw_orders"), f"{run}/table", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")
+
+
+def stream_order_items_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = scratch_path(spark, "stream-order-items")
+    for _ in range(2):
+        streams.order_items_to_silver(
+            spark, _landing(source_dir, "raw_order_items"), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"
+        )
+    return spark.read.parquet(f"{run}/table")
+
+
+def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = scratch_path(spark, "stream-review-dedup")
+    for _ in range(2):
+        streams.dedup_reviews(spark, _landing(source_dir, "raw_order_reviews"), f"{run}/table", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")
+
+
+def stream_daily_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = scratch_path(spark, "stream-daily-counts")
+    for _ in range(2):
+        streams.daily_order_counts(spark, _landing(source_dir, "raw_orders"), f"{run}/table", f"{run}/checkpoint")
+    return streams.read_daily_counts(spark, f"{run}/table")
+
+
+def stream_daily_order_counts_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = scratch_path(spark, "stream-daily-counts-wm")
+    for _ in range(2):
+        streams.daily_order_counts_watermarked(
+            spark, _landing(source_dir, "raw_orders"), f"{run}/table", f"{run}/checkpoint"
+        )
+    return spark.read.parquet(f"{run}/table")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Silver", "Star", "RawExtracts", "EXTRACTS", "DEFAULT_RUN_TS",
     "configure", "approx", "delivery", "marts", "persons", "quality", "sales", "silver", "star",
-    "annotations", "loads", "Warehouse", "results_frame", "scratch_path",
+    "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams",
 }]

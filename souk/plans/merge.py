@@ -3,7 +3,7 @@
 Instead of rebuilding silver orders from every raw row, each arriving batch
 is typed and repaired like the batch job, reduced to its last row per order
 id, and merged: new ids are inserted and known ids replaced.  The merged
-table is published as a new version through the warehouse catalog, so a
+table is published as a new version through the audit log, so a
 reader sees either the table before or after a merge, never a partial one.
 
 A row whose silver values equal the stored row (ignoring the load time) is

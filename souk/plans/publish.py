@@ -3,15 +3,15 @@
 Plain Parquet folders cannot be replaced atomically: an overwrite that fails
 half way leaves the table empty.  So the warehouse never overwrites or
 deletes anything.  A load writes its table to a fresh version folder, runs
-the table's checks on the written files, and only then appends one row to
-the *catalog* naming that folder as the table's current version.  Readers
-resolve a table through the catalog, so they see the previous version until
-the new one is complete and checked, and a stop at any point leaves the
-published tables as they were.  A rerun simply writes new versions.
-
-Every load, successful or not, appends one row to the *audit log*
-(``load_stats``).  Both logs are small append-only Parquet folders, written
-with one task per append.  One writer per storage root is assumed, as the
+the table's checks on the written files, and only then appends its row to
+the audit log (``load_stats``).  A ``SUCCESS`` row also names the version
+folder it published, so a table's current version is the folder of its
+latest successful load: readers see the previous version until a new one is
+complete and checked, and a stop at any point leaves the published tables as
+they were.  A rerun simply writes new versions.
+
+Every load, successful or not, appends exactly one audit row, as one small
+file written by one task.  One writer per storage root is assumed, as the
 audit ids are allocated from the current maximum.
 """
 
@@ -43,18 +43,40 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("executed_by", T.StringType(), True),
     ]
 )
+AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields]
+
+# The stored log adds where a successful load published its table.
+LOG_SCHEMA = T.StructType(
+    AUDIT_SCHEMA.fields
+    + [
+        T.StructField("layer", T.StringType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("layout", T.StringType(), True),
+    ]
+)
 
-CATALOG_SCHEMA = T.StructType(
+RESULT_SCHEMA = T.StructType(
     [
-        T.StructField("layer", T.StringType(), False),
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("log_id", T.IntegerType(), False),
-        T.StructField("layout", T.StringType(), True),
+        T.StructField("process_name", T.StringType(), True),
+        T.StructField("table_name", T.StringType(), True),
+        T.StructField("rows_inserted", T.LongType(), True),
+        T.StructField("succeeded", T.BooleanType(), True),
     ]
 )
 
-RESULT_SCHEMA = "process_name string, table_name string, rows_inserted bigint, succeeded boolean"
+
+def literal_frame(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
+    """A small frame of literal rows, built in the JVM (no Python worker)."""
+
+    def one(row: tuple) -> DataFrame:
+        return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+
+    if not rows:
+        return one(tuple(None for _ in schema.fields)).limit(0)
+    frame = one(rows[0])
+    for row in rows[1:]:
+        frame = frame.unionByName(one(row))
+    return frame
 
 
 class TableMissing(LookupError):
@@ -104,18 +126,16 @@ def _now() -> dt.datetime:
 
 
 class Warehouse:
-    """Versioned tables, their catalog and the audit log under one storage root."""
+    """Versioned tables and the audit log naming their current versions, under one storage root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.audit_path = f"{self.root}/logging/load_stats"
-        self.catalog_path = f"{self.root}/_catalog"
-        # Both logs are created on first use, then read once per instance:
-        # this process is the storage root's only writer, so it keeps the
-        # next audit id and the published versions itself.
-        self._create_if_missing(self.audit_path, AUDIT_SCHEMA)
-        self._create_if_missing(self.catalog_path, CATALOG_SCHEMA)
+        # The log is created on first use, then read once per instance: this
+        # process is the storage root's only writer, so it keeps the next
+        # audit id and the published versions itself.
+        self._create_if_missing(self.audit_path, LOG_SCHEMA)
         self._last_log_id: int | None = None
         self._versions: dict[tuple[str, str], tuple[int, str, str]] | None = None
 
@@ -127,27 +147,39 @@ class Warehouse:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+            literal_frame(self.spark, schema, []).write.mode("append").parquet(path)
 
     def _read_log(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
+    def _log_rows(self) -> DataFrame:
+        return self._read_log(self.audit_path, LOG_SCHEMA)
+
     def audit(self) -> DataFrame:
         """The audit log, one row per table load, oldest first."""
-        return self._read_log(self.audit_path, AUDIT_SCHEMA).orderBy("log_id")
-
-    def catalog(self) -> DataFrame:
-        return self._read_log(self.catalog_path, CATALOG_SCHEMA)
+        return self._log_rows().select(*AUDIT_COLUMNS).orderBy("log_id")
+
+    def _load_state(self) -> None:
+        """Read the highest audit id and each table's published version in one pass."""
+        per_table = self._log_rows().groupBy("process_name", "table_name").agg(
+            F.max("log_id").alias("top"),
+            F.max_by(
+                F.struct("log_id", "layer", "path", "layout"),
+                F.when(F.col("path").isNotNull(), F.col("log_id")),
+            ).alias("v"),
+        )
+        self._last_log_id, self._versions = 0, {}
+        for r in per_table.collect():
+            self._last_log_id = max(self._last_log_id, r["top"])
+            v = r["v"]
+            if v is not None and v["path"] is not None:
+                key = (v["layer"], r["table_name"])
+                if key not in self._versions or self._versions[key][0] < v["log_id"]:
+                    self._versions[key] = (v["log_id"], v["path"], v["layout"])
 
     def _published(self) -> dict[tuple[str, str], tuple[int, str, str]]:
         if self._versions is None:
-            latest = self.catalog().groupBy("layer", "table_name").agg(
-                F.max_by(F.struct("log_id", "path", "layout"), "log_id").alias("v")
-            )
-            self._versions = {
-                (r["layer"], r["table_name"]): (r["v"]["log_id"], r["v"]["path"], r["v"]["layout"])
-                for r in latest.collect()
-            }
+            self._load_state()
         return self._versions
 
     def current(self, layer: str, table: str) -> tuple[str, str] | None:
@@ -167,23 +199,23 @@ class Warehouse:
 
     def _next_log_id(self) -> int:
         if self._last_log_id is None:
-            top = self._read_log(self.audit_path, AUDIT_SCHEMA).agg(F.max("log_id")).collect()[0][0]
-            self._last_log_id = top or 0
+            self._load_state()
         self._last_log_id += 1
         return self._last_log_id
 
     # ------------------------------------------------------------ writing
 
     def _append(self, path: str, schema: T.StructType, row: tuple) -> None:
-        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+        literal_frame(self.spark, schema, [row]).write.mode("append").parquet(path)
 
-    def _log(self, log_id, process, table, rows, start, end, status) -> None:
-        """Append one audit row; a failed load has no row count or duration."""
+    def _log(self, log_id, process, table, rows, start, end, status, published=None) -> None:
+        """Append one audit row; a failed load has no row count, duration or version."""
         duration = None
         if status == "SUCCESS":
             duration = Decimal(f"{(end - start).total_seconds():.2f}")
-        row = (log_id, process, table, rows, start, end, duration, status, current_user_name())
-        self._append(self.audit_path, AUDIT_SCHEMA, row)
+        layer, path, layout = published or (None, None, None)
+        row = (log_id, process, table, rows, start, end, duration, status, current_user_name(), layer, path, layout)
+        self._append(self.audit_path, LOG_SCHEMA, row)
 
     def publish(
         self,
@@ -212,15 +244,14 @@ class Warehouse:
                 problem = check(written)
                 if problem:
                     raise CheckFailed(problem)
-            self._append(self.catalog_path, CATALOG_SCHEMA, (layer, table, path, log_id, layout.describe()))
-            self._published()[(layer, table)] = (log_id, path, layout.describe())
         except Exception as exc:  # recorded in the audit log, then the next table loads
             end = max(_now(), start)
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             self._log(log_id, process, table, None, start, end, f"FAILED: {message[:2000]}")
             return LoadResult(process, table, None, False)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
-        self._log(log_id, process, table, rows, start, end, "SUCCESS")
+        self._log(log_id, process, table, rows, start, end, "SUCCESS", (layer, path, layout.describe()))
+        self._published()[(layer, table)] = (log_id, path, layout.describe())
         return LoadResult(process, table, rows, True)
 
     @staticmethod
@@ -249,6 +280,5 @@ class Warehouse:
 
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """Load outcomes as a DataFrame (one small row per table load)."""
-    return spark.createDataFrame(
-        [(r.process_name, r.table_name, r.rows_inserted, r.succeeded) for r in results], RESULT_SCHEMA
-    )
+    rows = [(r.process_name, r.table_name, r.rows_inserted, r.succeeded) for r in results]
+    return literal_frame(spark, RESULT_SCHEMA, rows)

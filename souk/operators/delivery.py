@@ -248,3 +248,47 @@ def customer_seller_distance(
             haversine_km("c_lat", "c_lng", "s_lat", "s_lng").alias("distance_km"),
         )
     )
+
+
+def seller_shipping_limit_breaches(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier after the line's shipping limit.
+
+    The shipping limit is the seller's promised handover time for a line; it
+    stays in the raw lines (silver drops it), so it is typed here.  A line
+    counts when its order exists; it is handed over when the order has a
+    (repaired) carrier time, and late when that time is after the limit.
+    """
+    lines = raw_items.select(
+        "order_id", "seller_id", F.col("shipping_limit_date").cast("timestamp_ntz").alias("_limit")
+    ).join(orders.select("order_id", "delivered_carrier_ts"), "order_id", "inner")
+    late = F.col("delivered_carrier_ts") > F.col("_limit")
+    hours_late = F.timestamp_diff("SECOND", F.col("_limit"), F.col("delivered_carrier_ts")) / F.lit(3600.0)
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("delivered_carrier_ts").isNotNull()).alias("handed_over_lines"),
+        F.count_if(late).alias("late_handover_lines"),
+        F.avg(F.when(late, hours_late)).alias("avg_hours_late"),
+    )
+    return per_seller.select(
+        "seller_id", "lines", "handed_over_lines", "late_handover_lines",
+        percent("late_handover_lines", "handed_over_lines").alias("late_handover_pct"),
+        "avg_hours_late",
+    )
+
+
+def seller_review_scores(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: reviews of orders it sold into, mean score and share of 1-2 scores.
+
+    A review counts once per seller of the reviewed order (distinct review,
+    order and score), whatever the number of the seller's lines in it.
+    """
+    sellers_of_order = items.select("order_id", "seller_id").distinct().join(
+        orders.select("order_id"), "order_id", "left_semi"
+    )
+    triples = reviews.select("review_id", "order_id", "review_score").distinct()
+    per_seller = triples.join(sellers_of_order, "order_id", "inner").groupBy("seller_id").agg(
+        F.count("*").alias("reviews"),
+        F.avg("review_score").alias("avg_score"),
+        F.count_if(F.col("review_score") <= 2).alias("low_score_reviews"),
+    )
+    return per_seller.withColumn("low_score_pct", percent("low_score_reviews", "reviews"))

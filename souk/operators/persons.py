@@ -145,22 +145,27 @@ def rfm_segments(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
         .drop("_last")
     )
     n = per_person.select(F.count("*")).scalar()
-
-    def score(measure: str, name: str) -> tuple[DataFrame, F.Column]:
-        lower = strictly_lower_counts(per_person.select(measure), measure).withColumnRenamed("lower", name)
-        return lower, (F.lit(1) + F.floor(F.lit(5) * F.col(name) / n)).cast("int")
-
-    r_lower, r_score = score("_neg_recency", "_r")
-    f_lower, f_score = score("frequency", "_f")
-    m_lower, m_score = score("monetary", "_m")
-    scored = (
-        per_person.join(r_lower, "_neg_recency", "left")
-        .join(f_lower, "frequency", "left")
-        .join(m_lower, "monetary", "left")
-        .select(
-            "customer_unique_id", "recency_days", "frequency", "monetary",
-            r_score.alias("r_score"), f_score.alias("f_score"), m_score.alias("m_score"),
+    measures = {"_neg_recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
+    lower = strictly_lower_counts(per_person, list(measures))
+    # Most persons share a few recency and frequency values, so joining those
+    # counts back by value would send most persons to one task.  Both count
+    # tables are provably small and are broadcast: recency has one value per
+    # calendar day of history, and m distinct order counts need at least
+    # m(m+1)/2 orders, so frequency has under sqrt(2 * orders) values.
+    # Money totals have no such bound; that join is left to adaptive
+    # execution, which splits skewed partitions.
+    bounded = {"_neg_recency", "frequency"}
+    scored = per_person
+    for measure, score in measures.items():
+        counts = lower.where(F.col("measure") == measure).select(
+            F.col("value").alias(f"_{score}_value"), F.col("lower").alias(f"_{score}_lower")
         )
+        if measure in bounded:
+            counts = F.broadcast(counts)
+        scored = scored.join(counts, F.col(measure).cast("decimal(38,2)") == F.col(f"_{score}_value"), "left")
+        scored = scored.withColumn(score, (F.lit(1) + F.floor(F.lit(5) * F.col(f"_{score}_lower") / n)).cast("int"))
+    scored = scored.select(
+        "customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
     return scored.withColumn(
         "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))

@@ -9,6 +9,7 @@ later layers read whatever version of a table is published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.functions import run_local
 from souk.operators import marts, silver, star
@@ -27,11 +28,11 @@ VIEWS = "gold.load_gold_views"
 def primary_key(*keys: str):
     """A check failing a table on any NULL or repeated key value."""
 
-    def check(df: DataFrame) -> str | None:
-        bad = key_violations(df, "", *keys).limit(1).collect()
-        if bad:
-            return f"primary key ({', '.join(keys)}) violated by {bad[0]['key_value']!r}"
-        return None
+    def check(df: DataFrame) -> DataFrame:
+        label = f"primary key ({', '.join(keys)}) violated by "
+        return key_violations(df, "", *keys).select(
+            F.concat(F.lit(label), F.coalesce(F.col("key_value"), F.lit("NULL"))).alias("problem")
+        )
 
     return check
 
@@ -39,11 +40,11 @@ def primary_key(*keys: str):
 def foreign_key(column: str, dim: DataFrame, dim_key: str):
     """A check failing a fact whose non-NULL ``column`` value is missing from ``dim``."""
 
-    def check(df: DataFrame) -> str | None:
-        bad = missing_references(df, "", column, dim, dim_key).limit(1).collect()
-        if bad:
-            return f"foreign key {column} references missing {bad[0]['missing_value']!r}"
-        return None
+    def check(df: DataFrame) -> DataFrame:
+        label = f"foreign key {column} references missing "
+        return missing_references(df, "", column, dim, dim_key).select(
+            F.concat(F.lit(label), F.col("missing_value")).alias("problem")
+        )
 
     return check
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 from decimal import Decimal
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -95,8 +96,9 @@ class LoadResult:
     succeeded: bool
 
 
-# A check takes the freshly written table and returns a violation message or None.
-Check = Callable[[DataFrame], "str | None"]
+# A check takes the freshly written table and returns its violations as rows
+# with one text column, ``problem``; no rows means the check passes.
+Check = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -239,11 +241,12 @@ class Warehouse:
             df = build()
             path = f"{self.root}/{layer}/{table}/v{log_id:06d}-{uuid.uuid4().hex[:12]}"
             rows = self._write(df, path, layout)
-            written = self.spark.read.parquet(path)
-            for check in checks:
-                problem = check(written)
-                if problem:
-                    raise CheckFailed(problem)
+            if checks:
+                # All checks of a table run as one job, stopping at the first violation.
+                written = self.spark.read.parquet(path)
+                found = reduce(DataFrame.unionByName, [check(written) for check in checks]).limit(1).collect()
+                if found:
+                    raise CheckFailed(found[0]["problem"])
         except Exception as exc:  # recorded in the audit log, then the next table loads
             end = max(_now(), start)
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__

@@ -269,7 +269,11 @@ def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.invalid_value_report(_raw(spark, source_dir))
+    """The report of rejected values; the rejected rows are also written, whole,
+    to one quarantine table per extract in a fresh folder."""
+    raw = _raw(spark, source_dir)
+    quality.write_quarantine(raw, scratch_path(spark, "quarantine"))
+    return quality.invalid_value_report(raw)
 
 
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.session import current_user_name
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -216,7 +215,8 @@ class Warehouse:
         if status == "SUCCESS":
             duration = Decimal(f"{(end - start).total_seconds():.2f}")
         layer, path, layout = published or (None, None, None)
-        row = (log_id, process, table, rows, start, end, duration, status, current_user_name(), layer, path, layout)
+        user = self.spark.sparkContext.sparkUser()
+        row = (log_id, process, table, rows, start, end, duration, status, user, layer, path, layout)
         self._append(self.audit_path, LOG_SCHEMA, row)
 
     def publish(

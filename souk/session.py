@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,11 +71,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def current_user_name() -> str:
-    """The operating-system user running the job, for the audit log."""
-    for key in ("SPARK_USER", "USER", "LOGNAME"):
-        if os.environ.get(key):
-            return os.environ[key]
-    return "unknown"

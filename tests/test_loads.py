@@ -83,3 +83,46 @@ def test_rerun_gives_the_same_tables(spark, tmp_path):
     refresh(spark, raw, root)
     after = {t: Warehouse(spark, root).read("gold", t).collect() for t in ("fact_sales", "mv_sales_kpi")}
     assert {t: sorted(map(tuple, v)) for t, v in before.items()} == {t: sorted(map(tuple, v)) for t, v in after.items()}
+
+
+def test_csv_extracts_give_the_same_warehouse(spark, tmp_path):
+    """Extracts written as CSV files load to the same tables as the Parquet copies."""
+    import csv
+
+    from souk.schemas import BY_SOURCE
+
+    raw = write_extracts(str(tmp_path / "raw"), TABLES)
+    csv_dir = tmp_path / "csv"
+    csv_dir.mkdir()
+    for source, rows in TABLES.items():
+        extract = BY_SOURCE[source]
+        with open(csv_dir / extract.csv_file, "w", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, quoting=csv.QUOTE_MINIMAL, lineterminator="\n")
+            out.writerow(extract.columns)
+            for r in rows:
+                # csv writes None as an empty unquoted field, which reads back as NULL.
+                out.writerow(["" if v is None else v for v in r])
+    from_parquet = str(tmp_path / "wh1")
+    from_csv = str(tmp_path / "wh2")
+    a = sorted(map(tuple, loads.warehouse_refresh(spark, raw, from_parquet).collect()))
+    b = sorted(map(tuple, loads.warehouse_refresh(spark, str(csv_dir), from_csv, fmt="csv").collect()))
+    assert a == b
+    for layer, table in (("silver", "order_reviews"), ("gold", "mv_sales_kpi"), ("silver", "customers")):
+        left = Warehouse(spark, from_parquet).read(layer, table)
+        right = Warehouse(spark, from_csv).read(layer, table)
+        assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_orders_layout_prunes_months(spark, tmp_path):
+    import contextlib
+    import io
+
+    raw = write_extracts(str(tmp_path / "raw"), TABLES)
+    root = str(tmp_path / "warehouse")
+    loads.load_bronze(spark, raw, root)
+    loads.load_silver(spark, root)
+    path = Warehouse(spark, root).current("silver", "orders")[0]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spark.read.parquet(path).where("purchase_month = '2018-01'").explain()
+    assert "PartitionFilters: [isnotnull(purchase_month" in out.getvalue()

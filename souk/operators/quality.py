@@ -43,7 +43,11 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def primary_key_check(silver, star) -> DataFrame:
-    """Every NULL or repeated value of the warehouse's nine primary keys."""
+    """Every NULL or repeated value of the warehouse's nine primary keys.
+
+    The keys of all tables are tagged with their table and grouped in one
+    aggregation, so the whole check is a single shuffle.
+    """
     checks = [
         (silver.orders, "orders", ("order_id",)),
         (silver.customers, "customers", ("customer_id",)),
@@ -55,7 +59,14 @@ def primary_key_check(silver, star) -> DataFrame:
         (star.dim_date, "dim_date", ("date_key",)),
         (star.fact_order_items, "fact_order_items", ("order_id", "item_seq")),
     ]
-    return union_all([key_violations(df, name, *keys) for df, name, keys in checks])
+    keyed = union_all(
+        [df.select(F.lit(name).alias("table_name"), key_text(*keys).alias("key_value")) for df, name, keys in checks]
+    )
+    return (
+        keyed.groupBy("table_name", "key_value")
+        .agg(F.count("*").alias("occurrences"))
+        .where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
+    )
 
 
 def missing_references(
@@ -97,14 +108,39 @@ FOREIGN_KEYS = (
 )
 
 
+def _as_text(df: DataFrame, column: str) -> F.Column:
+    """A key as exact text; dates as YYYY-MM-DD."""
+    if dict(df.dtypes)[column] == "date":
+        return F.date_format(F.col(column), "yyyy-MM-dd")
+    return F.col(column).cast("string")
+
+
 def foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact values missing from their dimension, over the ten star references."""
-    return union_all(
+    """Fact values missing from their dimension, over the ten star references.
+
+    Fact values of all references are tagged with their reference, reduced to
+    distinct values with row counts in one aggregation, and compared with the
+    tagged dimension keys in one anti join.
+    """
+    values = union_all(
         [
-            missing_references(tables[fact], fact, col, tables[dim], key)
+            tables[fact].where(F.col(col).isNotNull()).select(
+                F.lit(fact).alias("fact_table"), F.lit(col).alias("fact_column"),
+                _as_text(tables[fact], col).alias("missing_value"),
+            )
+            for fact, col, _, _ in FOREIGN_KEYS
+        ]
+    ).groupBy("fact_table", "fact_column", "missing_value").agg(F.count("*").alias("orphan_rows"))
+    keys = union_all(
+        [
+            tables[dim].where(F.col(key).isNotNull()).select(
+                F.lit(fact).alias("fact_table"), F.lit(col).alias("fact_column"),
+                _as_text(tables[dim], key).alias("missing_value"),
+            )
             for fact, col, dim, key in FOREIGN_KEYS
         ]
     )
+    return values.join(keys, ["fact_table", "fact_column", "missing_value"], "left_anti")
 
 
 # ---------------------------------------------------------------- typing
@@ -241,23 +277,32 @@ def duplicate_row_report(raw, tables: list[str]) -> DataFrame:
     return union_all([duplicate_counts(raw[t], t) for t in tables])
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
+def cells(df: DataFrame, table: str) -> DataFrame:
+    """Every cell of a table as (table_name, column_name, value)."""
+    return df.unpivot([], [F.col(c).cast("string").alias(c) for c in df.columns], "column_name", "value").select(
+        F.lit(table).alias("table_name"), "column_name", "value"
+    )
+
+
+def column_null_profile(raw, tables: list[str]) -> DataFrame:
     """Rows, NULLs, blanks, exact distinct values and longest value per column.
 
-    The table is unpivoted to (column, value) and reduced to distinct values
-    with counts by a partial aggregation; per-column figures come from that
-    reduced set, so a column with few values costs few rows after each task.
+    All tables are unpivoted to (table, column, value) cells and reduced to
+    distinct values with counts by one partial aggregation; per-column
+    figures come from that reduced set, so a column with few values costs a
+    few rows per task, and the whole profile takes two shuffles.
     """
-    cells = df.unpivot([], [F.col(c).cast("string").alias(c) for c in df.columns], "column_name", "value")
-    per_value = cells.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
-    return per_value.groupBy("column_name").agg(
+    per_value = union_all([cells(raw[t], t) for t in tables]).groupBy("table_name", "column_name", "value").agg(
+        F.count("*").alias("_n")
+    )
+    return per_value.groupBy("table_name", "column_name").agg(
         F.sum("_n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
         F.coalesce(F.sum(F.when(F.trim("value") == "", F.col("_n"))), F.lit(0)).alias("blank_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.char_length("value")).alias("max_length"),
     ).select(
-        F.lit(table).alias("table_name"),
+        "table_name",
         "column_name",
         F.col("row_count").cast("long"),
         F.col("null_count").cast("long"),
@@ -267,11 +312,6 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def column_null_profile(raw, tables: list[str]) -> DataFrame:
-    """Profile every column of every raw extract."""
-    return union_all([column_profile(raw[t], t) for t in tables])
-
-
 # (child extract, column, parent extract, parent key) of the six raw references.
 RAW_REFERENCES = (
     ("raw_order_items", "order_id", "raw_orders", "order_id"),
@@ -283,27 +323,41 @@ RAW_REFERENCES = (
 )
 
 
-def orphan_count(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str, key: str) -> DataFrame:
-    """Rows and distinct values of one child column without a parent row."""
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count("*").alias("_n"))
-    keys = parent.select(F.col(key).alias("_v"))
-    orphans = values.join(keys, "_v", "left_anti")
-    return orphans.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
-        F.count("*").alias("orphan_values"),
-    ).select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"),
-        "orphan_rows",
-        "orphan_values",
-    )
-
-
 def orphan_reference_report(raw) -> DataFrame:
-    """Raw rows whose order, customer, product or seller reference finds no parent."""
-    return union_all(
-        [orphan_count(raw[c], c, col, raw[p], p, key) for c, col, p, key in RAW_REFERENCES]
+    """Raw rows whose order, customer, product or seller reference finds no parent.
+
+    Child values of all six references are tagged, reduced to distinct values
+    with row counts, and compared with the tagged parent keys in one anti
+    join; the totals are joined back onto the list of references so a
+    reference without orphans still reports zeros.
+    """
+    refs = [(c, col, p, key) for c, col, p, key in RAW_REFERENCES]
+    values = union_all(
+        [
+            raw[c].where(F.col(col).isNotNull()).select(
+                F.lit(c).alias("child_table"), F.lit(col).alias("child_column"), F.col(col).alias("_v")
+            )
+            for c, col, _, _ in refs
+        ]
+    ).groupBy("child_table", "child_column", "_v").agg(F.count("*").alias("_n"))
+    keys = union_all(
+        [
+            raw[p].select(F.lit(c).alias("child_table"), F.lit(col).alias("child_column"), F.col(key).alias("_v"))
+            for c, col, p, key in refs
+        ]
+    )
+    orphans = values.join(keys, ["child_table", "child_column", "_v"], "left_anti").groupBy(
+        "child_table", "child_column"
+    ).agg(F.sum("_n").alias("_rows"), F.count("*").alias("_values"))
+    listed = orphans.sparkSession.createDataFrame(
+        [(c, col, p) for c, col, p, _ in refs], "child_table string, child_column string, parent_table string"
+    )
+    return listed.join(orphans, ["child_table", "child_column"], "left").select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce(F.col("_values"), F.lit(0)).cast("long").alias("orphan_values"),
     )
 
 

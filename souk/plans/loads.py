@@ -91,10 +91,13 @@ class BronzeTables:
 # ---------------------------------------------------------------- silver
 
 SILVER_LAYOUTS = {
-    # Orders by purchase month (folders) and customer (row ranges).
-    "orders": Layout((("purchase_month", "date_format(purchase_ts, 'yyyy-MM')"),), ("customer_id",)),
-    "customers": Layout((), ("customer_unique_id", "customer_city", "customer_zip")),
-    "geolocation": Layout((), ("geolocation_zip",)),
+    # Orders by purchase month (folders) and customer (row ranges), with bloom
+    # filters for lookups by order or customer id.
+    "orders": Layout(
+        (("purchase_month", "date_format(purchase_ts, 'yyyy-MM')"),), ("customer_id",), ("order_id", "customer_id")
+    ),
+    "customers": Layout((), ("customer_unique_id", "customer_city", "customer_zip"), ("customer_id",)),
+    "geolocation": Layout((), ("geolocation_zip",), ("geolocation_zip",)),
 }
 
 

@@ -112,6 +112,7 @@ class Layout:
 
     partition_by: tuple[tuple[str, str], ...] = ()  # (folder column, SQL expression)
     cluster_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()  # columns with Parquet bloom filters for point lookups
 
     def describe(self) -> str:
         return ";".join([",".join(c for c, _ in self.partition_by), ",".join(self.cluster_by)])
@@ -275,6 +276,8 @@ class Warehouse:
             df = df.repartitionByRange(*order).sortWithinPartitions(*order)
         observed = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        for column in layout.bloom_filters:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
         if folders:
             writer = writer.partitionBy(*folders)
         writer.parquet(path)

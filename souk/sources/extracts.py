@@ -22,15 +22,33 @@ class ExtractLayoutError(ValueError):
 _CORRUPT = "_corrupt_record"
 
 
-def read_csv_extract(
-    spark: SparkSession, path: str, extract: Extract, *, multiline: bool = False
-) -> DataFrame:
-    """Read a comma-separated extract with a header line.
+def csv_options(extract: Extract, *, multiline: bool | None = None) -> dict[str, str]:
+    """Reader options shared by batch and streaming reads of CSV extracts.
 
     An unquoted empty field is NULL while a quoted empty field ``""`` stays an
-    empty string; quotes escape by doubling.  ``multiline`` lets quoted fields
-    span lines (review texts do); it reads each file in a single task, so it
-    is only turned on for sources that need it.
+    empty string (a marker that cannot occur in the text stands in for NULL,
+    which keeps Spark from also turning ``""`` into NULL); quotes escape by
+    doubling; fields are bound by position.  Only review texts span lines, so
+    only that extract is read with ``multiLine``, which reads a file in one
+    task.
+    """
+    if multiline is None:
+        multiline = extract.source == "raw_order_reviews"
+    return {
+        "header": "true",
+        "enforceSchema": "true",
+        "quote": '"',
+        "escape": '"',
+        "multiLine": str(multiline).lower(),
+        "nullValue": "\u0000",
+        "emptyValue": "",
+    }
+
+
+def read_csv_extract(
+    spark: SparkSession, path: str, extract: Extract, *, multiline: bool | None = None
+) -> DataFrame:
+    """Read a comma-separated extract with a header line (see :func:`csv_options`).
 
     The reader keeps rows with the wrong number of fields in a corrupt-record
     column instead of guessing, and the returned frame raises when such a row
@@ -39,17 +57,9 @@ def read_csv_extract(
     schema = extract.text_schema.add(_CORRUPT, "string", True)
     raw = (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
+        .options(**csv_options(extract, multiline=multiline))
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
-        # Only an unquoted empty field is NULL; a marker that cannot occur in
-        # the text keeps Spark from also turning "" into NULL.
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .csv(path)
     )
     checked = F.when(
@@ -80,7 +90,7 @@ def read_parquet_extract(spark: SparkSession, path: str, extract: Extract) -> Da
 def read_extract(spark: SparkSession, path: str, extract: Extract, *, fmt: str = "parquet") -> DataFrame:
     """Read one extract from ``path`` in format ``fmt`` (``parquet`` or ``csv``)."""
     if fmt == "csv":
-        return read_csv_extract(spark, path, extract, multiline=extract.source == "raw_order_reviews")
+        return read_csv_extract(spark, path, extract)
     if fmt == "parquet":
         return read_parquet_extract(spark, path, extract)
     raise ValueError(f"unknown extract format {fmt!r}")

@@ -18,6 +18,7 @@ from souk.operators import silver
 from souk.operators.quality import TYPED_COLUMNS, is_valid
 from souk.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS, Extract
 from souk.session import configure
+from souk.sources.extracts import csv_options
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,10 +28,9 @@ def _stream(spark: SparkSession, source: str, extract: Extract, fmt: str, max_fi
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        reader = (
-            reader.option("header", True).option("escape", '"').option("mode", "FAILFAST")
-            .option("multiLine", extract is ORDER_REVIEWS)
-        )
+        # A malformed row stops the stream before its batch commits; the file
+        # is read again after it is fixed and the stream restarted.
+        reader = reader.options(**csv_options(extract)).option("mode", "FAILFAST")
     return reader.format(fmt).load(source).select(*extract.columns)
 
 

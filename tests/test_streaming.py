@@ -53,3 +53,14 @@ def test_daily_counts_take_late_rows(spark, tmp_path):
     streams.daily_order_counts(spark, landing, out, cp)
     result = {r.day.day: (r.orders, r.late, r.delivered) for r in streams.read_daily_counts(spark, out).collect()}
     assert result == {1: (1, 0, 1), 3: (1, 1, 1), 4: (1, 0, 1), 6: (1, 0, 0), 2: (1, 0, 0)}
+
+
+def test_csv_review_files_with_line_breaks(spark, tmp_path):
+    landing, out, cp = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "cp")
+    landing.mkdir()
+    header = ",".join(ORDER_REVIEWS.columns)
+    # Made-up review rows; the message spans two lines inside quotes.
+    row = 'r1,o1,5,,"fine, ""really""\nthanks",2018-01-09 00:00:00,2018-01-10 12:00:00'
+    (landing / "part-1.csv").write_text(f"{header}\n{row}\n{row}\n", encoding="utf-8")
+    got = streams.dedup_reviews(spark, str(landing), out, cp, fmt="csv").collect()
+    assert len(got) == 1 and got[0].review_comment_message == 'fine, "really"\nthanks'

@@ -91,8 +91,8 @@ def seller_customer_state_flows(
     per_flow = flows.groupBy("seller_state", "customer_state").agg(
         F.sum("_lines").alias("lines"),
         F.count_distinct("order_id").alias("orders"),
-        F.sum("_revenue").alias("revenue"),
-        F.sum("_freight").alias("freight"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("_freight").cast("decimal(20,2)").alias("freight"),
     )
     return per_flow.withColumn("avg_freight", F.col("freight").cast("double") / F.col("lines"))
 

@@ -1,5 +1,5 @@
 -- Expected result of the seller_delivery_performance job, over the raw extracts as DuckDB views.
-SELECT seller_id, count(*) AS orders, sum(n_lines) AS lines,
+SELECT seller_id, count(*) AS orders, CAST(sum(n_lines) AS BIGINT) AS lines,
        count(*) FILTER (WHERE delivered_customer_ts IS NOT NULL) AS delivered_orders,
        count(*) FILTER (WHERE is_late_int = 1) AS late_orders,
        CASE WHEN (count(*) FILTER (WHERE delivered_customer_ts IS NOT NULL)) = 0 THEN NULL ELSE CAST(CAST(((20000 * CAST(count(*) FILTER (WHERE is_late_int = 1) AS HUGEINT) + CAST(count(*) FILTER (WHERE delivered_customer_ts IS NOT NULL) AS HUGEINT)) // (2 * CAST(count(*) FILTER (WHERE delivered_customer_ts IS NOT NULL) AS HUGEINT))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) END AS late_pct,

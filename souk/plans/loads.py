@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from souk.functions import run_local
 from souk.operators import marts, silver, star
 from souk.operators.quality import FOREIGN_KEYS, key_violations, missing_references
-from souk.plans.publish import NO_LAYOUT, Layout, LoadResult, Warehouse, results_frame
+from souk.plans.publish import NO_LAYOUT, Layout, LoadResult, TableLoad, Warehouse, results_frame
 from souk.schemas import BY_BRONZE, EXTRACTS
 from souk.session import DEFAULT_RUN_TS, configure
 from souk.sources.extracts import read_extract
 
+# Tables of one layer published at the same time.
+PARALLEL = 4
+
 BRONZE = "bronze.load_bronze"
 SILVER = "silver.load_silver"
 GOLD = "gold.load_gold_star_schema"
@@ -53,12 +56,13 @@ def foreign_key(column: str, dim: DataFrame, dim_key: str):
 
 
 def load_bronze(
-    spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet",
+    parallel: int = PARALLEL,
 ) -> list[LoadResult]:
     """Land every raw extract as a bronze table: its text unchanged plus the load time."""
     configure(spark)
     wh = Warehouse(spark, root)
-    results = []
+    plan = []
     for extract in EXTRACTS:
         name = extract.csv_file if fmt == "csv" else f"{extract.source}.parquet"
 
@@ -66,8 +70,8 @@ def load_bronze(
             df = read_extract(spark, f"{source_dir.rstrip('/')}/{name}", extract, fmt=fmt)
             return df.withColumn("ingestion_timestamp", run_local(run_ts))
 
-        results.append(wh.publish(BRONZE, "bronze", extract.bronze, build))
-    return results
+        plan.append(TableLoad(BRONZE, "bronze", extract.bronze, build))
+    return wh.publish_all(plan, parallel)
 
 
 class BronzeTables:
@@ -101,7 +105,9 @@ SILVER_LAYOUTS = {
 }
 
 
-def load_silver(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> list[LoadResult]:
+def load_silver(
+    spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, parallel: int = PARALLEL
+) -> list[LoadResult]:
     """Rebuild the nine silver tables from bronze, checking the four primary keys."""
     configure(spark)
     wh = Warehouse(spark, root)
@@ -117,10 +123,10 @@ def load_silver(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) ->
         ("sellers", lambda: silver.sellers(b.sellers, run_ts), (primary_key("seller_id"),)),
         ("geolocation", lambda: silver.geolocation(b.geolocation, run_ts), ()),
     ]
-    return [
-        wh.publish(SILVER, "silver", name, build, checks, SILVER_LAYOUTS.get(name, NO_LAYOUT))
-        for name, build, checks in plan
-    ]
+    return wh.publish_all(
+        [TableLoad(SILVER, "silver", name, build, checks, SILVER_LAYOUTS.get(name, NO_LAYOUT)) for name, build, checks in plan],
+        parallel,
+    )
 
 
 class SilverTables:
@@ -138,11 +144,12 @@ class SilverTables:
 # ---------------------------------------------------------------- gold
 
 
-def load_gold(spark: SparkSession, root: str) -> list[LoadResult]:
+def load_gold(spark: SparkSession, root: str, parallel: int = PARALLEL) -> list[LoadResult]:
     """Rebuild the star schema, dimensions first, enforcing primary and foreign keys.
 
-    A fact is only published when every dimension it references was
-    published in this run and all its non-NULL references resolve.
+    The four dimensions load together, then the three facts.  A fact is only
+    published when every dimension it references was published in this run
+    and all its non-NULL references resolve.
     """
     configure(spark)
     wh = Warehouse(spark, root)
@@ -154,14 +161,15 @@ def load_gold(spark: SparkSession, root: str) -> list[LoadResult]:
         ("dim_product", lambda: star.dim_product(s.products), "product_id"),
         ("dim_date", lambda: star.dim_date(s.orders), "date_key"),
     ]
-    for name, build, key in dims:
-        results[name] = wh.publish(GOLD, "gold", name, build, (primary_key(key),))
+    dim_results = wh.publish_all([TableLoad(GOLD, "gold", n, b, (primary_key(k),)) for n, b, k in dims], parallel)
+    results.update(zip([n for n, _, _ in dims], dim_results))
 
     facts = [
         ("fact_sales", lambda: star.fact_sales(s.orders, s.order_items, s.order_payments), ()),
         ("fact_logistics", lambda: star.fact_logistics(s.orders, s.order_items, s.products), ()),
         ("fact_order_items", lambda: star.fact_order_items(s.orders, s.order_items), (primary_key("order_id", "item_seq"),)),
     ]
+    fact_loads = []
     for name, build, own_checks in facts:
         refs = [(col, dim, key) for fact, col, dim, key in FOREIGN_KEYS if fact == name]
         failed = sorted({dim for _, dim, _ in refs if not results[dim].succeeded})
@@ -170,40 +178,40 @@ def load_gold(spark: SparkSession, root: str) -> list[LoadResult]:
             def refuse(failed=failed) -> DataFrame:
                 raise RuntimeError(f"referenced dimension not published in this run: {', '.join(failed)}")
 
-            results[name] = wh.publish(GOLD, "gold", name, refuse)
+            fact_loads.append(TableLoad(GOLD, "gold", name, refuse))
             continue
         checks = tuple(own_checks) + tuple(
             foreign_key(col, wh.read("gold", dim), key) for col, dim, key in refs
         )
-        results[name] = wh.publish(GOLD, "gold", name, build, checks)
+        fact_loads.append(TableLoad(GOLD, "gold", name, build, checks))
+    results.update(zip([n for n, _, _ in facts], wh.publish_all(fact_loads, parallel)))
     return list(results.values())
 
 
 # ---------------------------------------------------------------- marts
 
 
-def load_gold_views(spark: SparkSession, root: str) -> list[LoadResult]:
+def load_gold_views(spark: SparkSession, root: str, parallel: int = PARALLEL) -> list[LoadResult]:
     """Recompute the three KPI marts from silver and publish each whole."""
     configure(spark)
     wh = Warehouse(spark, root)
     m = marts.Marts(SilverTables(wh))
-    return [
-        wh.publish(VIEWS, "gold", name, lambda name=name: getattr(m, name))
-        for name in ("mv_payment_installment_agg", "mv_logistics_kpi", "mv_sales_kpi")
-    ]
+    names = ("mv_payment_installment_agg", "mv_logistics_kpi", "mv_sales_kpi")
+    return wh.publish_all([TableLoad(VIEWS, "gold", n, lambda n=n: getattr(m, n)) for n in names], parallel)
 
 
 # ---------------------------------------------------------------- everything
 
 
 def warehouse_refresh(
-    spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet",
+    parallel: int = PARALLEL,
 ) -> DataFrame:
     """Run bronze, silver, star schema and marts in order; return every table's outcome."""
-    results = load_bronze(spark, source_dir, root, run_ts, fmt)
-    results += load_silver(spark, root, run_ts)
-    results += load_gold(spark, root)
-    results += load_gold_views(spark, root)
+    results = load_bronze(spark, source_dir, root, run_ts, fmt, parallel)
+    results += load_silver(spark, root, run_ts, parallel)
+    results += load_gold(spark, root, parallel)
+    results += load_gold_views(spark, root, parallel)
     return results_frame(spark, results)
 
 

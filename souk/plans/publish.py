@@ -18,8 +18,10 @@ audit ids are allocated from the current maximum.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from decimal import Decimal
 from collections.abc import Callable
@@ -121,6 +123,18 @@ class Layout:
 NO_LAYOUT = Layout()
 
 
+@dataclass(frozen=True)
+class TableLoad:
+    """One table to build and publish: what :meth:`Warehouse.publish` takes."""
+
+    process: str
+    layer: str
+    table: str
+    build: Callable[[], DataFrame]
+    checks: tuple[Check, ...] = ()
+    layout: Layout = NO_LAYOUT
+
+
 def _now() -> dt.datetime:
     """Wall-clock time to the millisecond, as the audit log stores it."""
     now = dt.datetime.now()
@@ -140,6 +154,9 @@ class Warehouse:
         self._create_if_missing(self.audit_path, LOG_SCHEMA)
         self._last_log_id: int | None = None
         self._versions: dict[tuple[str, str], tuple[int, str, str]] | None = None
+        # Loads of one layer may run in threads; ids, the log and the version
+        # map are shared, so they change under this lock.
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------ reading
 
@@ -180,9 +197,10 @@ class Warehouse:
                     self._versions[key] = (v["log_id"], v["path"], v["layout"])
 
     def _published(self) -> dict[tuple[str, str], tuple[int, str, str]]:
-        if self._versions is None:
-            self._load_state()
-        return self._versions
+        with self._lock:
+            if self._versions is None:
+                self._load_state()
+            return self._versions
 
     def current(self, layer: str, table: str) -> tuple[str, str] | None:
         """(path, layout) of the table's published version, or None."""
@@ -200,15 +218,19 @@ class Warehouse:
         return df.drop(*folder_cols) if folder_cols else df
 
     def _next_log_id(self) -> int:
-        if self._last_log_id is None:
-            self._load_state()
-        self._last_log_id += 1
-        return self._last_log_id
+        with self._lock:
+            if self._last_log_id is None:
+                self._load_state()
+            self._last_log_id += 1
+            return self._last_log_id
 
     # ------------------------------------------------------------ writing
 
     def _append(self, path: str, schema: T.StructType, row: tuple) -> None:
-        literal_frame(self.spark, schema, [row]).write.mode("append").parquet(path)
+        # Concurrent appends to one folder would share its temporary
+        # directory, so appends to the log happen one at a time.
+        with self._lock:
+            literal_frame(self.spark, schema, [row]).write.mode("append").parquet(path)
 
     def _log(self, log_id, process, table, rows, start, end, status, published=None) -> None:
         """Append one audit row; a failed load has no row count, duration or version."""
@@ -228,6 +250,7 @@ class Warehouse:
         build: Callable[[], DataFrame],
         checks: tuple[Check, ...] = (),
         layout: Layout = NO_LAYOUT,
+        log_id: int | None = None,
     ) -> LoadResult:
         """Build, write, check and publish one table; log the outcome.
 
@@ -235,7 +258,8 @@ class Warehouse:
         while planning (a missing upstream table, a missing source file) are
         recorded like errors raised while writing.
         """
-        log_id = self._next_log_id()
+        if log_id is None:
+            log_id = self._next_log_id()
         start = _now()
         clock = time.monotonic()
         try:
@@ -255,9 +279,30 @@ class Warehouse:
             return LoadResult(process, table, None, False)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
         self._log(log_id, process, table, rows, start, end, "SUCCESS", (layer, path, layout.describe()))
-        self._published()[(layer, table)] = (log_id, path, layout.describe())
+        with self._lock:
+            self._published()[(layer, table)] = (log_id, path, layout.describe())
         return LoadResult(process, table, rows, True)
 
+    def publish_all(self, loads: list[TableLoad], parallel: int = 1) -> list[LoadResult]:
+        """Publish independent tables, up to ``parallel`` at a time.
+
+        Audit ids are taken in list order before any load starts, so they
+        follow the load order whatever order the loads finish in.  Running
+        several small tables at once keeps a large cluster busy instead of
+        leaving it idle while one small table's job winds down.
+        """
+        ids = [self._next_log_id() for _ in loads]
+        if parallel <= 1 or len(loads) <= 1:
+            return [self._publish_load(load, log_id) for load, log_id in zip(loads, ids)]
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = [pool.submit(self._publish_load, load, log_id) for load, log_id in zip(loads, ids)]
+            return [f.result() for f in futures]
+
+    def _publish_load(self, load: TableLoad, log_id: int) -> LoadResult:
+        return self.publish(
+            load.process, load.layer, load.table, load.build, load.checks, load.layout, log_id=log_id
+        )
+
     @staticmethod
     def _write(df: DataFrame, path: str, layout: Layout) -> int:
         """Write ``df`` to a new folder in the given layout; return the rows written.

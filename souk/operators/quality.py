@@ -8,6 +8,7 @@ unions of per-table aggregates and run as one Spark job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -118,19 +119,32 @@ def _as_text(df: DataFrame, column: str) -> F.Column:
 def foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact values missing from their dimension, over the ten star references.
 
-    Fact values of all references are tagged with their reference, reduced to
-    distinct values with row counts in one aggregation, and compared with the
-    tagged dimension keys in one anti join.
+    Each fact is computed once: its referencing columns are stacked into
+    (fact_column, value) rows with one ``explode``, the values of all facts
+    are reduced to distinct values with row counts in one aggregation, and
+    compared with the tagged dimension keys in one anti join.
     """
-    values = union_all(
-        [
-            tables[fact].where(F.col(col).isNotNull()).select(
-                F.lit(fact).alias("fact_table"), F.lit(col).alias("fact_column"),
-                _as_text(tables[fact], col).alias("missing_value"),
+    facts = list(dict.fromkeys(fact for fact, _, _, _ in FOREIGN_KEYS))
+    stacked = []
+    for fact in facts:
+        cols = [col for f, col, _, _ in FOREIGN_KEYS if f == fact]
+        df = tables[fact]
+        pairs = F.explode(
+            F.array(
+                *[F.struct(F.lit(c).alias("fact_column"), _as_text(df, c).alias("missing_value")) for c in cols]
             )
-            for fact, col, _, _ in FOREIGN_KEYS
-        ]
-    ).groupBy("fact_table", "fact_column", "missing_value").agg(F.count("*").alias("orphan_rows"))
+        )
+        stacked.append(
+            df.select(F.lit(fact).alias("fact_table"), pairs.alias("p")).select(
+                "fact_table", "p.fact_column", "p.missing_value"
+            )
+        )
+    values = (
+        union_all(stacked)
+        .where(F.col("missing_value").isNotNull())
+        .groupBy("fact_table", "fact_column", "missing_value")
+        .agg(F.count("*").alias("orphan_rows"))
+    )
     keys = union_all(
         [
             tables[dim].where(F.col(key).isNotNull()).select(
@@ -243,13 +257,21 @@ def rejected_rows(raw_df: DataFrame, table: str) -> DataFrame:
     return raw_df.where(bad)
 
 
-def write_quarantine(raw, root: str) -> dict[str, str]:
-    """Write the rejected rows of each typed extract, whole, to ``root/<extract>``."""
-    paths = {}
+def write_quarantine(raw, root: str, parallel: int = 4) -> dict[str, str]:
+    """Write the rejected rows of each typed extract, whole, to ``root/<extract>``.
+
+    The extracts are independent, so up to ``parallel`` of them are written
+    at the same time.
+    """
+    paths = {table: f"{root}/{table}" for table in TYPED_COLUMNS}
+
+    def write(table: str) -> None:
+        rejected_rows(raw[table], table).write.mode("errorifexists").parquet(paths[table])
+
     for table in TYPED_COLUMNS:
-        path = f"{root}/{table}"
-        rejected_rows(raw[table], table).write.mode("errorifexists").parquet(path)
-        paths[table] = path
+        raw[table]  # resolve each extract once, before the threads share them
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, TYPED_COLUMNS))
     return paths
 
 

@@ -118,7 +118,9 @@ def haversine_km(lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng
     dlat = p2 - p1
     dlng = F.radians(_col(lng2).cast("double")) - F.radians(_col(lng1).cast("double"))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * 6371.0) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # least() skips NULLs; a comparison keeps a missing coordinate NULL.
+    return F.lit(2 * 6371.0) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
 
 
 def run_instant(run_ts: str | Column) -> Column:

@@ -216,6 +216,13 @@ def customer_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.customer_seller_distance(s.orders, s.customers, s.order_items, s.sellers, s.geolocation)
 
 
+def customer_delivery_distance_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return delivery.customer_delivery_distance_effect(
+        s.orders, s.customers, s.order_items, s.sellers, s.geolocation
+    )
+
+
 def seller_shipping_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return delivery.seller_shipping_limit_breaches(silver.orders(raw.orders), raw.order_items)

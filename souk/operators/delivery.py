@@ -200,13 +200,15 @@ def customer_seller_distance(
     items: DataFrame,
     sellers: DataFrame,
     geolocation: DataFrame,
+    order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Great-circle km between customer and seller for every (order, seller) pair.
 
     Coordinates come from the one-row-per-zip silver geolocation table.  The
     zip joins are on keys with a hot value (one zip holds a few percent of
     customers); adaptive execution splits that partition or broadcasts the
-    zip table once its measured size allows it.
+    zip table once its measured size allows it.  ``order_columns`` are
+    further order columns carried onto each pair through the same join.
     """
     pairs = (
         items.join(orders.select("order_id"), "order_id", "left_semi")
@@ -215,7 +217,7 @@ def customer_seller_distance(
     )
     geo = geolocation.select("geolocation_zip", "geolocation_lat", "geolocation_lng")
     cust_geo = (
-        orders.select("order_id", "customer_id")
+        orders.select("order_id", "customer_id", *order_columns)
         .join(customers.select("customer_id", "customer_zip"), "customer_id", "left")
         .join(
             geo.withColumnRenamed("geolocation_zip", "customer_zip")
@@ -224,7 +226,7 @@ def customer_seller_distance(
             "customer_zip",
             "left",
         )
-        .select("order_id", "c_lat", "c_lng")
+        .select("order_id", "c_lat", "c_lng", *order_columns)
     )
     seller_geo = (
         sellers.select("seller_id", "seller_zip")
@@ -246,10 +248,65 @@ def customer_seller_distance(
             "lines",
             "freight",
             haversine_km("c_lat", "c_lng", "s_lat", "s_lng").alias("distance_km"),
+            *order_columns,
         )
     )
 
 
+# Lower bounds in km of the distance bands; each band runs up to the next bound.
+DISTANCE_BAND_STARTS_KM = (0, 100, 250, 500, 1000, 2000)
+
+
+def _distance_band(starts: tuple[int, ...]) -> tuple[F.Column, F.Column]:
+    """Band label ('100-250', '2000+', 'unknown') and band start for distance_km."""
+    d = F.col("distance_km")
+    label = F.when(d.isNull(), F.lit("unknown"))
+    start = F.when(d.isNull(), F.lit(None).cast("int"))
+    for lo, hi in reversed(list(zip(starts, starts[1:] + (None,)))):
+        name = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        label = label.when(d >= lo, F.lit(name))
+        start = start.when(d >= lo, F.lit(lo))
+    return label, start
+
+
+def customer_delivery_distance_effect(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    geolocation: DataFrame,
+    band_starts_km: tuple[int, ...] = DISTANCE_BAND_STARTS_KM,
+) -> DataFrame:
+    """Delivery outcome of (order, seller) pairs by customer-seller distance band.
+
+    Each pair of an order and one of its sellers falls in the band of its
+    great-circle distance ('unknown' when a location is missing) and counts
+    its order's outcome: delivered, late, lead time.  An order shipped by two
+    sellers counts once in each seller's band.  The band aggregate has a
+    handful of groups and reduces inside every task before its shuffle.
+    """
+    pairs = customer_seller_distance(
+        orders, customers, items, sellers, geolocation,
+        order_columns=("delivered_customer_ts", "is_late_int", "lead_time_days"),
+    )
+    label, start = _distance_band(tuple(band_starts_km))
+    per_band = pairs.groupBy(label.alias("distance_band"), start.alias("band_start_km")).agg(
+        F.count("*").alias("pairs"),
+        F.count_if(_delivered()).alias("delivered_pairs"),
+        F.count_if(F.col("is_late_int") == 1).alias("late_pairs"),
+        F.avg(F.when(_delivered(), F.col("lead_time_days"))).alias("avg_lead_time_days"),
+        F.avg("distance_km").alias("avg_distance_km"),
+        F.sum("lines").alias("lines"),
+        F.sum("freight").alias("_freight"),
+    )
+    return per_band.select(
+        "distance_band", "band_start_km", "pairs", "delivered_pairs", "late_pairs",
+        percent("late_pairs", "delivered_pairs").alias("late_pct"),
+        "avg_lead_time_days", "avg_distance_km", "lines",
+        (F.col("_freight").cast("double") / F.col("lines")).alias("avg_freight_per_line"),
+    )
+
+
 def seller_shipping_limit_breaches(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     """Per seller: lines handed to the carrier after the line's shipping limit.
 

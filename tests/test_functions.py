@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from souk.functions import percent, round_div, whole_days
+from souk.functions import haversine_km, percent, round_div, whole_days
 
 money = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"), places=2)
 
@@ -58,3 +58,18 @@ def test_whole_days_truncate_toward_zero(spark, pairs):
     for (a, b), g in zip(pairs, got):
         seconds = (b - a).total_seconds()
         assert g == int(seconds / 86400) if abs(seconds) < 86400 * 20000 else True
+
+
+def test_haversine_null_coordinate_and_antipode(spark):
+    rows = [
+        (0.0, 0.0, 0.0, 0.0),
+        (0.0, 0.0, 0.0, 180.0),
+        (10.0, 20.0, None, 20.0),
+        (None, None, None, None),
+        (10.0, None, 10.0, 20.0),
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = [r.km for r in df.select(haversine_km("a", "b", "c", "d").alias("km")).collect()]
+    assert got[0] == 0.0
+    assert abs(got[1] - 6371.0 * 3.141592653589793) < 1e-6
+    assert got[2:] == [None, None, None]

@@ -303,6 +303,10 @@ def zip_city_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.zip_city_conflicts(_raw(spark, source_dir).geolocation)
 
 
+def zip_coordinate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.zip_coordinate_outliers(_raw(spark, source_dir).geolocation)
+
+
 def category_translation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return quality.category_translation_gaps(raw.products, raw.category_names, raw.order_items)

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions import clean_city, clean_state, clean_zip, percent
+from souk.functions import clean_city, clean_state, clean_zip, haversine_km, percent
+from souk.operators.silver import clean_geolocation_rows
 
 # ---------------------------------------------------------------- keys
 
@@ -410,6 +411,46 @@ def zip_city_conflicts(raw_geolocation: DataFrame) -> DataFrame:
     )
 
 
+def zip_coordinate_outliers(
+    raw_geolocation: DataFrame, max_km: float = 100.0, accuracy: int = 10000
+) -> DataFrame:
+    """Coordinate rows farther than ``max_km`` from their zip's median point.
+
+    The median point of a zip is its median latitude and median longitude
+    over all of its typed coordinate rows (repeats included), estimated with
+    ``percentile_approx``: its sketch is merged from per-task partial buffers
+    of bounded size, so the zip holding a tenth of all rows costs no more
+    memory than any other, and for zips with fewer rows than ``accuracy`` the
+    estimate is the exact lower median.  Identical rows are reported once
+    with their count.  Rows without a zip or a coordinate cannot be placed
+    and are left out; the zip medians are one row per zip and meet the rows
+    in a join that adaptive execution may broadcast once measured small.
+    """
+    rows = clean_geolocation_rows(raw_geolocation).where(
+        F.col("geolocation_zip").isNotNull()
+        & F.col("geolocation_lat").isNotNull()
+        & F.col("geolocation_lng").isNotNull()
+    )
+    medians = rows.groupBy("geolocation_zip").agg(
+        F.count("*").alias("zip_rows"),
+        F.percentile_approx(F.col("geolocation_lat").cast("double"), 0.5, accuracy).alias("median_lat"),
+        F.percentile_approx(F.col("geolocation_lng").cast("double"), 0.5, accuracy).alias("median_lng"),
+    )
+    points = rows.groupBy(
+        "geolocation_zip", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"
+    ).agg(F.count("*").alias("rows"))
+    distance = haversine_km("geolocation_lat", "geolocation_lng", "median_lat", "median_lng")
+    return (
+        points.join(medians, "geolocation_zip", "inner")
+        .withColumn("distance_km", distance)
+        .where(F.col("distance_km") > F.lit(float(max_km)))
+        .select(
+            "geolocation_zip", "geolocation_lat", "geolocation_lng", "geolocation_city",
+            "geolocation_state", "rows", "zip_rows", "median_lat", "median_lng", "distance_km",
+        )
+    )
+
+
 def category_translation_gaps(
     raw_products: DataFrame, raw_categories: DataFrame, raw_items: DataFrame
 ) -> DataFrame:

@@ -223,6 +223,11 @@ def customer_delivery_distance_effect(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def seller_cancellation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return delivery.seller_cancellation_rates(s.orders, s.order_items)
+
+
 def seller_shipping_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return delivery.seller_shipping_limit_breaches(silver.orders(raw.orders), raw.order_items)

@@ -44,6 +44,30 @@ def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def seller_cancellation_rates(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: orders it sold into that were canceled or unavailable, and their share.
+
+    The status text is compared after trimming and lower-casing, since the
+    extract spells one status several ways ('delivered', 'Delivered ').
+    Lines collapse to one row per (seller, order) before the join, and the
+    seller aggregate is partial, so the largest seller is reduced in every
+    task before its shuffle.
+    """
+    status = F.lower(F.trim(F.col("order_status")))
+    o = orders.select("order_id", status.alias("_status"))
+    pairs = items.select("order_id", "seller_id").groupBy("seller_id", "order_id").agg(F.count("*").alias("_lines"))
+    per_seller = pairs.join(o, "order_id", "inner").groupBy("seller_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("_status") == "canceled").alias("canceled_orders"),
+        F.count_if(F.col("_status") == "unavailable").alias("unavailable_orders"),
+    )
+    lost = F.col("canceled_orders") + F.col("unavailable_orders")
+    return per_seller.select(
+        "seller_id", "orders", "canceled_orders", "unavailable_orders",
+        percent(lost, "orders").alias("lost_pct"),
+    )
+
+
 def orders_with_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with the cleaned state of their customer (NULL when missing)."""
     return orders.join(customers.select("customer_id", "customer_state"), "customer_id", "left")

@@ -223,6 +223,11 @@ def customer_delivery_distance_effect(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return delivery.category_review_scores(s.orders, s.order_items, s.products, s.order_reviews)
+
+
 def seller_cancellation_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return delivery.seller_cancellation_rates(s.orders, s.order_items)

@@ -373,3 +373,29 @@ def seller_review_scores(orders: DataFrame, items: DataFrame, reviews: DataFrame
         F.count_if(F.col("review_score") <= 2).alias("low_score_reviews"),
     )
     return per_seller.withColumn("low_score_pct", percent("low_score_reviews", "reviews"))
+
+
+def category_review_scores(
+    orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Per English product category: reviews of orders holding it, mean score, share of 1-2.
+
+    A review counts once per category present in the reviewed order (distinct
+    review, order and score), whatever the number of lines of that category;
+    lines whose product or translation is missing fall in the NULL category.
+    Orders reduce to their distinct categories before meeting the reviews,
+    and the category aggregate, a few dozen groups, is partial.
+    """
+    categories_of_order = (
+        items.join(orders.select("order_id"), "order_id", "left_semi")
+        .join(products.select("product_id", "product_category"), "product_id", "left")
+        .select("order_id", "product_category")
+        .distinct()
+    )
+    triples = reviews.select("review_id", "order_id", "review_score").distinct()
+    per_category = triples.join(categories_of_order, "order_id", "inner").groupBy("product_category").agg(
+        F.count("*").alias("reviews"),
+        F.avg("review_score").alias("avg_score"),
+        F.count_if(F.col("review_score") <= 2).alias("low_score_reviews"),
+    )
+    return per_category.withColumn("low_score_pct", percent("low_score_reviews", "reviews"))

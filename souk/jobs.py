@@ -223,6 +223,11 @@ def customer_delivery_distance_effect(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def installment_plan_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return sales.installment_plan_by_state(s.orders, s.customers, s.order_payments)
+
+
 def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return delivery.category_review_scores(s.orders, s.order_items, s.products, s.order_reviews)

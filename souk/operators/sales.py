@@ -131,6 +131,34 @@ def payment_type_mix_monthly(orders: DataFrame, payments: DataFrame) -> DataFram
     )
 
 
+def installment_plan_by_state(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per customer state and installment count: orders, value, mean value, share of the state.
+
+    Payments of known orders are first summed per (order, installment count),
+    so an order paying two plans counts once in each; the order's customer
+    gives the state (NULL when unknown).  The share divides by the state's
+    value over all plans, a window over one row per installment count.
+    """
+    per_order_plan = (
+        payments.join(orders.select("order_id"), "order_id", "left_semi")
+        .groupBy("order_id", "installments")
+        .agg(F.sum("payment_value").alias("_value"))
+    )
+    states = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left"
+    )
+    per_plan = per_order_plan.join(states, "order_id", "inner").groupBy("customer_state", "installments").agg(
+        F.count("*").alias("orders"),
+        F.sum("_value").alias("value"),
+    )
+    state_total = F.sum("value").over(Window.partitionBy("customer_state"))
+    return per_plan.select(
+        "customer_state", "installments", "orders", "value",
+        round_div("value", "orders", 2, result_type="decimal(20,2)", input_scale=2).alias("avg_order_value"),
+        percent("value", state_total, input_scale=2).alias("value_share_pct"),
+    )
+
+
 def freight_ratio_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Freight against price and mean package volume per product category."""
     lines = items.join(products.select("product_id", "product_category", "volume_cm3"), "product_id", "left")

@@ -228,6 +228,11 @@ def installment_plan_by_state(spark: SparkSession, source_dir: str) -> DataFrame
     return sales.installment_plan_by_state(s.orders, s.customers, s.order_payments)
 
 
+def seller_monthly_active_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return sales.seller_monthly_active_counts(s.orders, s.order_items)
+
+
 def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return delivery.category_review_scores(s.orders, s.order_items, s.products, s.order_reviews)

@@ -159,6 +159,27 @@ def installment_plan_by_state(orders: DataFrame, customers: DataFrame, payments:
     )
 
 
+def seller_monthly_active_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per purchase month: sellers with a line in that month's orders, and how many were new.
+
+    Lines of known orders reduce to distinct (seller, month) pairs with
+    partial aggregation, so the largest seller costs at most one row per
+    month in each task.  A seller is new in the month of its first pair;
+    lines without a seller are left out.
+    """
+    pairs = (
+        known_order_lines(items.select("order_id", "seller_id"), orders, "purchase_ts")
+        .where(F.col("seller_id").isNotNull())
+        .select("seller_id", month_key("purchase_ts").alias("month"))
+        .distinct()
+    )
+    first = pairs.groupBy("seller_id").agg(F.min("month").alias("_first_month"))
+    return pairs.join(first, "seller_id", "inner").groupBy("month").agg(
+        F.count("*").alias("active_sellers"),
+        F.count_if(F.col("month") == F.col("_first_month")).alias("new_sellers"),
+    )
+
+
 def freight_ratio_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Freight against price and mean package volume per product category."""
     lines = items.join(products.select("product_id", "product_category", "volume_cm3"), "product_id", "left")

@@ -16,6 +16,8 @@ from souk.llm.languages import identify_languages, learn_languages
 from souk.llm.main_text import extract_main_text
 from souk.llm.near_duplicates import near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
+from souk.llm.repeated_bytes import remove_repeated_bytes
+from souk.llm.repeated_phrases import remove_repeated_phrases
 from souk.llm.sharding import shard_documents
 from souk.llm.subwords import encode_documents
 
@@ -38,6 +40,16 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymise(docs, pseudonym_key(spark), count="n_replaced")
 
 
+def documents_without_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removing runs of 20 words that occurred earlier."""
+    return remove_repeated_phrases(spark.read.parquet(f"{folder}/documents.parquet"), length=20)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removing all strings of 200 bytes that occur more than once."""
+    return remove_repeated_bytes(spark.read.parquet(f"{folder}/documents.parquet"), length=200)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=4, percent=80)

@@ -176,7 +176,8 @@ def _send(windows: Windows, buckets: int):
                 for a, b in zip(cuts, np.append(cuts[1:], len(first))):
                     payloads.append(
                         packed(
-                            pack.anchors[first[a:b]],
+                            # 24 bits tell the anchors of a bucket apart well enough to drop most others.
+                            (pack.anchors[first[a:b]] >> np.uint64(40)).astype(np.uint32),
                             pack.ids[rows[a:b]],
                             begin[a:b] - pack.bounds[rows[a:b]],
                             pack.again[a:b] > 1,

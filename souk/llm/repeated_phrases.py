@@ -60,7 +60,6 @@ def _locate(length: int):
         known = np.unique(hashes[used])
         number = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         stream = _characters(np.where(known[number] == hashes, number + 1, 0))
-        cuts = words.bounds.tolist()
         window_of = np.full(len(hashes), -1)
         window_of[starts] = np.arange(len(starts))
         found_at, found = [], []
@@ -69,11 +68,11 @@ def _locate(length: int):
             for i, at in enumerate(starts[where[recurring[low : low + _PHRASES_PER_AUTOMATON]]].tolist()):
                 automaton.add_word(stream[at : at + length], low + i)
             automaton.make_automaton()
-            for a, b in zip(cuts, cuts[1:]):
-                for end, phrase in automaton.iter(stream, a, b):
-                    found_at.append(end - length + 1)
-                    found.append(phrase)
-        at, phrase = window_of[np.array(found_at)], np.array(found)
+            ends, own = np.array(list(automaton.iter(stream)), dtype=np.int64).reshape(-1, 2).T
+            found_at.append(window_of[ends - length + 1])
+            found.append(own)
+        at, phrase = np.concatenate(found_at), np.concatenate(found)
+        at, phrase = at[at >= 0], phrase[at >= 0]  # the others cross from one segment into the next
         ids, places = segments.ids[owner[at]], segments.places[owner[at]] + starts[at] - words.bounds[owner[at]]
         order = np.lexsort((places, ids, phrase))
         at, phrase, ids, places = at[order], phrase[order], ids[order], places[order]
@@ -114,7 +113,7 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 20) -> DataFrame:
     one document that holds each of their texts at the same place, so none of
     them is the other's repeat.
     """
-    windows = Windows(length, min(4, length), _word_units)
+    windows = Windows(length, min(3, length), _word_units)
     return recurring_windows(
         docs, windows, _locate(length), _summary, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )

@@ -198,6 +198,7 @@ def _send(windows: Windows, buckets: int):
 class Segments:
     """Segments of a bucket whose anchor occurs in more than one place."""
 
+    anchors: np.ndarray
     ids: np.ndarray  # document and unit of the first place in its pack
     places: np.ndarray
     again: np.ndarray  # it occurs more than once in its pack
@@ -214,7 +215,7 @@ def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
         _, group, often = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = np.flatnonzero((often[group] > 1) | again | twice)
         kept = Segments(
-            ids[shared], places[shared], again[shared], np.append(0, np.cumsum(sizes[shared])),
+            anchors[shared], ids[shared], places[shared], again[shared], np.append(0, np.cumsum(sizes[shared])),
             data[ranges(offsets[shared], sizes[shared])],
         )
         flags, counts = decide(kept)  # flags of all windows, and the number of windows per segment

@@ -21,6 +21,7 @@ from souk.llm.passages import RECURS, Segments, Windows, ranges, recurring_windo
 from souk.llm.words import mixed
 
 _END = 255  # never part of UTF-8
+_GROUP_BYTES = 1_000_000
 
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -30,23 +31,30 @@ def _byte_units(data: np.ndarray, offsets: np.ndarray):
     return _BYTE_VALUES[data], offsets, at[:-1], at[1:]
 
 
-def _ranked(keys: np.ndarray) -> np.ndarray:
-    """Rank of each key among the distinct keys."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    ranks = np.empty(len(keys), dtype=np.int64)
-    ranks[order] = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))
-    return ranks
+def _order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Order of keys of at most ``bits`` bits; with room for the position, plain sorting is much faster."""
+    width = len(keys).bit_length()
+    if bits + width <= 63:
+        return np.sort(keys << width | np.arange(len(keys))) & ((1 << width) - 1)
+    return np.argsort(keys)
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of a cyclic text in the order of their first ``depth`` bytes."""
-    ranks, have = text.astype(np.int64), 1
+    have, bits = min(5, depth), len(text).bit_length()
+    keys = np.zeros(len(text), dtype=np.int64)
+    for i in range(have):
+        keys = keys << 8 | np.roll(text, -i)
+    order = _order(keys, 8 * have)
     while have < depth:
+        ordered = keys[order]
+        ranks = np.empty(len(text), dtype=np.int64)
+        ranks[order] = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))
         step = min(have, depth - have)
-        ranks = _ranked(ranks * len(text) + np.roll(ranks, -step) if have > 1 else ranks * 256 + np.roll(ranks, -1))
+        keys = ranks << bits | np.roll(ranks, -step)
+        order = _order(keys, 2 * bits)
         have += step
-    return np.argsort(ranks, kind="stable")
+    return order
 
 
 def common_prefix_borders(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
@@ -62,9 +70,10 @@ def common_prefix_borders(text: np.ndarray, suffixes: np.ndarray, depth: int) ->
         sizes = high - low
         at = ranges(low, sizes)
         interval = np.repeat(np.arange(len(low)), sizes)
-        place = onward[at]
-        by_place = np.argsort(place)
-        place, interval, symbol = place[by_place], interval[by_place], before[at[by_place]]
+        # Longer suffixes stand in the order of their first byte, then in that of the shorter ones.
+        symbol = before[at]
+        by_place = np.argsort(symbol, kind="stable")
+        place, interval, symbol = onward[at[by_place]], interval[by_place], symbol[by_place]
         cut = np.flatnonzero((np.diff(interval) != 0) | (np.diff(symbol) != 0)) + 1
         low, high = place[np.append(0, cut)], place[np.append(cut, len(place)) - 1] + 1
         new = ~border[high]  # an interval whose end was a border before has nothing left to tell
@@ -75,15 +84,29 @@ def common_prefix_borders(text: np.ndarray, suffixes: np.ndarray, depth: int) ->
     return border[:-1]
 
 
+def _groups(segments: Segments, sizes: np.ndarray) -> list[np.ndarray]:
+    """Segments with whole anchors together, in groups of about a million bytes."""
+    order = np.argsort(segments.anchors, kind="stable")
+    anchors, total = segments.anchors[order], np.cumsum(sizes[order])
+    begins = np.append(True, anchors[1:] != anchors[:-1])
+    part = np.maximum.accumulate(np.where(begins, total // _GROUP_BYTES, 0))
+    return np.split(order, np.flatnonzero(np.diff(part)) + 1) if len(order) else []
+
+
 def _recurring(length: int):
     def recurring(segments: Segments) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(segments.offsets)
         counts = sizes - length + 1
         flags = np.zeros(counts.sum(), dtype=np.uint8)
-        if not len(counts):
-            return flags, counts
+        places = np.cumsum(counts) - counts
+        for own in _groups(segments, sizes):
+            flags[ranges(places[own], counts[own])] = search(segments, sizes, counts, own)
+        return flags, counts
+
+    def search(segments: Segments, sizes: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Flags of the windows of the segments ``own``."""
         # Every segment once, those that recur in their pack twice, each closed by an end mark.
-        taken = np.append(np.arange(len(sizes)), np.flatnonzero(segments.again))
+        taken = np.append(own, own[segments.again[own]])
         ends = np.cumsum(sizes[taken] + 1)
         starts = ends - sizes[taken] - 1
         text = np.full(ends[-1], _END, dtype=np.uint8)
@@ -93,8 +116,7 @@ def _recurring(length: int):
         alone = border & np.append(border[1:], True)
         repeated = np.zeros(len(text), dtype=bool)
         repeated[suffixes[~alone]] = True
-        flags[:] = np.where(repeated[ranges(starts[: len(sizes)], counts)], RECURS, 0)
-        return flags, counts
+        return np.where(repeated[ranges(starts[: len(own)], counts[own])], RECURS, 0)
 
     return recurring
 

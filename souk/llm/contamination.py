@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from souk.llm.words import IS_MARK, lower_ascii, split_words, text_slices, word_hashes
 
@@ -161,6 +162,7 @@ def contaminated_documents(
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType
     schema = f"doc_id long, item {item_type.simpleString()}, n_tokens long, n_covered long, n_tiles long"
+    item_arrow = to_arrow_type(item_type)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     results = None
     for block in _blocks(benchmark, min_tokens):
@@ -175,7 +177,7 @@ def contaminated_documents(
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": batch.column(0).take(pa.array(rows)),
-                            "item": [items.ids[n] for n in numbers],
+                            "item": pa.array([items.ids[n] for n in numbers], item_arrow),
                             "n_tokens": items.lengths[list(numbers)],
                             "n_covered": covered,
                             "n_tiles": tiles,

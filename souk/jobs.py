@@ -395,9 +395,9 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _bronze_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Load bronze into a fresh root and read one published bronze table back."""
+    """Land one extract in a fresh root and read the published bronze table back."""
     root = scratch_path(spark, "warehouse")
-    loads.load_bronze(spark, source_dir, root)
+    loads.load_bronze(spark, source_dir, root, only=table)
     return Warehouse(spark, root).read("bronze", table)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from souk.operators.delivery import orders_with_state
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% bound is five sigma.
-DISTINCT_RSD = 0.01
+# 2**14 registers: a relative standard error below 1%, so a 5% bound is five
+# sigma.  Small groups are kept as coupons and counted almost exactly.
+DISTINCT_LG_REGISTERS = 14
 # Quantile summary accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -21,8 +22,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_persons_by_state(customers: DataFrame) -> DataFrame:
     """Estimated distinct persons and distinct per-order customers per state."""
     return customers.groupBy("customer_state").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("persons_estimate"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", DISTINCT_LG_REGISTERS)), F.lit(0)).cast("double").alias("persons_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LG_REGISTERS)), F.lit(0)).cast("double").alias("customers_estimate"),
     )
 
 

@@ -162,16 +162,16 @@ def foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 _SPACES = " *"
-INTEGER_TEXT = f"^{_SPACES}[+-]?[0-9]+{_SPACES}$"
+INTEGER_TEXT = f"^{_SPACES}[+-]?[0-9]+{_SPACES}\\z"
 DATETIME_TEXT = (
     f"^{_SPACES}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
-    f"( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?{_SPACES}$"
+    f"( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?{_SPACES}\\z"
 )
 
 
 def decimal_text(int_digits: int) -> str:
     """Optional sign, at most ``int_digits`` significant integer digits, optional fraction."""
-    return f"^{_SPACES}[+-]?0*[0-9]{{1,{int_digits}}}(\\.[0-9]+)?{_SPACES}$"
+    return f"^{_SPACES}[+-]?0*[0-9]{{1,{int_digits}}}(\\.[0-9]+)?{_SPACES}\\z"
 
 
 def is_valid(value: F.Column, kind: str) -> F.Column:

@@ -57,13 +57,18 @@ def foreign_key(column: str, dim: DataFrame, dim_key: str):
 
 def load_bronze(
     spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet",
-    parallel: int = PARALLEL,
+    parallel: int = PARALLEL, only: str | None = None,
 ) -> list[LoadResult]:
-    """Land every raw extract as a bronze table: its text unchanged plus the load time."""
+    """Land the raw extracts as bronze tables: their text unchanged plus the load time.
+
+    ``only`` names a single bronze table to land; its extract alone is read.
+    """
     configure(spark)
     wh = Warehouse(spark, root)
     plan = []
     for extract in EXTRACTS:
+        if only not in (None, extract.bronze):
+            continue
         name = extract.csv_file if fmt == "csv" else f"{extract.source}.parquet"
 
         def build(extract=extract, name=name) -> DataFrame:

@@ -31,14 +31,17 @@ VALUE_COLUMNS = (
 def last_row_per_order(batch: DataFrame, arrival: str | None) -> DataFrame:
     """Keep each order id's last arriving row of a batch.
 
-    ``arrival`` names a column giving the rows' order within the batch; without
-    it the scan order is used, which follows the file order of a batch read
-    from its files.
+    ``arrival`` names a column giving the rows' order within the batch.  A
+    batch read straight from files may leave it out: rows then arrive in the
+    order of file names and of rows within a file, however Spark schedules the
+    files.  Any other frame without the column is refused by the analyser, as
+    it has no file positions.
     """
-    order_col = F.col(arrival) if arrival else F.monotonically_increasing_id()
-    ranked = batch.withColumn("_arrival", order_col)
-    latest = ranked.groupBy("order_id").agg(F.max("_arrival").alias("_arrival"))
-    return ranked.join(latest, ["order_id", "_arrival"], "left_semi").drop("_arrival")
+    columns = batch.columns
+    position = F.col(arrival) if arrival else F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = batch.select(F.struct(*columns).alias("_row"), position.alias("_arrival"))
+    latest = placed.groupBy(F.col("_row.order_id").alias("_key")).agg(F.max_by("_row", "_arrival").alias("_row"))
+    return latest.select("_row.*")
 
 
 def merge_orders(

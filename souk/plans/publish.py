@@ -274,8 +274,8 @@ class Warehouse:
                     raise CheckFailed(found[0]["problem"])
         except Exception as exc:  # recorded in the audit log, then the next table loads
             end = max(_now(), start)
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            self._log(log_id, process, table, None, start, end, f"FAILED: {message[:2000]}")
+            message = str(exc) if str(exc).strip() else type(exc).__name__
+            self._log(log_id, process, table, None, start, end, f"FAILED: {message}")
             return LoadResult(process, table, None, False)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
         self._log(log_id, process, table, rows, start, end, "SUCCESS", (layer, path, layout.describe()))

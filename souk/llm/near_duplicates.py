@@ -4,14 +4,17 @@
    form one class, represented by its smallest id, so masses of copies cost
    one row from here on.
 2. A class gets many universal hash minima over its set.  Minima are banded;
-   two sets of similarity 0.8 miss each other in all 32 bands of 4 with a
-   probability below 1e-7.
-3. In each band bucket every class is paired with the smallest one (never all
-   pairs).  Pairs whose signatures agree well enough are confirmed on the full
-   sets.  Components follow by alternating large-star and small-star.
-4. Classes that share a bucket but ended in another component than its
-   smallest class are then paired with the bucket's other classes as well, so
-   no link between two components is lost.
+   two sets of similarity 0.8 miss each other in all 32 bands of 5 with a
+   probability below 4e-6.
+3. In each band bucket every class is paired with one centre (never all
+   pairs): the class that shares most buckets with others, which is the least
+   altered of a group of near copies.  Pairs whose signatures agree well enough
+   are confirmed on the full sets.  Components follow by alternating large-star
+   and small-star.
+4. Classes that share a bucket but ended in another component than its centre
+   may still be linked to other classes of the bucket.  Shingles that no other
+   class has bound their similarity to anything, which leaves few pairs; these
+   are confirmed too, so no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -20,21 +23,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
 from souk.llm.scratch import settled
 from souk.llm.words import lower_ascii, run_hashes, split_words, text_slices, word_hashes
 
-_BANDS, _ROWS = 32, 4
+_BANDS, _ROWS = 32, 5
 _MINIMA = _BANDS * _ROWS
 _RANDOM = np.random.default_rng(11)
 _MULTIPLIERS = _RANDOM.integers(0, 2**32, _MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _RANDOM.integers(0, 2**32, _MINIMA, dtype=np.uint64).astype(np.uint32)
-# Signatures estimate the similarity with a standard error of at most 0.045;
+# Signatures estimate the similarity with a standard error of about 0.032;
 # pairs are dropped unread only more than five errors below the threshold.
-_SLACK = 0.22
+_SLACK = 0.16
+# Sets are also counted in this many parts by hash, which bounds what two of them can share.
+_PARTS = 32
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,14 +104,22 @@ def _describe(size: int):
     return describe
 
 
+_SETS = "doc_id long, shingles array<long>, parts array<int>"
+
+
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for shingles, bounds in _shingle_sets(batch.column(1), size):
                 values = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                part = np.repeat(np.arange(len(values)), np.diff(bounds)) * _PARTS + (shingles % _PARTS).astype(np.int64)
+                counts = np.bincount(part, minlength=len(values) * _PARTS)
+                parts = pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(values) + 1, dtype=np.int32) * _PARTS), pa.array(counts.astype(np.int32))
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(values)), values], ["doc_id", "shingles"]
+                    [batch.column(0).slice(first, len(values)), values, parts], ["doc_id", "shingles", "parts"]
                 )
                 first += len(values)
 
@@ -158,7 +171,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     )
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = settled(
-        docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets(size), "doc_id long, shingles array<long>"),
+        docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets(size), _SETS).drop("parts"),
         "shingle-sets",
     )
     shared = F.size(F.array_intersect("left", "right"))
@@ -171,6 +184,86 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     )
 
 
+def _with_centres(buckets: DataFrame) -> DataFrame:
+    """Rows of buckets with several classes, with the class that meets most others as ``centre``."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = settled(buckets.join(sizes, "bucket"), "bucket-sizes")
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = (
+        shared.join(met, "doc_id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("met", (-F.col("doc_id")).alias("negative"))).alias("most"))
+        .select("bucket", (-F.col("most.negative")).alias("centre"))
+    )
+    return shared.join(centres, "bucket").select("bucket", "centre", "doc_id")
+
+
+def _pairs_across(placed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and can be similar enough.
+
+    Only buckets with a class outside the component of their centre count.
+    Two sets share at most the shingles that each has in common with any other
+    class of those buckets.  With ``c`` such shingles of ``n``, a partner has at
+    most ``c * (100 + percent) / percent - n`` shingles and at least
+    ``n * percent / 100``; most altered copies have no partner at all.  The
+    others meet only the classes of those sizes, and the same bound taken over
+    parts of the sets sorts out nearly all pairs that are not similar.
+    """
+    apart = F.col("component") != F.col("centre_component")
+    split = placed.where(apart).select("bucket").distinct()
+    members = settled(placed.join(split, "bucket").withColumn("apart", apart), "split-buckets")
+    wanted = members.select("doc_id").distinct()
+    sets = settled(
+        docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets(size), _SETS),
+        "shingle-sets",
+    )
+    part = F.pmod("shingle", F.lit(_PARTS))
+    alone = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.first("doc_id").alias("doc_id"))
+        .where("n = 1")
+        .groupBy("doc_id")
+        .agg(F.array(*[F.count_if(part == k).cast("int") for k in range(_PARTS)]).alias("alone"))
+    )
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
+    sized = settled(
+        sets.select("doc_id", "parts", F.size("shingles").cast("long").alias("n"))
+        .join(alone, "doc_id", "left")
+        .withColumn("parts", F.when(F.col("alone").isNull(), F.col("parts")).otherwise(F.zip_with("parts", "alone", lambda a, b: a - b)))
+        .withColumn("common", F.aggregate("parts", F.lit(0).cast("long"), lambda total, n: total + n))
+        .select("doc_id", "n", "parts", least.alias("least"), most.alias("most"))
+        .where("least <= most"),
+        "partner-sizes",
+    )
+
+    def step(n: Column) -> Column:
+        """Sizes in steps of about 2%."""
+        return F.floor(F.log(n.cast("double")) * 50)
+
+    sides = ("doc_id", "component", "n", "parts", "least", "most")
+    shared = sum((F.least(F.col("x_parts")[k], F.col("y_parts")[k]) for k in range(_PARTS)), F.lit(0))
+    able = members.join(sized, "doc_id").where("NOT is_centre")
+    left = able.where("apart").select(
+        "bucket",
+        F.explode(F.sequence(step(F.col("least")), step(F.col("most")))).alias("step"),
+        *[F.col(c).alias(f"x_{c}") for c in sides],
+    )
+    right = able.select(
+        "bucket",
+        step(F.col("n")).alias("step"),
+        *[F.col(c).alias(f"y_{c}") for c in sides],
+    )
+    return (
+        left.join(right, ["bucket", "step"])
+        .where("x_component != y_component AND y_n BETWEEN x_least AND x_most AND x_n BETWEEN y_least AND y_most")
+        .where(shared * (100 + percent) >= (F.col("x_n") + F.col("y_n")) * percent)
+        .select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent`` / 100.
 
@@ -194,34 +287,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     buckets = settled(
         classes.select("doc_id", "minima").mapInArrow(_band_keys, "doc_id long, bucket long"), "band-buckets"
     )
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    in_shared = settled(buckets.join(shared, "bucket").select("bucket", "centre", "doc_id"), "shared-buckets")
-    around = (
-        in_shared.where("centre != doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    in_shared = settled(_with_centres(buckets), "shared-buckets")
+    around = in_shared.where("centre != doc_id").select(
+        F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")
     )
-    links = settled(_confirmed(around, classes, docs, shingle_words, percent), "near-links")
+    links = settled(_confirmed(around.distinct(), classes, docs, shingle_words, percent), "near-links")
     found = connected_components(links, "a", "b")
 
-    # Classes whose bucket's smallest class lies in another component.
     label = found.toDF("doc_id", "component")
-    placed = in_shared.join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    centres = label.toDF("centre", "centre_component")
     placed = settled(
-        placed.join(centres, "centre", "left")
-        .withColumn("apart", F.col("component") != F.coalesce("centre_component", "centre"))
-        .select("bucket", "centre", "doc_id", "component", "apart"),
+        in_shared.join(label, "doc_id", "left")
+        .join(label.toDF("centre", "centre_component"), "centre", "left")
+        .select(
+            "bucket",
+            "doc_id",
+            F.coalesce("component", "doc_id").alias("component"),
+            (F.col("centre") == F.col("doc_id")).alias("is_centre"),
+            F.coalesce("centre_component", "centre").alias("centre_component"),
+        ),
         "placed-buckets",
     )
-    apart = placed.where("apart").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("x_component"))
-    others = placed.where("centre != doc_id").select(
-        "bucket", F.col("doc_id").alias("y"), F.col("component").alias("y_component")
-    )
-    across = (
-        apart.join(others, "bucket")
-        .where("x_component != y_component")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
+    across = _pairs_across(placed, docs, shingle_words, percent)
     more = settled(_confirmed(across, classes, docs, shingle_words, percent), "near-links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more), "a", "b")

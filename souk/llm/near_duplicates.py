@@ -264,6 +264,19 @@ def _pairs_across(placed: DataFrame, docs: DataFrame, size: int, percent: int) -
     )
 
 
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` after joining the components that ``links`` connect; only component ids are linked anew."""
+    for end in ("a", "b"):
+        links = (
+            links.join(found.toDF(end, "label"), end, "left")
+            .withColumn(end, F.coalesce("label", end))
+            .drop("label")
+        )
+    joined = connected_components(links, "a", "b").toDF("component", "smaller")
+    moved = found.join(joined, "component", "left").select("node", F.coalesce("smaller", "component").alias("component"))
+    return moved.unionByName(joined.toDF("node", "component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of at least ``percent`` / 100.
 
@@ -310,7 +323,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     across = _pairs_across(placed, docs, shingle_words, percent)
     more = settled(_confirmed(across, classes, docs, shingle_words, percent), "near-links")
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more), "a", "b")
+        found = _merged(found, more)
 
     component = F.coalesce("component", "class_id", "doc_id")
     return (

@@ -16,7 +16,7 @@ from souk.llm.contamination import contaminated_documents, without_contamination
 from souk.llm.fingerprints import compare_versions
 from souk.llm.languages import identify_languages, learn_languages
 from souk.llm.main_text import extract_main_text
-from souk.llm.near_duplicates import near_duplicate_groups
+from souk.llm.near_duplicates import _merged, near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
 from souk.llm.repeated_bytes import remove_repeated_bytes
 from souk.llm.repeated_phrases import remove_repeated_phrases
@@ -198,3 +198,16 @@ def test_word_hashes_do_not_depend_on_the_place():
     hashes = words.word_hashes(data, found)
     assert hashes[0] == hashes[2] == hashes[4] and len(set(hashes.tolist())) == 3
     assert passages.sliding_minimum(np.array([5, 3, 4, 1, 9]), 3).tolist() == [3, 1, 1]
+
+
+def test_late_links_merge_components(spark):
+    draw = random.Random(8)
+    early, late = ([tuple(draw.sample(range(40), 2)) for _ in range(n)] for n in (18, 8))
+    smallest = {node: node for link in early + late for node in link}
+    for _ in smallest:
+        for a, b in early + late:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    frame = lambda links: spark.createDataFrame(links, "a long, b long")
+    merged = _merged(connected_components(frame(early), "a", "b"), frame(late)).collect()
+    assert len(merged) == len({row.node for row in merged})
+    assert {row.node: row.component for row in merged} == {n: c for n, c in smallest.items() if n != c}

@@ -10,6 +10,10 @@ together without comparing everything with everything:
 * A pack sends each distinct segment once, with its first place and whether it
   occurs again, so a passage copied into any number of documents costs a
   bucket one segment per pack.
+* An anchor inside a very common line has different text around it in every
+  document, too much for one bucket.  The text of all anchors is counted first;
+  windows of crowded anchors travel one by one, as a fingerprint of 96 bits, to
+  the bucket that the window's own hash names.
 * The bucket decides about every window of its segments (how is up to the
   caller) and answers each pack with one flag per window.  The pack derives its
   segments anew, applies the flags to all their occurrences and summarises its
@@ -39,8 +43,10 @@ from souk.llm.words import mixed, text_slices
 RECURS, FIRST = 1, 2
 
 _BUCKET_BYTES = 12_000_000
-_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
-_INVERSE = np.uint64(pow(0xC2B2AE3D27D4EB4F, -1, 2**64))
+# Anchors are counted in this many slots per bucket; a slot with more bytes of text is crowded.
+_SLOTS, _SLOT_BYTES = 16, 4_000_000
+_BUCKET_WINDOWS = 500_000
+_BASE, _OTHER_BASE = 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -70,13 +76,13 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 class _Rolling:
     """Hashes of any stretch of a sequence in constant time each."""
 
-    def __init__(self, values: np.ndarray):
-        steps = np.full(len(values) + 1, _BASE)
+    def __init__(self, values: np.ndarray, base: int = _BASE):
+        steps = np.full(len(values) + 1, np.uint64(base))
         steps[0] = 1
         powers = np.multiply.accumulate(steps)
         self.total = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * powers[:-1], out=self.total[1:])
-        steps[1:] = _INVERSE
+        steps[1:] = np.uint64(pow(base, -1, 2**64))
         self.back = np.multiply.accumulate(steps)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -142,15 +148,38 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
+@dataclass
+class _Routes:
+    """Buckets for segments by their anchor, and further ones for single windows of crowded slots."""
+
+    buckets: int
+    crowded: np.ndarray  # per slot of anchors
+    window_buckets: int = 0
+
+
+def _slots(anchors: np.ndarray, slots: int) -> np.ndarray:
+    return (anchors % np.uint64(slots)).astype(np.int64)
+
+
 class _Pack:
     """Documents of a pack with their distinct segments in the order buckets see them."""
 
-    def __init__(self, payload: bytes, windows: Windows, buckets: int):
+    def __init__(self, payload: bytes, windows: Windows, routes: _Routes):
         self.ids, self.missing, self.offsets, text = unpacked(payload)
         self.data = np.frombuffer(text, dtype=np.uint8)
-        values, self.bounds, self.unit_starts, self.unit_ends = windows.units(self.data, self.offsets)
-        self.anchors, content, self.starts, self.counts, self.twice = windows.segments(values, self.bounds)
-        bucket = (self.anchors % np.uint64(buckets)).astype(np.int64)
+        self.values, self.bounds, self.unit_starts, self.unit_ends = windows.units(self.data, self.offsets)
+        self.length = windows.length
+        segments = windows.segments(self.values, self.bounds)
+        bucket = _slots(segments[0], routes.buckets)
+        crowded = routes.crowded[_slots(segments[0], len(routes.crowded))]
+        if crowded.any():
+            # Each window of a crowded anchor is a segment of its own, with its hash as the anchor.
+            begin = ranges(segments[2][crowded], segments[3][crowded])
+            own = _Rolling(self.values).of(begin, begin + self.length)
+            single = own, own, begin, np.ones(len(begin), dtype=np.int64), np.zeros(len(begin), dtype=bool)
+            segments = [np.concatenate([s[~crowded], w]) for s, w in zip(segments, single)]
+            bucket = np.concatenate([bucket[~crowded], routes.buckets + _slots(own, routes.window_buckets)])
+        self.anchors, content, self.starts, self.counts, self.twice = segments
         # Equal segments become neighbours; the stable order keeps their first place in front.
         self.order = np.lexsort((content, bucket))
         own = content[self.order]
@@ -160,20 +189,56 @@ class _Pack:
         self.again = np.diff(np.append(self.heads, len(own)))
         self.bucket = bucket[self.order[self.heads]] if len(own) else bucket
 
+    def texts(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and number of bytes of segments."""
+        begin = self.starts[segments]
+        low = self.unit_starts[begin]
+        return low, self.unit_ends[begin + self.counts[segments] + self.length - 2] - low if len(segments) else low
 
-def _send(windows: Windows, buckets: int):
+
+def _count(windows: Windows, slots: int):
+    """Bytes and windows that the packs of a task would send for each slot of anchors."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, number = np.zeros(slots), np.zeros(slots)
+        for batch in batches:
+            for payload in batch.column(0):
+                pack = _Pack(payload.as_py(), windows, _Routes(1, np.zeros(1, dtype=bool)))
+                first = pack.order[pack.heads]
+                slot = _slots(pack.anchors[first], slots)
+                size += np.bincount(slot, pack.texts(first)[1], slots)
+                number += np.bincount(slot, pack.counts[first], slots)
+        used = np.flatnonzero(size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array(size[used].astype(np.int64)), pa.array(number[used].astype(np.int64))],
+            ["slot", "size", "windows"],
+        )
+
+    return count
+
+
+def _send(windows: Windows, routes: _Routes, spares_first: bool):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pack = _Pack(payload.as_py(), windows, buckets)
+                pack = _Pack(payload.as_py(), windows, routes)
                 first = pack.order[pack.heads]
                 begin = pack.starts[first]
-                low = pack.unit_starts[begin]
-                sizes = pack.unit_ends[begin + pack.counts[first] + windows.length - 2] - low if len(first) else low
+                low, sizes = pack.texts(first)
                 rows = np.searchsorted(pack.bounds, begin, "right") - 1
                 own, cuts = np.unique(pack.bucket, return_index=True)
+                single = int(np.searchsorted(pack.bucket, routes.buckets))
+                if single < len(first):
+                    more = _Rolling(pack.values, _OTHER_BASE).of(begin[single:], begin[single:] + windows.length)
+                    more = (more >> np.uint64(32)).astype(np.uint32)
                 payloads = []
                 for a, b in zip(cuts, np.append(cuts[1:], len(first))):
+                    if a >= single:
+                        places = (pack.ids[rows[a:b]], begin[a:b] - pack.bounds[rows[a:b]]) if spares_first else ()
+                        payloads.append(
+                            packed(pack.anchors[first[a:b]], more[a - single : b - single], pack.again[a:b] > 1, *places)
+                        )
+                        continue
                     payloads.append(
                         packed(
                             # 24 bits tell the anchors of a bucket apart well enough to drop most others.
@@ -206,9 +271,37 @@ class Segments:
     data: np.ndarray
 
 
-def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
+def _compared(own: np.ndarray, more: np.ndarray, again: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """Flags of single windows by their fingerprints; with documents and units, also the very first of equal ones."""
+    order = np.lexsort((*places[::-1], more, own))
+    own, more = own[order], more[order]
+    head = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (more[1:] != more[:-1])))
+    often = np.diff(np.append(head, len(own)))
+    recurs = np.repeat((often > 1) | np.logical_or.reduceat(again[order], head), often)
+    found = np.where(recurs, RECURS, 0)
+    if places:
+        lead = np.repeat(head, often)
+        ids, units = (p[order] for p in places)
+        found |= np.where(recurs & (ids == ids[lead]) & (units == units[lead]), FIRST, 0)
+    flags = np.empty(len(own), dtype=np.uint8)
+    flags[order] = found
+    return flags
+
+
+def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]], buckets: int):
     def answer(table: pa.Table) -> pa.Table:
         parts = [unpacked(p.as_py()) for p in table.column("payload")]
+        bucket = table.column("bucket")[0].as_py()
+        packs, payloads = [], []
+        if bucket >= buckets:
+            flags = _compared(*(np.concatenate(p) for p in zip(*parts)))
+            ends = np.cumsum([len(p[0]) for p in parts])
+            for pack, own in zip(table.column("pack").to_pylist(), np.split(flags, ends[:-1])):
+                within = np.flatnonzero(own)
+                if len(within):
+                    packs.append(pack)
+                    payloads.append(packed(within, np.ones(len(within), dtype=np.int64), own[within]))
+            return answers(bucket, packs, payloads)
         anchors, ids, places, again, twice, sizes = (np.concatenate([p[i] for p in parts]) for i in range(6))
         data = np.frombuffer(b"".join([p[6] for p in parts]), dtype=np.uint8)
         offsets = np.append(0, np.cumsum(sizes))
@@ -222,14 +315,15 @@ def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
         ends = np.cumsum(counts)
         owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])[shared]
         within = shared - np.concatenate([[0], np.cumsum([len(p[0]) for p in parts])])[owner]
-        packs, payloads = [], []
         for number in np.unique(owner):
             a, b = np.searchsorted(owner, [number, number + 1])
             own = flags[ends[a] - counts[a] : ends[b - 1]]
             if own.any():
                 packs.append(table.column("pack")[int(number)].as_py())
                 payloads.append(packed(within[a:b], counts[a:b], own))
-        bucket = table.column("bucket")[0].as_py()
+        return answers(bucket, packs, payloads)
+
+    def answers(bucket: int, packs: list[int], payloads: list[bytes]) -> pa.Table:
         return pa.table(
             {
                 "pack": pa.array(packs, pa.int64()),
@@ -241,11 +335,11 @@ def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
     return answer
 
 
-def _summarise(windows: Windows, buckets: int, summarise, names: list[str]):
+def _summarise(windows: Windows, routes: _Routes, summarise, names: list[str]):
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for payload, answers in zip(batch.column(0), batch.column(1)):
-                pack = _Pack(payload.as_py(), windows, buckets)
+                pack = _Pack(payload.as_py(), windows, routes)
                 edges = np.zeros(len(pack.unit_starts) + 1, dtype=np.int64)
                 for answer in answers.as_py() or []:
                     within, counts, flags = unpacked(answer["flags"])
@@ -275,13 +369,14 @@ def _summarise(windows: Windows, buckets: int, summarise, names: list[str]):
 
 
 def recurring_windows(
-    docs: DataFrame, windows: Windows, decide: Callable, summarise: Callable, schema: str
+    docs: DataFrame, windows: Windows, decide: Callable, summarise: Callable, schema: str, spares_first: bool
 ) -> DataFrame:
     """Run the search over ``doc_id`` and ``text`` of ``docs``; see the module's description.
 
     ``decide`` flags the windows of a bucket's segments; ``summarise`` gets a
     pack and a mask of its removed units and returns the result columns after
-    ``doc_id``, as named in ``schema``.
+    ``doc_id``, as named in ``schema``.  With ``spares_first``, the first of
+    equal windows stays.
     """
     packs = settled(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -291,14 +386,25 @@ def recurring_windows(
     )
     total = packs.agg(F.sum("size")).first()[0] or 0
     buckets = max(1, math.ceil(3.2 * total / _BUCKET_BYTES))
+    slots = _SLOTS * buckets
+    crowded = (
+        packs.select("payload")
+        .mapInArrow(_count(windows, slots), "slot long, size long, windows long")
+        .groupBy("slot")
+        .agg(F.sum("size").alias("size"), F.sum("windows").alias("windows"))
+        .where(F.col("size") > _SLOT_BYTES)
+        .collect()
+    )
+    routes = _Routes(buckets, np.zeros(slots, dtype=bool), math.ceil(sum(r["windows"] for r in crowded) / _BUCKET_WINDOWS))
+    routes.crowded[[r["slot"] for r in crowded]] = True
     spark = docs.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets + routes.window_buckets)
     answers = (
         packs.select("pack", "payload")
-        .mapInArrow(_send(windows, buckets), "bucket long, pack long, payload binary")
+        .mapInArrow(_send(windows, routes, spares_first), "bucket long, pack long, payload binary")
         .repartition(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_decide(decide), "pack long, bucket long, flags binary")
+        .applyInArrow(_decide(decide, buckets), "pack long, bucket long, flags binary")
     )
     by_pack = answers.groupBy("pack").agg(F.collect_list(F.struct("bucket", "flags")).alias("answers"))
     names = [c.split()[0] for c in schema.split(", ")]
@@ -306,5 +412,5 @@ def recurring_windows(
         packs.select("pack", "payload")
         .join(by_pack, "pack", "left")
         .select("payload", "answers")
-        .mapInArrow(_summarise(windows, buckets, summarise, names), schema)
+        .mapInArrow(_summarise(windows, routes, summarise, names), schema)
     )

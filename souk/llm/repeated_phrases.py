@@ -115,5 +115,10 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     windows = Windows(length, min(3, length), _word_units)
     return recurring_windows(
-        docs, windows, _locate(length), _summary, "doc_id long, n_words long, n_removed long, kept_sha256 string"
+        docs,
+        windows,
+        _locate(length),
+        _summary,
+        "doc_id long, n_words long, n_removed long, kept_sha256 string",
+        spares_first=True,
     )

@@ -19,7 +19,7 @@ from souk.llm.main_text import extract_main_text
 from souk.llm.near_duplicates import _merged, near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
 from souk.llm.repeated_bytes import remove_repeated_bytes
-from souk.llm.repeated_phrases import remove_repeated_phrases
+from souk.llm.repeated_phrases import _word_units, remove_repeated_phrases
 from souk.llm.sharding import shard_documents
 from souk.llm.subwords import encode_documents
 
@@ -88,6 +88,30 @@ def test_repeated_bytes_equal_brute_force(rows, docs, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def test_crowded_anchors_spread_over_buckets(monkeypatch, spark, rows, docs, empty):
+    # A made-up licence line with different text around it in every document.
+    line = " ".join(f"licence{i}" for i in range(12))
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(20)), line, *(f"b{n}x{i}" for i in range(20))]) for n in range(60)]
+    common = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(passages, "_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(passages, "_SLOT_BYTES", 3_000)
+    monkeypatch.setattr(passages, "_BUCKET_WINDOWS", 100)
+    largest = spark.sparkContext.accumulator(0)
+
+    def decide(segments):
+        sizes = np.bincount(np.unique(segments.anchors, return_inverse=True)[1], np.diff(segments.offsets))
+        largest.add(int((sizes > 3_000).sum()))
+        counts = np.zeros(len(segments.ids), dtype=np.int64)
+        return np.zeros(0, dtype=np.uint8), counts
+
+    windows = passages.Windows(20, 3, _word_units)
+    summary = lambda pack, removed: [np.diff(pack.bounds)]
+    found = passages.recurring_windows(common, windows, decide, summary, "doc_id long, n_words long", spares_first=True)
+    assert found.count() == 60 and largest.value == 0
+    test_repeated_phrases_equal_brute_force(rows, docs, empty)
+    test_repeated_bytes_equal_brute_force(rows, docs, empty)
+
+
 def test_near_duplicates_equal_brute_force(rows, docs, empty):
     sets = {}
     for doc_id, text, *_ in rows:

@@ -29,15 +29,23 @@ _CREDENTIAL = (
     r"(?<![\p{L}\p{N}])(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
     r"\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_+/-]{12,}+"
 )
-_ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 _ADDRESS = r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])"
 _DATE = r"(?<![\p{N}./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![\p{N}]|[./-][0-9])"
 _SOCIAL = r"(?<![\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}]|-[0-9])"
-_CARD = r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])"
 _PHONE = (
     r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}(?:[ .()-]{0,2}[0-9]){7,12}|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?![\p{N}])"
 )
-_ANY = "|".join([_EMAIL, _CREDENTIAL, _ACCOUNT, _ADDRESS, _DATE, _SOCIAL, _CARD, _PHONE])
+_BEFORE_NUMBERS = "|".join([_EMAIL, _CREDENTIAL, _ADDRESS, _DATE, _SOCIAL])
+# Card and account numbers show their end only by their check digits, as other numbers
+# and words may follow.  These look ahead from every start, so one run never hides the next.
+_ACCOUNT_RUN = (
+    r"(?<![\p{L}\p{N}])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![\p{L}\p{N}]))"
+)
+_CARD_RUN = r"(?<![\p{L}\p{N}])(?=([0-9](?:[ -]?[0-9]){12,18})(?![\p{L}\p{N}]))"
+# A run without other numbers beside it may be grouped in any way.
+_LONE_CARD = r"(?<![\p{L}\p{N}])(?<![0-9][ -])([0-9](?:[ -]?[0-9]){12,18})(?![\p{L}\p{N}]|[ -][0-9])"
+# Beside others, only the last group may be short; else columns of small numbers would pass by chance.
+_CARD_GROUPS = "^(?:[0-9]{3,}[ -])*[0-9]+$"
 # Every kind holds a digit or an @ or is an assignment; other texts are left at once.
 _HINT = r"[0-9@=:]"
 
@@ -299,6 +307,50 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def _longest_valid(runs: Column, least: int, valid) -> Column:
+    """The longest valid beginning of each run that ends at a separator or with the run."""
+
+    def longest(run: Column) -> Column:
+        beginnings = F.transform(
+            F.filter(
+                F.sequence(F.length(run), F.lit(least), F.lit(-1)),
+                lambda n: run.substr(n + F.lit(1), F.lit(1)).isin("", " ", "-") & ~run.substr(n, F.lit(1)).isin(" ", "-"),
+            ),
+            lambda n: run.substr(F.lit(1), n),
+        )
+        return F.get(F.filter(beginnings, valid), F.lit(0))
+
+    return F.filter(F.transform(runs, longest), lambda value: value.isNotNull())
+
+
+def _pattern(text: Column) -> Column:
+    """Pattern of all values in ``text``, its valid card and account numbers written out."""
+
+    def is_card(value: Column) -> Column:
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        return (F.length(digits) >= 13) & is_card_number(digits)
+
+    def runs(pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+
+    numbers = F.concat(
+        _longest_valid(runs(_CARD_RUN), 13, lambda v: v.rlike(_CARD_GROUPS) & is_card(v)),
+        F.filter(runs(_LONE_CARD), is_card),
+        _longest_valid(runs(_ACCOUNT_RUN), 12, lambda v: _remainder_97(F.replace(v, F.lit(" "), F.lit(""))) == 1),
+    )
+    # In falling order a number stands before its own beginnings.
+    return _let(
+        F.sort_array(F.array_distinct(numbers), asc=False),
+        lambda found: F.when(F.size(found) == 0, F.lit(f"{_BEFORE_NUMBERS}|{_PHONE}")).otherwise(
+            F.concat(
+                F.lit(_BEFORE_NUMBERS + r"|(?<![\p{L}\p{N}])(?:"),
+                F.array_join(found, "|"),
+                F.lit(r")(?![\p{L}\p{N}])|" + _PHONE),
+            )
+        ),
+    )
+
+
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """Replace the personal data in column ``text`` of ``docs``; every other column is kept.
 
@@ -306,9 +358,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     NULL text stays NULL (count 0), an empty one empty; texts without such
     values are returned unchanged to the byte.
     """
-    values = F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0))
-    between = F.split(F.col(text), _ANY, -1)
-    hinted = docs.withColumn("_values", F.when(F.col(text).rlike(_HINT), values))
+    values = F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0))
+    between = F.split(F.col(text), F.col("_pattern"), -1)
+    hinted = docs.withColumn("_pattern", F.when(F.col(text).rlike(_HINT), _pattern(F.col(text))))
+    hinted = hinted.withColumn("_values", values)
     renamed = hinted.withColumn("_renamed", F.transform("_values", lambda v: pseudonym(v, key)))
     found = F.size(F.coalesce("_values", F.array().cast("array<string>"))) > 0
     rewritten = F.when(
@@ -321,4 +374,4 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
         found, F.size(F.filter(F.arrays_zip("_values", "_renamed"), lambda p: p["_values"] != p["_renamed"]))
     ).otherwise(0)
     extra = {count: changed} if count else {}
-    return renamed.withColumns({text: rewritten, **extra}).drop("_values", "_renamed")
+    return renamed.withColumns({text: rewritten, **extra}).drop("_pattern", "_values", "_renamed")

@@ -162,6 +162,20 @@ def test_pseudonyms_keep_format_links_and_clean_text(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_pseudonyms_of_numbers_beside_others(spark):
+    # Invented texts around test card numbers and sample account numbers.
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [f"{card} 12/27", "4111111111111111 123", "qty 2 4111111111111111", f"{account} BIC GEBABEBB", f"order 1235 {card}",
+             f"3782 822463 10005 {card}", "12 15 18 20 22 24 26 28 30 32 34 36 38 40"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in pseudonymise(frame, "key").orderBy("doc_id").collect()]
+    hidden = re.sub(r"\D", "", pseudonymise(spark.createDataFrame([(1, card)], "doc_id long, text string"), "key").first().text)
+    for at in (0, 1, 2, 4, 5):
+        assert hidden in re.sub(r"\D", "", out[at])
+    assert account not in out[3] and out[3].endswith(" BIC GEBABEBB") and "3782 822463 10005" not in out[5]
+    assert out[6] == texts[6]
+
+
 def test_contamination_catches_reordered_passages(spark, docs):
     item = [f"w{i}" for i in range(40)]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id int, text string")

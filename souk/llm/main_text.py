@@ -32,6 +32,8 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
 _UNSEEN = set("script style noscript template head title svg math textarea select button iframe object".split())
+# Elements that can stand in a head; any other one ends it.
+_IN_HEAD = set("title style script noscript template base basefont bgsound link meta noframes".split())
 # An element of the first kind ends an open one of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDS = {"ul", "ol", "dl", "table"}
@@ -41,6 +43,9 @@ _BATCH_CHARACTERS = 4_000_000
 class _Page(HTMLParser):
     """Nodes of one page: parent, traits and, for stretches of text, the text."""
 
+    # Only these hold text that is not markup; an unclosed frame must not swallow the page.
+    CDATA_CONTENT_ELEMENTS = ("script", "style")
+
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parents: list[int] = [-1]
@@ -51,7 +56,7 @@ class _Page(HTMLParser):
         self.run: list[str] = []
         self.linked = 0
         self.links = 0
-        self.unseen = 0
+        self.unseen: list[tuple[str, int]] = []  # open unseen elements and how many others are open around them
         self.feed(html)
         self.close()
         self._end_run()
@@ -78,9 +83,28 @@ class _Page(HTMLParser):
             )
         self.run, self.linked = [], 0
 
+    def _close(self, at: int) -> None:
+        """Close the open elements from number ``at`` on, with the unseen ones inside them."""
+        del self.open[at:]
+        while self.unseen and self.unseen[-1][1] > at:
+            self.unseen.pop()
+
+    def _end_head(self, tag: str | None) -> None:
+        """End a head left open before ``tag``, or before text, that cannot stand in it."""
+        if self.unseen and self.unseen[0][0] == "head" and (tag == "body" or len(self.unseen) == 1 and tag not in _IN_HEAD):
+            self.unseen.clear()
+
+    def _ends_paragraph(self, tag: str) -> bool:
+        """Blocks end an open paragraph, but not from inside an unseen element that began in it."""
+        if self.open[-1][0] != "p":
+            return False
+        inside = self.unseen and self.unseen[-1][1] == len(self.open)
+        return not inside or tag == "p" and self.unseen[-1][0] in ("button", "select")
+
     def handle_starttag(self, tag, attrs):
+        self._end_head(tag)
         if tag in _UNSEEN:
-            self.unseen += 1
+            self.unseen.append((tag, len(self.open)))
             return
         if tag == "a":
             self.links += 1
@@ -90,13 +114,13 @@ class _Page(HTMLParser):
             self.run.append(" ")
             return
         self._end_run()
-        if self.open[-1][0] == "p":
-            self.open.pop()
+        if self._ends_paragraph(tag):
+            self._close(len(self.open) - 1)
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in _HOLDS or tag not in _ENDS:
                 break
             if self.open[at][0] in _ENDS[tag]:
-                del self.open[at:]
+                self._close(at)
                 break
         if tag in ("html", "body") and len(self.open) == 1 and tag == "html":
             return
@@ -108,14 +132,17 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in _UNSEEN:
-            self.unseen = max(0, self.unseen - 1)
+            for at in range(len(self.unseen) - 1, -1, -1):
+                if self.unseen[at][0] == tag:
+                    del self.unseen[at:]
+                    break
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in _INLINE and tag not in _VOID:
             self._end_run()
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at][0] == tag:
-                    del self.open[at:]
+                    self._close(at)
                     break
 
     def handle_startendtag(self, tag, attrs):
@@ -123,6 +150,8 @@ class _Page(HTMLParser):
             self.run.append(" ")
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head(None)
         if not self.unseen:
             self.run.append(data)
             if self.links:

@@ -221,6 +221,17 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert texts == {1: f"Ferry & fog\n\n{long}\n\n{long} Twice.", 2: "", 3: ""}
 
 
+def test_main_text_after_unclosed_unseen_elements(spark):
+    # Made-up pages that leave out end tags.
+    long = "The ferry left the harbour before dawn, and nobody on the pier waved."
+    article = f"<article><h1>Ferry</h1><p>{long}</p><p>{long}</p></article>"
+    pages = [f"<html><head><title>t</title><meta charset=utf-8><body>{article}", f"<head><title>t</title>{article}"]
+    pages += [f"<html><body><div><{tag}>Menu</div>{article}" for tag in ("button", "select", "object", "iframe")]
+    pages += [f"<html><head><title>t</title></head><body>{article.replace('</h1><p>', '</h1><p><button><div>Share</div></button>')}"]
+    frame = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(frame).collect()} == {f"Ferry\n\n{long}\n\n{long}"}
+
+
 def test_fingerprints_measure_the_shared_pieces(spark):
     lines = [f"line {i}" for i in range(40)]
     pairs = [("\n".join(lines), "\n".join(lines[:30])), ("a", "a"), (None, ""), ("a", "b"), ("\n".join(lines), "z")]

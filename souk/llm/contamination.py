@@ -29,6 +29,9 @@ from souk.llm.words import IS_MARK, lower_ascii, split_words, text_slices, word_
 # A block of the benchmark holds at most about this many bytes of text.
 BLOCK_BYTES = 8_000_000
 
+# Fewer common tokens than this say nothing, unless they are the whole item.
+LEAST_COVERED = 8
+
 _RADIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -104,6 +107,7 @@ class _Block:
                 owners.append(np.full(len(found), first + row))
                 places.append(np.arange(len(found)))
         joined = np.concatenate(hashes) if hashes else np.zeros(0, dtype=np.uint64)
+        self.least = np.minimum(self.lengths, LEAST_COVERED)
         order = np.argsort(joined, kind="stable")
         self.hashes = joined[order]
         self.owners = np.concatenate(owners)[order] if hashes else np.zeros(0, dtype=np.int64)
@@ -129,11 +133,12 @@ class _Block:
                 item, row = int(owners[own[0]]), int(rows[own[0]])
                 # Tokens that no tile can miss bound the coverage from above.
                 most = len(np.unique(places[own][:, None] + np.arange(size)))
-                if most < share * self.lengths[item]:
+                needed = max(share * self.lengths[item], self.least[item])
+                if most < needed:
                     continue
                 tiles = tile(places[own], at[own], size)
                 covered = sum(length for _, _, length in tiles)
-                if covered >= share * self.lengths[item]:
+                if covered >= needed:
                     yield first + row, item, covered, len(tiles)
 
 
@@ -156,7 +161,8 @@ def contaminated_documents(
     ``benchmark``.  Tokens are runs of letters and digits with A-Z lower-cased,
     so punctuation and line breaks do not hide a passage.  Returns ``doc_id``,
     ``item_id``, ``n_tokens`` (of the item), ``n_covered``, ``n_tiles`` and
-    ``coverage``.  NULL or empty texts, and items shorter than ``min_tokens``,
+    ``coverage``.  At least ``LEAST_COVERED`` tokens have to be covered, or the
+    whole of a shorter item, as a common phrase can be half of a short one.  NULL or empty texts, and items shorter than ``min_tokens``,
     match nothing; repeated rows are reported each.
     """
     spark = docs.sparkSession

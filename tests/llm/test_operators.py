@@ -187,6 +187,15 @@ def test_contamination_catches_reordered_passages(spark, docs):
     assert without_contamination(docs, benchmark).count() == docs.count()
 
 
+def test_common_phrases_are_no_contamination(spark):
+    item = "Which of the following is correct?"
+    texts = [(1, "Say which of the following is yours."), (2, f"Quiz: {item} None.")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert [r.doc_id for r in contaminated_documents(docs, benchmark).collect()] == [2]
+    assert [r.doc_id for r in without_contamination(docs, benchmark).collect()] == [1]
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

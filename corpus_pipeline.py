@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.contamination import without_contamination
-from souk.llm.languages import UNDETERMINED, identify_languages, learn_languages
+from souk.llm.languages import UNDETERMINED, identify_languages, learn_languages, letters_only
 from souk.llm.near_duplicates import near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
 from souk.llm.queries import pseudonym_key, tokenizer_file
@@ -23,7 +23,10 @@ from souk.llm.subwords import encode_documents
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those with no text or no letters."""
-    identified = identify_languages(docs, learn_languages(docs), "_language", "_score")
+    model = learn_languages(docs)
+    if not model.languages:  # no labels to learn from
+        return docs.where(letters_only(F.col("text")) != "")
+    identified = identify_languages(docs, model, "_language", "_score")
     return identified.where(F.col("_language") != UNDETERMINED).drop("_language", "_score")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_languages
 from souk.llm import passages, words
 from souk.llm.components import connected_components
 from souk.llm.contamination import contaminated_documents, without_contamination
@@ -206,6 +207,12 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert {(r.lang_pred, r.score) for r in identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = [(1, "Some words", None), (2, "12 !", None), (3, None, "en"), (4, "", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in keep_languages(spark, docs, "").collect()] == [1]
+
+
 def test_subwords_equal_the_tokenizers_library(spark, rows):
     from tokenizers import Tokenizer
 

@@ -31,9 +31,21 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Ids may be missing or repeated, so rows are grouped by a key of their own.
+    """
+    keyed = settled(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(keyed.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(best.alias("best"))
+        .select("best._row")
+    )
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

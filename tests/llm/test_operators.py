@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_languages
+from corpus_pipeline import drop_near_duplicates, keep_languages
 from souk.llm import passages, words
 from souk.llm.components import connected_components
 from souk.llm.contamination import contaminated_documents, without_contamination
@@ -130,6 +130,14 @@ def test_near_duplicates_equal_brute_force(rows, docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    texts = [(5, first), (7, first), (7, second), (8, third), (8, third), (None, third), (None, first), (3, first)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == [(3, first), (7, second), (8, third)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())

@@ -7,6 +7,7 @@ Each takes (spark, folder) and applies one operator to the whole
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from souk.llm.contamination import contaminated_documents
 from souk.llm.languages import identify_languages, learn_languages
 from souk.llm.main_text import extract_main_text
+from souk.llm.manifest import dataset_manifest, row_digest
 from souk.llm.near_duplicates import near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
 from souk.llm.repeated_bytes import remove_repeated_bytes
 from souk.llm.repeated_phrases import remove_repeated_phrases
+from souk.llm.search import best_documents
 from souk.llm.sharding import shard_documents
 from souk.llm.subwords import encode_documents
+from souk.llm.toxicity import learn_toxicity, tag_toxicity
 
 SHARDS = 16
 
@@ -85,3 +89,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated_documents(
         spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, by source, and a test of the proofs.
+
+    For every fifth document the test folds the digest of a tampered row, its
+    text in lower case.  ``verified`` tells whether the root came out again.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = ("source", "lang", "n_chars", "text")
+    tampered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fifth = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select(
+        "doc_id", "source", row_digest("doc_id", *columns).alias("leaf"), F.when(fifth, tampered).alias("text"), "lang", "n_chars"
+    ).select("doc_id", "source", "leaf", F.when(fifth, row_digest("doc_id", *columns)).alias("tampered"))
+    found = dataset_manifest(leaves, "doc_id", "source", "leaf", "tampered")
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with its passages; a fifth of the labels is held out from learning."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = learn_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    return tag_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return best_documents(
+        spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20
+    )

@@ -112,8 +112,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with its passages; a fifth of the labels is held out from learning."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet"))
     return tag_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.scratch import settled
 from souk.llm.words import IS_MARK, lower_ascii, mixed, split_words, text_slices, word_hashes
 
 SAMPLE_DOCUMENTS = 6_000  # labelled documents learned from, at most
@@ -191,21 +192,27 @@ def _suspicious(words: Words, toxic: np.ndarray) -> np.ndarray:
     return marked[word] & toxic[words.rows]
 
 
-def learn_toxicity(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (1 or 0) of at most ``sample_documents`` labelled documents.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and the ``toxic`` (1 or 0) that ``labels`` give their ``doc_id``.
 
-    At most half of them are taken of each kind, by a hash of the texts.
-    Documents of more than ``SAMPLE_BYTES`` bytes, without text or without a
-    label are left out.
+    At most ``sample_documents`` labelled documents are taken, at most half of
+    them of each kind, by a hash of the texts.  Documents of more than
+    ``SAMPLE_BYTES`` bytes, without text or without a label are left out.
     """
-    usable = labelled.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", (F.col("toxic") == 1).alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in usable.where("toxic IS NOT NULL").groupBy("toxic").count().collect()}
+    hashed = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select(
+        "doc_id", "text", F.xxhash64("text").alias("hash")
+    )
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    # The sample is drawn without the texts, which are then read where they lie.
+    usable = settled(hashed.drop("text").join(known, "doc_id"), "toxicity-labels")
+    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = (counts.get(True, 0) + 0.5) / (sum(counts.values()) + 1)
     unknown = ToxicityModel(np.zeros(0, np.uint64), np.zeros((3, 1)), np.zeros((3, 2)), (math.log(share / (1 - share)), 0.0))
     if len(counts) < 2:
         return unknown
-    kinds = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("text")).limit(sample_documents // 2) for kind in counts]
-    rows = kinds[0].unionByName(kinds[1]).orderBy(F.xxhash64("text"), "text").toArrow().combine_chunks()
+    kinds = [usable.where(F.col("toxic") == kind).orderBy("hash").limit(sample_documents // 2) for kind in counts]
+    drawn = F.broadcast(kinds[0].unionByName(kinds[1]).distinct())  # at most sample_documents rows
+    rows = hashed.join(drawn, ["doc_id", "hash"]).orderBy("hash", "text").select("text", "toxic").toArrow().combine_chunks()
     toxic = np.asarray(rows["toxic"].combine_chunks().cast(pa.int8())) == 1
     # How many documents each of the sample stands for.
     stands_for = np.where(toxic, counts[True] / toxic.sum(), counts[False] / (~toxic).sum())

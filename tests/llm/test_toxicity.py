@@ -47,7 +47,8 @@ def labelled():
 
 @pytest.fixture(scope="module")
 def model(spark, labelled):
-    return learn_toxicity(spark.createDataFrame(labelled[:600], "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame(labelled[:600], "doc_id long, text string, toxic int")
+    return learn_toxicity(docs.drop("toxic"), docs)
 
 
 def test_held_out_documents_are_told_apart(spark, labelled, model):
@@ -73,6 +74,6 @@ def test_places_count_characters_and_odd_texts_have_scores(spark, model):
 def test_without_labels_of_both_kinds_all_scores_are_equal(spark, labelled):
     docs = spark.createDataFrame(labelled[:60], "doc_id long, text string, toxic int")
     for known in (docs.limit(0), docs.where("toxic = 0"), docs.withColumn("toxic", F.lit(None).cast("int"))):
-        scores = {r.score for r in tag_toxicity(docs, learn_toxicity(known)).select("score").collect()}
+        scores = {r.score for r in tag_toxicity(docs, learn_toxicity(docs, known)).select("score").collect()}
         assert len(scores) == 1 and 0 <= scores.pop() <= 0.5
-    assert tag_toxicity(docs.limit(0), learn_toxicity(docs)).count() == 0
+    assert tag_toxicity(docs.limit(0), learn_toxicity(docs, docs)).count() == 0

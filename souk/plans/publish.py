@@ -10,6 +10,11 @@ latest successful load: readers see the previous version until a new one is
 complete and checked, and a stop at any point leaves the published tables as
 they were.  A rerun simply writes new versions.
 
+A load may also publish a :class:`Revision`: new rows, and the keys whose old
+rows they replace.  Such a version is a list of folders, its parts.  It shares
+the parts it does not change with the version before, so a revision writes no
+more than its rows and the parts that held their predecessors.
+
 Every load, successful or not, appends exactly one audit row, as one small
 file written by one task.  One writer per storage root is assumed, as the
 audit ids are allocated from the current maximum.
@@ -18,16 +23,17 @@ audit ids are allocated from the current maximum.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from decimal import Decimal
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +73,19 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+def _part() -> Column:
+    """The part that holds a row."""
+    return F.regexp_extract("_metadata.file_path", PART_PATH, 1).alias("part")
+
+
+def _within(part: str, first: str | None, last: str | None) -> bool:
+    """Whether a part's first folder value lies in a range; one without a value lies in none."""
+    if not (first or last):
+        return True
+    value = part.split("/")[1].split("=", 1)[1] if "/" in part else "__HIVE_DEFAULT_PARTITION__"
+    return value != "__HIVE_DEFAULT_PARTITION__" and (first or value) <= value <= (last or value)
+
+
 def literal_frame(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
     """A small frame of literal rows, built in the JVM (no Python worker)."""
 
@@ -122,6 +141,36 @@ class Layout:
 
 NO_LAYOUT = Layout()
 
+PARTS = "parts"  # layout of a version that is a list of parts
+# The folder that holds a file, from the version's own on.
+PART_PATH = r"/(v\d{6,}-[0-9a-f]{12}(?:/[^/]+)*)/[^/]+$"
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a published version of a table consists of."""
+
+    parts: tuple[str, ...]  # folders below the table's own
+    schema: T.StructType
+    sources: dict[str, tuple[str, ...]] = field(default_factory=dict)  # parts of other tables it was derived from
+    batches: tuple[str, ...] = ()  # deliveries it holds
+
+
+@dataclass(frozen=True)
+class Revision:
+    """A change of a table: ``rows`` to add, after removing all rows with one of ``keys``.
+
+    ``keys`` is a frame of distinct values of one column of the table, named
+    like it; NULL is a value like any other.  Without it nothing is removed,
+    and with ``whole`` everything is.
+    """
+
+    rows: DataFrame
+    keys: DataFrame | None = None
+    whole: bool = False
+    sources: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    batches: tuple[str, ...] = ()
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -130,14 +179,14 @@ class TableLoad:
     process: str
     layer: str
     table: str
-    build: Callable[[], DataFrame]
+    build: Callable[[], DataFrame | Revision]
     checks: tuple[Check, ...] = ()
     layout: Layout = NO_LAYOUT
 
 
 def _now() -> dt.datetime:
-    """Wall-clock time to the millisecond, as the audit log stores it."""
-    now = dt.datetime.now()
+    """Wall-clock time in UTC to the millisecond, as the audit log stores it."""
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     return now.replace(microsecond=now.microsecond // 1000 * 1000)
 
 
@@ -154,6 +203,7 @@ class Warehouse:
         self._create_if_missing(self.audit_path, LOG_SCHEMA)
         self._last_log_id: int | None = None
         self._versions: dict[tuple[str, str], tuple[int, str, str]] | None = None
+        self._contents: dict[str, Version] = {}
         # Loads of one layer may run in threads; ids, the log and the version
         # map are shared, so they change under this lock.
         self._lock = threading.RLock()
@@ -207,16 +257,61 @@ class Warehouse:
         found = self._published().get((layer, table))
         return (found[1], found[2]) if found else None
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The published version of a table."""
+    def read(self, layer: str, table: str, first: str | None = None, last: str | None = None) -> DataFrame:
+        """The published version of a table.
+
+        ``first`` and ``last`` limit the rows to a range of its first folder
+        column, such as the purchase month; other folders are not read.
+        """
         found = self.current(layer, table)
         if found is None:
             raise TableMissing(f"{layer}.{table} has never been published")
         path, layout = found
+        if layout == PARTS:
+            version = self.version(layer, table)
+            return self.read_parts(layer, table, [p for p in version.parts if _within(p, first, last)], version.schema)
         df = self.spark.read.parquet(path)
         folder_cols = [c for c in (layout or ";").split(";")[0].split(",") if c]
+        if (first or last) and not folder_cols:
+            raise ValueError(f"{layer}.{table} has no folders to choose from")
+        if first:
+            df = df.where(F.col(folder_cols[0]) >= first)
+        if last:
+            df = df.where(F.col(folder_cols[0]) <= last)
         return df.drop(*folder_cols) if folder_cols else df
 
+    def read_parts(self, layer: str, table: str, parts: Sequence[str], schema: T.StructType) -> DataFrame:
+        """The rows of some parts of a table."""
+        if not parts:
+            return literal_frame(self.spark, schema, [])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{layer}/{table}/{p}" for p in parts])
+
+    def version(self, layer: str, table: str) -> Version | None:
+        """The parts of a table's published version, and what they were derived from."""
+        found = self.current(layer, table)
+        if found is None:
+            return None
+        path, layout = found
+        if path not in self._contents:  # a published version never changes
+            self._contents[path] = self._listed(layer, table, path, layout)
+        return self._contents[path]
+
+    def _listed(self, layer: str, table: str, path: str, layout: str) -> Version:
+        if layout != PARTS:
+            return Version(self._folders(self.spark.read.parquet(path).select(_part())), self.read(layer, table).schema)
+        stored = json.loads(self.spark.read.parquet(path).first()["version"])
+        return Version(
+            tuple(stored["parts"]),
+            T.StructType.fromJson(stored["schema"]),
+            {name: tuple(parts) for name, parts in stored["sources"].items()},
+            tuple(stored["batches"]),
+        )
+
+    @staticmethod
+    def _folders(rows: DataFrame) -> tuple[str, ...]:
+        """The distinct parts in a column ``part``."""
+        return tuple(sorted(r["part"] for r in rows.select("part").distinct().collect()))
+
     def _next_log_id(self) -> int:
         with self._lock:
             if self._last_log_id is None:
@@ -247,7 +342,7 @@ class Warehouse:
         process: str,
         layer: str,
         table: str,
-        build: Callable[[], DataFrame],
+        build: Callable[[], DataFrame | Revision],
         checks: tuple[Check, ...] = (),
         layout: Layout = NO_LAYOUT,
         log_id: int | None = None,
@@ -263,26 +358,60 @@ class Warehouse:
         start = _now()
         clock = time.monotonic()
         try:
-            df = build()
+            built = build()
             path = f"{self.root}/{layer}/{table}/v{log_id:06d}-{uuid.uuid4().hex[:12]}"
-            rows = self._write(df, path, layout)
-            if checks:
-                # All checks of a table run as one job, stopping at the first violation.
-                written = self.spark.read.parquet(path)
-                found = reduce(DataFrame.unionByName, [check(written) for check in checks]).limit(1).collect()
-                if found:
-                    raise CheckFailed(found[0]["problem"])
+            if isinstance(built, Revision):
+                rows, published = self._revise(layer, table, built, path, checks, layout)
+            else:
+                rows, published = self._write(built, path, layout), (layer, path, layout.describe())
+                self._check(path, checks)
         except Exception as exc:  # recorded in the audit log, then the next table loads
             end = max(_now(), start)
             message = str(exc) if str(exc).strip() else type(exc).__name__
             self._log(log_id, process, table, None, start, end, f"FAILED: {message}")
             return LoadResult(process, table, None, False)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
-        self._log(log_id, process, table, rows, start, end, "SUCCESS", (layer, path, layout.describe()))
+        self._log(log_id, process, table, rows, start, end, "SUCCESS", published)
         with self._lock:
-            self._published()[(layer, table)] = (log_id, path, layout.describe())
+            self._published()[(layer, table)] = (log_id, *published[1:])
         return LoadResult(process, table, rows, True)
 
+    def _check(self, path: str, checks: tuple[Check, ...]) -> None:
+        """Run all checks of a written table as one job, stopping at the first violation."""
+        if checks:
+            written = self.spark.read.parquet(path)
+            found = reduce(DataFrame.unionByName, [check(written) for check in checks]).limit(1).collect()
+            if found:
+                raise CheckFailed(found[0]["problem"])
+
+    def _revise(
+        self, layer: str, table: str, revision: Revision, path: str, checks: tuple[Check, ...], layout: Layout
+    ) -> tuple[int, tuple[str, str, str]]:
+        """Write a revision's rows together with what stays of the parts it changes."""
+        old = None if revision.whole else self.version(layer, table)
+        parts = list(old.parts) if old else []
+        rows = revision.rows
+        schema = rows.schema
+        if parts and revision.keys is not None:
+            key = revision.keys.columns[0]
+            keys = revision.keys.withColumnRenamed(key, "_key")
+            known = self.read_parts(layer, table, parts, old.schema).select(key, _part())
+            changed = self._folders(known.join(keys, known[key].eqNullSafe(keys["_key"]), "left_semi"))
+            parts = [p for p in parts if p not in changed]
+            if changed:
+                held = self.read_parts(layer, table, changed, old.schema)
+                rows = rows.unionByName(held.join(keys, held[key].eqNullSafe(keys["_key"]), "left_anti"))
+        written = self._write(rows, path, layout)
+        if written:
+            self._check(path, checks)
+            parts += self._folders(self.spark.read.parquet(path).select(_part()))
+        version = {
+            "parts": parts, "schema": json.loads(schema.json()), "sources": revision.sources, "batches": revision.batches,
+        }
+        listed = T.StructType([T.StructField("version", T.StringType())])
+        literal_frame(self.spark, listed, [(json.dumps(version),)]).write.parquet(f"{path}-{PARTS}")
+        return written, (layer, f"{path}-{PARTS}", PARTS)
+
     def publish_all(self, loads: list[TableLoad], parallel: int = 1) -> list[LoadResult]:
         """Publish independent tables, up to ``parallel`` at a time.
 

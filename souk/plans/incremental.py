@@ -22,6 +22,8 @@ tables once from all rows, since full loads don't record their sources.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -65,9 +67,14 @@ class Sources:
             self.unseen[name] = [p for p in self.parts[name] if p not in seen]
         self.complete = all(wh.current(*name.split(".")) for name in names)
 
+        # What decides whether a load succeeds: the sources' parts, and the dimensions that are referred to.
+        dimensions = [wh.current("gold", dim) for fact, _, dim, _ in FOREIGN_KEYS if fact == table]
+        self.basis = hashlib.sha256(json.dumps([self.parts, dimensions]).encode()).hexdigest()
+        self.stuck = wh.failed_on(layer, table) == self.basis
+
     def due(self) -> bool:
-        """Whether the table has all its sources and lacks some of their rows."""
-        return self.complete and (self.first or any(self.unseen.values()))
+        """Whether the table has all its sources and lacks rows of them that it did not just fail on."""
+        return self.complete and (self.first or any(self.unseen.values())) and not self.stuck
 
     def all(self, name: str) -> DataFrame:
         return self.wh.read(*name.split("."))
@@ -337,13 +344,14 @@ def _load(wh: Warehouse, table: Derived, sources: Sources, failed: set[str]) ->
         def refuse() -> Revision:
             raise RuntimeError(f"referenced dimension not up to date: {', '.join(missing)}")
 
-        return TableLoad(table.process, table.layer, table.table, refuse)
+        return TableLoad(table.process, table.layer, table.table, refuse, basis=sources.basis)
     checks = [primary_key(*table.key)] if table.key else []
     if table.unique and not sources.first:
         checks.append(new_key(wh.read(table.layer, table.table), table.key[0]))
     checks += [foreign_key(column, wh.read("gold", dim), key) for column, dim, key in references]
     return TableLoad(
-        table.process, table.layer, table.table, lambda: table.revise(sources), tuple(checks), table.layout()
+        table.process, table.layer, table.table, lambda: table.revise(sources), tuple(checks), table.layout(),
+        sources.basis,
     )
 
 

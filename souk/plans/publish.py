@@ -63,6 +63,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# A version that is a list of parts, as one row: where it lies and what it consists of.
+LIST_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("version", T.StringType())])
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("process_name", T.StringType(), True),
@@ -90,7 +93,7 @@ def literal_frame(spark: SparkSession, schema: T.StructType, rows: list[tuple])
     """A small frame of literal rows, built in the JVM (no Python worker)."""
 
     def one(row: tuple) -> DataFrame:
-        return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        return spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
 
     if not rows:
         return one(tuple(None for _ in schema.fields)).limit(0)
@@ -182,6 +185,7 @@ class TableLoad:
     build: Callable[[], DataFrame | Revision]
     checks: tuple[Check, ...] = ()
     layout: Layout = NO_LAYOUT
+    basis: str | None = None  # names the rows it is built from, to tell a failure that would only repeat
 
 
 def _now() -> dt.datetime:
@@ -204,6 +208,7 @@ class Warehouse:
         self._last_log_id: int | None = None
         self._versions: dict[tuple[str, str], tuple[int, str, str]] | None = None
         self._contents: dict[str, Version] = {}
+        self._failures: dict[tuple[str, str], str] = {}
         # Loads of one layer may run in threads; ids, the log and the version
         # map are shared, so they change under this lock.
         self._lock = threading.RLock()
@@ -236,10 +241,13 @@ class Warehouse:
                 F.struct("log_id", "layer", "path", "layout"),
                 F.when(F.col("path").isNotNull(), F.col("log_id")),
             ).alias("v"),
+            F.max_by(F.struct("layer", "path", "layout"), "log_id").alias("last"),
         )
         self._last_log_id, self._versions = 0, {}
         for r in per_table.collect():
             self._last_log_id = max(self._last_log_id, r["top"])
+            if r["last"]["path"] is None and r["last"]["layout"]:
+                self._failures[(r["last"]["layer"], r["table_name"])] = r["last"]["layout"]
             v = r["v"]
             if v is not None and v["path"] is not None:
                 key = (v["layer"], r["table_name"])
@@ -252,6 +260,11 @@ class Warehouse:
                 self._load_state()
             return self._versions
 
+    def failed_on(self, layer: str, table: str) -> str | None:
+        """What the table's last load was built from, if that load failed and named it."""
+        self._published()
+        return self._failures.get((layer, table))
+
     def current(self, layer: str, table: str) -> tuple[str, str] | None:
         """(path, layout) of the table's published version, or None."""
         found = self._published().get((layer, table))
@@ -293,19 +306,24 @@ class Warehouse:
             return None
         path, layout = found
         if path not in self._contents:  # a published version never changes
-            self._contents[path] = self._listed(layer, table, path, layout)
+            if layout == PARTS:
+                self._read_lists()
+            else:
+                parts = self._folders(self.spark.read.parquet(path).select(_part()))
+                self._contents[path] = Version(parts, self.read(layer, table).schema)
         return self._contents[path]
 
-    def _listed(self, layer: str, table: str, path: str, layout: str) -> Version:
-        if layout != PARTS:
-            return Version(self._folders(self.spark.read.parquet(path).select(_part())), self.read(layer, table).schema)
-        stored = json.loads(self.spark.read.parquet(path).first()["version"])
-        return Version(
-            tuple(stored["parts"]),
-            T.StructType.fromJson(stored["schema"]),
-            {name: tuple(parts) for name, parts in stored["sources"].items()},
-            tuple(stored["batches"]),
-        )
+    def _read_lists(self) -> None:
+        """Read what all published lists of parts name, in one job."""
+        paths = [path for _, path, layout in self._published().values() if layout == PARTS and path not in self._contents]
+        for row in self.spark.read.parquet(*paths).collect():
+            stored = json.loads(row["version"])
+            self._contents[row["path"]] = Version(
+                tuple(stored["parts"]),
+                T.StructType.fromJson(stored["schema"]),
+                {name: tuple(parts) for name, parts in stored["sources"].items()},
+                tuple(stored["batches"]),
+            )
 
     @staticmethod
     def _folders(rows: DataFrame) -> tuple[str, ...]:
@@ -346,6 +364,7 @@ class Warehouse:
         checks: tuple[Check, ...] = (),
         layout: Layout = NO_LAYOUT,
         log_id: int | None = None,
+        basis: str | None = None,
     ) -> LoadResult:
         """Build, write, check and publish one table; log the outcome.
 
@@ -368,7 +387,7 @@ class Warehouse:
         except Exception as exc:  # recorded in the audit log, then the next table loads
             end = max(_now(), start)
             message = str(exc) if str(exc).strip() else type(exc).__name__
-            self._log(log_id, process, table, None, start, end, f"FAILED: {message}")
+            self._log(log_id, process, table, None, start, end, f"FAILED: {message}", (layer, None, basis))
             return LoadResult(process, table, None, False)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
         self._log(log_id, process, table, rows, start, end, "SUCCESS", published)
@@ -405,12 +424,13 @@ class Warehouse:
         if written:
             self._check(path, checks)
             parts += self._folders(self.spark.read.parquet(path).select(_part()))
+        listed = f"{path}-{PARTS}"
         version = {
             "parts": parts, "schema": json.loads(schema.json()), "sources": revision.sources, "batches": revision.batches,
         }
-        listed = T.StructType([T.StructField("version", T.StringType())])
-        literal_frame(self.spark, listed, [(json.dumps(version),)]).write.parquet(f"{path}-{PARTS}")
-        return written, (layer, f"{path}-{PARTS}", PARTS)
+        literal_frame(self.spark, LIST_SCHEMA, [(listed, json.dumps(version))]).write.parquet(listed)
+        self._contents[listed] = Version(tuple(parts), schema, revision.sources, revision.batches)
+        return written, (layer, listed, PARTS)
 
     def publish_all(self, loads: list[TableLoad], parallel: int = 1) -> list[LoadResult]:
         """Publish independent tables, up to ``parallel`` at a time.
@@ -429,7 +449,7 @@ class Warehouse:
 
     def _publish_load(self, load: TableLoad, log_id: int) -> LoadResult:
         return self.publish(
-            load.process, load.layer, load.table, load.build, load.checks, load.layout, log_id=log_id
+            load.process, load.layer, load.table, load.build, load.checks, load.layout, log_id, load.basis
         )
 
     @staticmethod

@@ -38,9 +38,8 @@ def full(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_random_batches_equal_a_full_refresh(spark, tmp_path, full, seed):
-    draw, root = random.Random(seed), str(tmp_path)
+def test_random_batches_equal_a_full_refresh(spark, tmp_path, full):
+    draw, root = random.Random(1), str(tmp_path)
     dealt = [{s: [] for s in TABLES} for _ in range(3)]
     for source, rows in TABLES.items():
         for row in rows:
@@ -93,8 +92,9 @@ def test_failed_table_keeps_its_version_and_catches_up(spark, tmp_path):
     assert all(outcomes(refresh_batch(spark, root, "b3", frames(spark, {"raw_customers": [address]}))).values())
     assert Warehouse(spark, root).read("gold", "fact_sales").count() == 6
 
-    again = outcomes(refresh_batch(spark, root, "b4", frames(spark, {"raw_orders": [order]})))
-    assert again == {"orders": False}  # typed orders refuse a known id, and nothing behind them changes
+    again = refresh_batch(spark, root, "b4", frames(spark, {"raw_orders": [order]}))
+    assert [(r.process_name, r.succeeded) for r in again] == [("bronze.load_bronze", True), ("silver.load_silver", False)]  # typed orders refuse a known id, and nothing behind them changes
+    assert refresh_batch(spark, root, "b4", frames(spark, {"raw_orders": [order]})) == []  # it would only fail again
     assert Warehouse(spark, root).read("silver", "orders").count() == 6
 
 

@@ -18,7 +18,7 @@ from souk.operators.silver import Silver
 from souk.operators.star import Star
 from souk.schemas import EXTRACTS
 from souk.session import DEFAULT_RUN_TS, configure, scratch_path
-from souk.sources import RawExtracts
+from souk.sources import RawExtracts, write_csv_extract
 from souk.streaming import jobs as streams
 
 
@@ -364,6 +364,16 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return results_frame(spark, loads.load_bronze(spark, source_dir, root))
 
 
+def load_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the extracts as comma-separated files, land these, and account for every column's text."""
+    raw, root = _raw(spark, source_dir), scratch_path(spark, "warehouse")
+    for extract in EXTRACTS:
+        write_csv_extract(raw[extract.source], f"{root}/csv/{extract.csv_file}")
+    loads.load_bronze(spark, f"{root}/csv", root, fmt="csv")
+    landed = Warehouse(spark, root)
+    return quality.column_text_profile({e.bronze: landed.read("bronze", e.bronze) for e in EXTRACTS})
+
+
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     loads.load_bronze(spark, source_dir, root)
@@ -492,5 +502,5 @@ def stream_daily_order_counts_watermarked(spark: SparkSession, source_dir: str)
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Silver", "Star", "RawExtracts", "EXTRACTS", "DEFAULT_RUN_TS",
     "configure", "approx", "delivery", "marts", "persons", "quality", "sales", "silver", "star",
-    "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams",
+    "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams", "write_csv_extract",
 }]

@@ -335,6 +335,33 @@ def column_null_profile(raw, tables: list[str]) -> DataFrame:
     )
 
 
+def column_text_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, empty strings, code points and UTF-8 bytes of every text column.
+
+    Each table is read once and reduced to one row of sums, which is then
+    turned into one row per column.
+    """
+
+    def one(name: str, df: DataFrame) -> DataFrame:
+        texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+        figures = df.agg(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.count("*").alias("row_count"),
+                    F.count_if(F.col(c).isNull()).alias("null_count"),
+                    F.count_if(F.col(c) == "").alias("empty_count"),
+                    F.coalesce(F.sum(F.char_length(c).cast("long")), F.lit(0)).alias("characters"),
+                    F.coalesce(F.sum(F.octet_length(c).cast("long")), F.lit(0)).alias("utf8_bytes"),
+                ).alias(c)
+                for c in texts
+            ]
+        )
+        return figures.select(F.lit(name).alias("table_name"), F.inline(F.array(*texts)))
+
+    return union_all([one(name, df) for name, df in tables.items()])
+
+
 # (child extract, column, parent extract, parent key) of the six raw references.
 RAW_REFERENCES = (
     ("raw_order_items", "order_id", "raw_orders", "order_id"),

@@ -30,7 +30,7 @@ def _stream(spark: SparkSession, source: str, extract: Extract, fmt: str, max_fi
     if fmt == "csv":
         # A malformed row stops the stream before its batch commits; the file
         # is read again after it is fixed and the stream restarted.
-        reader = reader.options(**csv_options(extract)).option("mode", "FAILFAST")
+        reader = reader.options(**csv_options(multiline=extract.source == "raw_order_reviews")).option("mode", "FAILFAST")
     return reader.format(fmt).load(source).select(*extract.columns)
 
 

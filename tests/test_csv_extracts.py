@@ -3,7 +3,8 @@
 import pytest
 
 from souk.schemas import CATEGORY_NAMES, ORDER_REVIEWS
-from souk.sources import read_csv_extract
+from souk.sources import read_csv_extract, write_csv_extract
+from souk.sources.extracts import ExtractLayoutError
 
 
 def write(tmp_path, name, text):
@@ -39,3 +40,35 @@ def test_wrong_field_count_fails_the_table(spark, tmp_path, bad_line):
     df = read_csv_extract(spark, path, CATEGORY_NAMES)
     with pytest.raises(Exception, match="malformed row"):
         df.write.format("noop").mode("overwrite").save()
+
+
+# Made-up texts with every mark that matters to the format.
+TEXTS = [
+    "a\r\nb", "a\nb", "\r", "\n\n", "x\r\n\r\ny", 'say "x"', '"', "\\", 'end\\"', " lead", "trail ", " ", "", None, "a,b", "é😀", "#x",
+]
+
+
+@pytest.mark.parametrize("texts", [TEXTS, ["plain", "", None, 'q"q']])
+def test_written_extract_reads_back_unchanged(spark, tmp_path, texts):
+    rows = [(a, b) for a in texts for b in texts]
+    df = spark.createDataFrame(rows, CATEGORY_NAMES.text_schema)
+    write_csv_extract(df, str(tmp_path / "out"))
+    assert sorted(map(str, read_csv_extract(spark, str(tmp_path / "out"), CATEGORY_NAMES).collect())) == sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_text_stay_as_they_are(spark, tmp_path, line_end):
+    lines = ["product_category_name,product_category_name_english", '"a\r\nb","c\n\nd"', "e,f", '"g\r\n\r\nh",', ""]
+    path = tmp_path / "cats.csv"
+    path.write_bytes(line_end.join(lines).encode())
+    rows = [tuple(r) for r in read_csv_extract(spark, str(path), CATEGORY_NAMES).collect()]
+    assert rows == [("a\r\nb", "c\n\nd"), ("e", "f"), ("g\r\n\r\nh", None)]
+
+
+@pytest.mark.parametrize("text", ["a,b\n\nc,d\n", "a,b\r\n\r\nc,d\r\n", '"a\n",b\n\nc,d\n', "a,b\n\n"])
+def test_blank_line_fails_the_table(spark, tmp_path, text):
+    end = "\r\n" if "\r\n" in text else "\n"
+    path = tmp_path / "cats.csv"
+    path.write_bytes(f"product_category_name,product_category_name_english{end}{text}".encode())
+    with pytest.raises(ExtractLayoutError, match="blank line"):
+        read_csv_extract(spark, str(path), CATEGORY_NAMES)

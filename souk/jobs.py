@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import approx, delivery, marts, persons, quality, sales, silver, star
 from souk.plans import loads
-from souk.plans.publish import Warehouse, results_frame
+from souk.plans.publish import CheckFailed, TableLoad, Warehouse, results_frame
 from souk.operators.silver import Silver
 from souk.operators.star import Star
 from souk.schemas import EXTRACTS
@@ -31,11 +31,46 @@ def _silver(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS)
     return Silver(_raw(spark, source_dir), run_ts)
 
 
+def _published(spark: SparkSession, load: TableLoad, refused: DataFrame | None = None) -> DataFrame:
+    """Check and publish one table in a fresh root and read it back.
+
+    A table that fails its checks is an error, unless the rows to return for a
+    ``refused`` table are given.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    result = wh.publish_all([load])[0]
+    if result.succeeded:
+        return wh.read(load.layer, load.table)
+    if refused is None:
+        raise CheckFailed(f"{load.layer}.{load.table}: {result.error}")
+    return refused
+
+
+def _silver_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    planned = {load.table: load for load in loads.silver_loads(_raw(spark, source_dir))}
+    return _published(spark, planned[table])
+
+
+def _dimension(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    planned = {load.table: load for load in loads.dimension_loads(_silver(spark, source_dir))}
+    return _published(spark, planned[table])
+
+
+def _fact(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A fact, checked against its dimensions; its rows are returned even if the checks refuse to publish them."""
+    s = _silver(spark, source_dir)
+    planned = {load.table: load for load in loads.fact_loads(s, lambda dim: getattr(Star(s), dim))}
+    return _published(spark, planned[table], refused=getattr(Star(s), table))
+
+
 # ------------------------------------------------------------ silver tables
+#
+# Tables with a key or a layout of their own are published and read back, so
+# that a missing or repeated key fails the job.
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir).orders
+    return _silver_table(spark, source_dir, "orders")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,7 +82,7 @@ def silver_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir).customers
+    return _silver_table(spark, source_dir, "customers")
 
 
 def silver_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,46 +94,46 @@ def silver_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir).products
+    return _silver_table(spark, source_dir, "products")
 
 
 def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir).sellers
+    return _silver_table(spark, source_dir, "sellers")
 
 
 def silver_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir).geolocation
+    return _silver_table(spark, source_dir, "geolocation")
 
 
 # ------------------------------------------------------------ star schema
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).dim_customer
+    return _dimension(spark, source_dir, "dim_customer")
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).dim_seller
+    return _dimension(spark, source_dir, "dim_seller")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).dim_product
+    return _dimension(spark, source_dir, "dim_product")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).dim_date
+    return _dimension(spark, source_dir, "dim_date")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).fact_sales
+    return _fact(spark, source_dir, "fact_sales")
 
 
 def fact_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).fact_logistics
+    return _fact(spark, source_dir, "fact_logistics")
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Star(_silver(spark, source_dir)).fact_order_items
+    return _fact(spark, source_dir, "fact_order_items")
 
 
 # ------------------------------------------------------------ marts
@@ -404,10 +439,33 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, root).audit()
 
 
+def superseded_table_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions that two refreshes, one after the other, leave in storage."""
+    root = scratch_path(spark, "warehouse")
+    for _ in range(2):
+        loads.warehouse_refresh(spark, source_dir, root)
+    return Warehouse(spark, root).versions()
+
+
+def published_sales_cube(
+    spark: SparkSession, source_dir: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
+    """Sales with all subtotals, read from freshly published silver tables."""
+    root = scratch_path(spark, "warehouse")
+    needed = ("orders", "customers", "order_items", "products", "product_category")
+    loads.load_bronze(spark, source_dir, root, only=needed)
+    wh = Warehouse(spark, root)
+    wh.publish_all([load for load in loads.silver_loads(loads.BronzeTables(wh)) if load.table in needed], loads.PARALLEL)
+    return sales.sales_cube(
+        wh.read("silver", "orders", first_month, last_month),
+        *[wh.read("silver", table) for table in ("customers", "order_items", "products")],
+    )
+
+
 def _bronze_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Land one extract in a fresh root and read the published bronze table back."""
     root = scratch_path(spark, "warehouse")
-    loads.load_bronze(spark, source_dir, root, only=table)
+    loads.load_bronze(spark, source_dir, root, only=(table,))
     return Warehouse(spark, root).read("bronze", table)
 
 
@@ -502,5 +560,5 @@ def stream_daily_order_counts_watermarked(spark: SparkSession, source_dir: str)
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Silver", "Star", "RawExtracts", "EXTRACTS", "DEFAULT_RUN_TS",
     "configure", "approx", "delivery", "marts", "persons", "quality", "sales", "silver", "star",
-    "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams", "write_csv_extract",
+    "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams", "write_csv_extract", "CheckFailed", "TableLoad",
 }]

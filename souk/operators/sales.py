@@ -298,3 +298,51 @@ def payment_reconciliation(fact_sales: DataFrame) -> DataFrame:
             (F.col("total_amount_paid") - cost).alias("difference"),
         )
     )
+
+
+def sales_cube(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, orders, persons and money by period, category and state, with all subtotals.
+
+    An order has one month, one state and one person, but lines of several
+    categories.  So lines are first added up per order and category, and each
+    order yields one entry per category and one for all together.  Every
+    subtotal then counts each order once, and distinct persons are counted by
+    grouping on the person before the person is dropped: hot states and
+    categories are reduced map-side at both steps.
+    """
+    categories = items.join(products.select("product_id", "product_category"), "product_id", "left")
+    sums = [F.sum(c).alias(c) for c in ("lines", "item_revenue", "freight")]
+    per_category = categories.groupBy("order_id", "product_category").agg(
+        F.count("*").alias("lines"), F.sum("item_price").alias("item_revenue"), F.sum("freight_price").alias("freight")
+    )
+    entry = F.struct(F.lit(False).alias("all_categories"), "product_category", "lines", "item_revenue", "freight")
+    per_order = per_category.groupBy("order_id").agg(F.collect_list(entry).alias("categories"), *sums)
+    total = F.struct(
+        F.lit(True).alias("all_categories"), F.lit(None).cast("string").alias("product_category"),
+        "lines", *[F.col(c).cast("decimal(20,2)").alias(c) for c in ("item_revenue", "freight")],
+    )
+    periods = [F.lit("all"), F.date_format("purchase_ts", "yyyy"), F.date_format("purchase_ts", "yyyy-MM")]
+    states = [
+        F.struct(F.lit(True).alias("all_states"), F.lit(None).cast("string").alias("customer_state")),
+        F.struct(F.lit(False).alias("all_states"), "customer_state"),
+    ]
+    keys = ["period", "all_categories", "product_category", "all_states", "customer_state"]
+    entries = (
+        orders.select("order_id", "customer_id", "purchase_ts")
+        .join(per_order, "order_id")
+        .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
+        .select("*", F.explode(F.concat("categories", F.array(total))).alias("entry"))
+        .select("*", F.explode(F.array(*periods)).alias("period"))
+        .select("customer_unique_id", "period", "entry.*", F.explode(F.array(*states)).alias("state"))
+        .select("*", "state.*")
+    )
+    per_person = entries.groupBy(*keys, "customer_unique_id").agg(F.count("*").alias("orders"), *sums)
+    return (
+        per_person.groupBy(*keys)
+        .agg(F.sum("orders").alias("orders"), F.count("customer_unique_id").alias("persons"), *sums)
+        .select(
+            *keys, "lines", "orders", "persons",
+            F.col("item_revenue").cast("decimal(20,2)").alias("item_revenue"),
+            F.col("freight").cast("decimal(20,2)").alias("freight"),
+        )
+    )

@@ -8,6 +8,8 @@ later layers read whatever version of a table is published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +59,17 @@ def foreign_key(column: str, dim: DataFrame, dim_key: str):
 
 def load_bronze(
     spark: SparkSession, source_dir: str, root: str, run_ts: str = DEFAULT_RUN_TS, fmt: str = "parquet",
-    parallel: int = PARALLEL, only: str | None = None,
+    parallel: int = PARALLEL, only: tuple[str, ...] = (),
 ) -> list[LoadResult]:
     """Land the raw extracts as bronze tables: their text unchanged plus the load time.
 
-    ``only`` names a single bronze table to land; its extract alone is read.
+    ``only`` names the bronze tables to land, if not all; no other extract is read.
     """
     configure(spark)
     wh = Warehouse(spark, root)
     plan = []
     for extract in EXTRACTS:
-        if only not in (None, extract.bronze):
+        if only and extract.bronze not in only:
             continue
         name = extract.csv_file if fmt == "csv" else f"{extract.source}.parquet"
 
@@ -110,13 +112,8 @@ SILVER_LAYOUTS = {
 }
 
 
-def load_silver(
-    spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, parallel: int = PARALLEL
-) -> list[LoadResult]:
-    """Rebuild the nine silver tables from bronze, checking the four primary keys."""
-    configure(spark)
-    wh = Warehouse(spark, root)
-    b = BronzeTables(wh)
+def silver_loads(b, run_ts: str = DEFAULT_RUN_TS) -> list[TableLoad]:
+    """The nine silver tables from bronze (or raw) ones, with the checks of the four primary keys."""
     plan = [
         ("orders", lambda: silver.orders(b.orders, run_ts), (primary_key("order_id"),)),
         ("order_items", lambda: silver.order_items(b.order_items, run_ts), ()),
@@ -128,10 +125,18 @@ def load_silver(
         ("sellers", lambda: silver.sellers(b.sellers, run_ts), (primary_key("seller_id"),)),
         ("geolocation", lambda: silver.geolocation(b.geolocation, run_ts), ()),
     ]
-    return wh.publish_all(
-        [TableLoad(SILVER, "silver", name, build, checks, SILVER_LAYOUTS.get(name, NO_LAYOUT)) for name, build, checks in plan],
-        parallel,
-    )
+    return [
+        TableLoad(SILVER, "silver", name, build, checks, SILVER_LAYOUTS.get(name, NO_LAYOUT)) for name, build, checks in plan
+    ]
+
+
+def load_silver(
+    spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, parallel: int = PARALLEL
+) -> list[LoadResult]:
+    """Rebuild the nine silver tables from bronze, checking the four primary keys."""
+    configure(spark)
+    wh = Warehouse(spark, root)
+    return wh.publish_all(silver_loads(BronzeTables(wh), run_ts), parallel)
 
 
 class SilverTables:
@@ -149,48 +154,56 @@ class SilverTables:
 # ---------------------------------------------------------------- gold
 
 
-def load_gold(spark: SparkSession, root: str, parallel: int = PARALLEL) -> list[LoadResult]:
-    """Rebuild the star schema, dimensions first, enforcing primary and foreign keys.
-
-    The four dimensions load together, then the three facts.  A fact is only
-    published when every dimension it references was published in this run
-    and all its non-NULL references resolve.
-    """
-    configure(spark)
-    wh = Warehouse(spark, root)
-    s = SilverTables(wh)
-    results: dict[str, LoadResult] = {}
+def dimension_loads(s) -> list[TableLoad]:
+    """The four dimensions from silver tables, with the checks of their keys."""
     dims = [
         ("dim_customer", lambda: star.dim_customer(s.customers), "customer_id"),
         ("dim_seller", lambda: star.dim_seller(s.sellers), "seller_id"),
         ("dim_product", lambda: star.dim_product(s.products), "product_id"),
         ("dim_date", lambda: star.dim_date(s.orders), "date_key"),
     ]
-    dim_results = wh.publish_all([TableLoad(GOLD, "gold", n, b, (primary_key(k),)) for n, b, k in dims], parallel)
-    results.update(zip([n for n, _, _ in dims], dim_results))
+    return [TableLoad(GOLD, "gold", name, build, (primary_key(key),)) for name, build, key in dims]
+
 
+def fact_loads(s, dimension: Callable[[str], DataFrame], failed: frozenset[str] = frozenset()) -> list[TableLoad]:
+    """The three facts from silver tables, with the checks of their keys against the dimensions.
+
+    A fact that refers to one of the ``failed`` dimensions is refused.
+    """
     facts = [
         ("fact_sales", lambda: star.fact_sales(s.orders, s.order_items, s.order_payments), ()),
         ("fact_logistics", lambda: star.fact_logistics(s.orders, s.order_items, s.products), ()),
         ("fact_order_items", lambda: star.fact_order_items(s.orders, s.order_items), (primary_key("order_id", "item_seq"),)),
     ]
-    fact_loads = []
+    planned = []
     for name, build, own_checks in facts:
         refs = [(col, dim, key) for fact, col, dim, key in FOREIGN_KEYS if fact == name]
-        failed = sorted({dim for _, dim, _ in refs if not results[dim].succeeded})
-        if failed:
+        missing = sorted({dim for _, dim, _ in refs} & failed)
+        if missing:
 
-            def refuse(failed=failed) -> DataFrame:
-                raise RuntimeError(f"referenced dimension not published in this run: {', '.join(failed)}")
+            def refuse(missing=missing) -> DataFrame:
+                raise RuntimeError(f"referenced dimension not published in this run: {', '.join(missing)}")
 
-            fact_loads.append(TableLoad(GOLD, "gold", name, refuse))
+            planned.append(TableLoad(GOLD, "gold", name, refuse))
             continue
-        checks = tuple(own_checks) + tuple(
-            foreign_key(col, wh.read("gold", dim), key) for col, dim, key in refs
-        )
-        fact_loads.append(TableLoad(GOLD, "gold", name, build, checks))
-    results.update(zip([n for n, _, _ in facts], wh.publish_all(fact_loads, parallel)))
-    return list(results.values())
+        checks = own_checks + tuple(foreign_key(col, dimension(dim), key) for col, dim, key in refs)
+        planned.append(TableLoad(GOLD, "gold", name, build, checks))
+    return planned
+
+
+def load_gold(spark: SparkSession, root: str, parallel: int = PARALLEL) -> list[LoadResult]:
+    """Rebuild the star schema, dimensions first, enforcing primary and foreign keys.
+
+    The four dimensions load together, then the three facts.  A fact is only
+    published when every dimension it references was published in this run
+    and all its non-NULL references resolve.
+    """
+    configure(spark)
+    wh = Warehouse(spark, root)
+    s = SilverTables(wh)
+    results = wh.publish_all(dimension_loads(s), parallel)
+    failed = frozenset(r.table_name for r in results if not r.succeeded)
+    return results + wh.publish_all(fact_loads(s, lambda dim: wh.read("gold", dim), failed), parallel)
 
 
 # ---------------------------------------------------------------- marts

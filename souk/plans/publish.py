@@ -33,7 +33,7 @@ from decimal import Decimal
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,7 @@ class LoadResult:
     table_name: str
     rows_inserted: int | None
     succeeded: bool
+    error: str | None = None
 
 
 # A check takes the freshly written table and returns its violations as rows
@@ -233,6 +234,28 @@ class Warehouse:
         """The audit log, one row per table load, oldest first."""
         return self._log_rows().select(*AUDIT_COLUMNS).orderBy("log_id")
 
+    def versions(self) -> DataFrame:
+        """Every version that a load published, numbered per table, with its place and whether readers get it now.
+
+        Storage rules can retire what is not current.  Versions made of parts
+        share them, so only their lists may go before all versions that name them.
+        """
+        order = Window.partitionBy("process_name", "table_name").orderBy("log_id")
+        latest = F.max("log_id").over(Window.partitionBy("layer", "table_name"))
+        return (
+            self._log_rows()
+            .where(F.col("path").isNotNull())
+            .select(
+                "process_name",
+                "table_name",
+                F.row_number().over(order).alias("version"),
+                F.col("rows_inserted").alias("row_count"),
+                (F.col("log_id") == latest).alias("is_current"),
+                F.col("end_ts").alias("published_ts"),
+                F.col("path").alias("location"),
+            )
+        )
+
     def _load_state(self) -> None:
         """Read the highest audit id and each table's published version in one pass."""
         per_table = self._log_rows().groupBy("process_name", "table_name").agg(
@@ -388,7 +411,7 @@ class Warehouse:
             end = max(_now(), start)
             message = str(exc) if str(exc).strip() else type(exc).__name__
             self._log(log_id, process, table, None, start, end, f"FAILED: {message}", (layer, None, basis))
-            return LoadResult(process, table, None, False)
+            return LoadResult(process, table, None, False, message)
         end = start + dt.timedelta(milliseconds=round((time.monotonic() - clock) * 1000))
         self._log(log_id, process, table, rows, start, end, "SUCCESS", published)
         with self._lock:

@@ -288,6 +288,16 @@ def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.seller_review_scores(s.orders, s.order_items, s.order_reviews)
 
 
+def parcels_in_transit_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    orders = silver.orders(raw.orders, keep=("order_delivered_carrier_date",))
+    return delivery.parcels_in_transit_daily(orders, silver.customers(raw.customers))
+
+
+def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.review_word_scores(_silver(spark, source_dir).order_reviews)
+
+
 # ------------------------------------------------------------ persons
 
 
@@ -316,6 +326,16 @@ def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return persons.rfm_segments(s.orders, s.customers, s.order_payments)
 
 
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return persons.customer_address_history(s.orders, s.customers)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return persons.product_recommendations(s.orders, s.customers, s.order_items)
+
+
 # ------------------------------------------------------------ data quality
 
 

@@ -399,3 +399,78 @@ def category_review_scores(
         F.count_if(F.col("review_score") <= 2).alias("low_score_reviews"),
     )
     return per_category.withColumn("low_score_pct", percent("low_score_reviews", "reviews"))
+
+
+def parcels_in_transit_daily(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Parcels on the road at the end of each day per customer state, and those past their promised date.
+
+    ``orders`` are silver orders with the raw carrier time.  An order adds one
+    parcel on the day of its handover and takes it off on arrival, so the daily
+    numbers are running sums over changes per day: their size follows from the
+    calendar, not from how long parcels travel.  Days between changes repeat
+    the number before.
+    """
+    sent = orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "customer_id",
+        F.to_date("delivered_carrier_ts").alias("start"),
+        F.to_date("delivered_customer_ts").alias("arrival"),
+        F.to_date("estimated_ts").alias("promised"),
+        (F.lower(F.trim("order_status")) == "shipped").alias("shipped"),
+    )
+    last = sent.agg(F.greatest(F.max("start"), F.max("arrival"))).scalar()
+    on_road = sent.where(F.col("arrival").isNotNull() & (F.col("start") < F.col("arrival")) | F.col("arrival").isNull() & F.col("shipped"))
+    late_from = F.greatest("start", "promised")
+    late = F.col("promised").isNotNull() & (F.col("arrival").isNull() | (late_from < F.col("arrival")))
+
+    def change(day: F.Column, parcels: int, overdue: int) -> F.Column:
+        return F.struct(day.alias("day"), F.lit(parcels).alias("parcels"), F.lit(overdue).alias("overdue"))
+
+    changes = F.array(
+        change(F.col("start"), 1, 0),
+        change(F.col("arrival"), -1, 0),
+        change(F.when(late, late_from), 0, 1),
+        change(F.when(late, F.col("arrival")), 0, -1),
+    )
+    per_day = (
+        on_road.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .select("customer_state", F.inline(changes))
+        .where(F.col("day").isNotNull())
+        .groupBy("customer_state", "day")
+        .agg(F.sum("parcels").alias("parcels"), F.sum("overdue").alias("overdue"))
+    )
+    # From here on there is at most one row per state and day.
+    by_day = Window.partitionBy("customer_state").orderBy("day")
+    levels = per_day.select(
+        "customer_state",
+        F.col("day").alias("start"),
+        F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
+        F.sum("parcels").over(by_day).alias("parcels"),
+        F.sum("overdue").over(by_day).alias("overdue"),
+    ).where("parcels > 0")
+    until = F.least(F.coalesce("until", "last"), "last")
+    return (
+        levels.withColumn("last", last)
+        .where("start <= last")
+        .select(F.explode(F.sequence("start", until)).alias("day"), "customer_state", "parcels", "overdue")
+    )
+
+
+def review_word_scores(reviews: DataFrame) -> DataFrame:
+    """Which words good and bad reviews use.
+
+    A word is a run of Unicode letters and marks in lower case.  An answer that
+    was filed against several orders counts once, as does a word repeated in it.
+    """
+    answers = reviews.select("review_id", "review_score", "review_title", "review_message").distinct()
+
+    def words(text: str) -> F.Column:
+        found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+        return F.coalesce(found, F.array().cast("array<string>"))
+
+    used = F.array_distinct(F.concat(words("review_title"), words("review_message")))
+    return answers.select("review_score", F.explode(used).alias("word")).groupBy("word").agg(
+        F.count("*").alias("reviews"),
+        F.avg("review_score").alias("mean_score"),
+        F.count_if(F.col("review_score") == 1).alias("one_star"),
+        F.count_if(F.col("review_score") == 5).alias("five_star"),
+    )

@@ -9,7 +9,7 @@ and the aggregations use partial aggregation throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import month_key, percent
@@ -170,3 +170,77 @@ def rfm_segments(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
     return scored.withColumn(
         "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
     )
+
+
+def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where each person lived from when to when: one row per run of orders to the same zip.
+
+    A person's orders are taken in purchase order, and a period starts wherever
+    the zip differs from the order before, so a return to an old address is a
+    new period.  City and state are those of the period's first order.
+    """
+    zip_code = F.when(F.char_length("customer_zip") < 5, F.lpad("customer_zip", 5, "0")).otherwise(F.col("customer_zip"))
+    in_order = Window.partitionBy("customer_unique_id").orderBy("purchase_ts", "order_id")
+    placed = orders.select("order_id", "customer_id", "purchase_ts").join(
+        customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state", zip_code.alias("zip")),
+        "customer_id",
+    )
+    moved = F.when(F.row_number().over(in_order) == 1, 1).otherwise(
+        (~F.col("zip").eqNullSafe(F.lag("zip").over(in_order))).cast("int")
+    )
+    numbered = placed.withColumn("moved", moved).withColumn("period_no", F.sum("moved").over(in_order).cast("int"))
+    first = F.min(F.struct("purchase_ts", "order_id", "zip", "customer_city", "customer_state")).alias("first")
+    periods = numbered.groupBy("customer_unique_id", "period_no").agg(first, F.count("*").alias("orders"))
+    following = F.lead("first.purchase_ts").over(Window.partitionBy("customer_unique_id").orderBy("period_no"))
+    last = F.max("period_no").over(Window.partitionBy("customer_unique_id"))
+    return periods.select(
+        "customer_unique_id",
+        "period_no",
+        F.col("first.zip").alias("zip"),
+        F.col("first.customer_city").alias("city"),
+        F.col("first.customer_state").alias("state"),
+        "orders",
+        F.col("first.purchase_ts").alias("valid_from"),
+        following.alias("valid_to"),
+        (F.col("period_no") == last).alias("is_current"),
+    )
+
+
+# Products of one person that are paired in one task, at most about.
+PAIRED = 1_000
+
+
+def product_recommendations(orders: DataFrame, customers: DataFrame, items: DataFrame, best: int = 10) -> DataFrame:
+    """For every product, the ``best`` others that most of the same persons bought.
+
+    Each pair of a person's products is formed once.  A person with very many
+    products is dealt over several groups: each holds all of their products on
+    one side and a share of them on the other.  Persons in common are counted
+    map-side, and the ranking keeps only the best of each task before it shuffles.
+    """
+    buyers = orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id").select(
+        "order_id", F.col("customer_unique_id").alias("person")
+    )
+    bought = items.select("order_id", "product_id").join(buyers, "order_id").select("person", "product_id").distinct()
+    groups = bought.groupBy("person").agg(F.ceil(F.count("*") / PAIRED).cast("int").alias("groups"), F.count("*").alias("n"))
+    several = bought.join(groups.where("n > 1"), "person")
+    left = several.select("person", "product_id", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
+    right = several.select(
+        "person", F.col("product_id").alias("other"), F.pmod(F.xxhash64("product_id"), "groups").cast("int").alias("group")
+    )
+    pairs = left.join(right, ["person", "group"]).where("product_id < other")
+    common = pairs.groupBy("product_id", "other").agg(F.count("*").alias("common_persons"))
+    both = common.unionByName(
+        common.select(F.col("other").alias("product_id"), F.col("product_id").alias("other"), "common_persons")
+    )
+    sizes = bought.groupBy("product_id").agg(F.count("*").alias("persons"))
+    others = sizes.select(F.col("product_id").alias("other"), F.col("persons").alias("other_persons"))
+    compared = both.join(sizes, "product_id").join(others, "other").withColumn(
+        "similarity", F.col("common_persons") / (F.col("persons") + F.col("other_persons") - F.col("common_persons"))
+    )
+    order = Window.partitionBy("product_id").orderBy(F.desc("common_persons"), F.desc("similarity"), "other")
+    return (
+        compared.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= best)
+        .select("product_id", "rank", F.col("other").alias("other_product_id"), "common_persons", "similarity")
+    )

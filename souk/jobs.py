@@ -9,9 +9,11 @@ strict casts and a fixed session zone are part of the results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.operators import approx, delivery, marts, persons, quality, sales, silver, star
+from souk.operators import approx, delivery, forecasts, marts, persons, quality, sales, silver, star
 from souk.plans import loads
 from souk.plans.publish import CheckFailed, TableLoad, Warehouse, results_frame
 from souk.operators.silver import Silver
@@ -298,6 +300,16 @@ def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.review_word_scores(_silver(spark, source_dir).order_reviews)
 
 
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return forecasts.category_demand_forecast(s.orders, s.order_items, s.products)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return forecasts.late_delivery_risk(s.orders, s.customers, s.order_items, s.products, s.sellers, cutoff)
+
+
 # ------------------------------------------------------------ persons
 
 
@@ -579,6 +591,6 @@ def stream_daily_order_counts_watermarked(spark: SparkSession, source_dir: str)
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Silver", "Star", "RawExtracts", "EXTRACTS", "DEFAULT_RUN_TS",
-    "configure", "approx", "delivery", "marts", "persons", "quality", "sales", "silver", "star",
+    "configure", "approx", "delivery", "dt", "forecasts", "marts", "persons", "quality", "sales", "silver", "star",
     "annotations", "loads", "Warehouse", "results_frame", "scratch_path", "streams", "write_csv_extract", "CheckFailed", "TableLoad",
 }]

@@ -2,9 +2,10 @@
 
 Instead of rebuilding silver orders from every raw row, each arriving batch
 is typed and repaired like the batch job, reduced to its last row per order
-id, and merged: new ids are inserted and known ids replaced.  The merged
-table is published as a new version through the audit log, so a
-reader sees either the table before or after a merge, never a partial one.
+id, and merged: new ids are inserted and known ids replaced.  Only the months
+that hold replaced orders are written again; the new version shares all others
+with the one before.  It is published through the audit log, so a reader sees
+either the table before or after a merge, never a partial one.
 
 A row whose silver values equal the stored row (ignoring the load time) is
 left as it is, so merging the same batch twice changes nothing.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from souk.operators import silver
 from souk.plans.loads import SILVER_LAYOUTS
-from souk.plans.publish import LoadResult, TableMissing, Warehouse
-from souk.session import configure
+from souk.plans.publish import LoadResult, Revision, TableMissing, Warehouse
+from souk.session import configure, ensure_checkpoint_dir
 
 PROCESS = "silver.merge_orders"
 VALUE_COLUMNS = (
@@ -52,19 +53,20 @@ def merge_orders(
     wh = Warehouse(spark, root)
     merged_at = F.current_timestamp()
 
-    def build() -> DataFrame:
+    def build() -> Revision:
         batch = silver.orders(last_row_per_order(raw_batch, arrival), merged_at)
         try:
             current = wh.read("silver", "orders")
         except TableMissing:
-            return batch
+            return Revision(batch)
         old = current.select("order_id", *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
         same = F.lit(True)
         for c in VALUE_COLUMNS:
             same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
         compared = batch.join(old, "order_id", "left")
-        changed = compared.where(~same).select(*batch.columns)
-        return current.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
+        ensure_checkpoint_dir(spark)
+        changed = compared.where(~same).select(*batch.columns).checkpoint()
+        return Revision(changed, changed.select("order_id"))
 
     return wh.publish(PROCESS, "silver", "orders", build, layout=SILVER_LAYOUTS["orders"])
 

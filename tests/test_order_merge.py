@@ -43,6 +43,18 @@ def test_later_batch_replaces_and_repeat_in_a_batch_counts_last(spark, tmp_path)
     assert rows == {"x": "shipped", "y": "created"}
 
 
+def test_merge_leaves_other_months_and_repeated_batches_alone(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    write(tmp_path / "1.parquet", [order("x", "created"), order("y", "created") | {"order_purchase_timestamp": "2023-02-02 10:00:00"}])
+    write(tmp_path / "2.parquet", [order("x", "shipped")])
+    parts = []
+    for name in ("1", "2", "2"):
+        merge_orders(spark, root, spark.read.parquet(str(tmp_path / f"{name}.parquet")))
+        parts.append(set(Warehouse(spark, root).version("silver", "orders").parts))
+    assert [p.split("=")[1] for p in parts[0] & parts[1]] == ["2023-02"]
+    assert parts[1] == parts[2] and len(parts[1]) == 2
+
+
 def test_audit_log_keeps_the_whole_error_text(spark, tmp_path):
     text = "first line\n" + "detail " * 500 + "\nlast line"
 

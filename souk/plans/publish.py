@@ -225,7 +225,7 @@ class Warehouse:
             literal_frame(self.spark, schema, []).write.mode("append").parquet(path)
 
     def _read_log(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def _log_rows(self) -> DataFrame:
         return self._read_log(self.audit_path, LOG_SCHEMA)
@@ -362,12 +362,6 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def _append(self, path: str, schema: T.StructType, row: tuple) -> None:
-        # Concurrent appends to one folder would share its temporary
-        # directory, so appends to the log happen one at a time.
-        with self._lock:
-            literal_frame(self.spark, schema, [row]).write.mode("append").parquet(path)
-
     def _log(self, log_id, process, table, rows, start, end, status, published=None) -> None:
         """Append one audit row; a failed load has no row count, duration or version."""
         duration = None
@@ -376,7 +370,8 @@ class Warehouse:
         layer, path, layout = published or (None, None, None)
         user = self.spark.sparkContext.sparkUser()
         row = (log_id, process, table, rows, start, end, duration, status, user, layer, path, layout)
-        self._append(self.audit_path, LOG_SCHEMA, row)
+        # In a folder of its own, as loads that end together would share a temporary one.
+        literal_frame(self.spark, LOG_SCHEMA, [row]).write.parquet(f"{self.audit_path}/{log_id:06d}-{uuid.uuid4().hex[:12]}")
 
     def publish(
         self,

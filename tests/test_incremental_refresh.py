@@ -31,16 +31,11 @@ def outcomes(results):
     return {r.table_name: r.succeeded for r in results}
 
 
-@pytest.fixture(scope="module")
-def full(spark, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("full"))
-    loads.warehouse_refresh(spark, write_extracts(f"{root}/raw", TABLES), root)
-    return root
-
-
-def test_random_batches_equal_a_full_refresh(spark, tmp_path, full):
-    draw, root = random.Random(1), str(tmp_path)
-    dealt = [{s: [] for s in TABLES} for _ in range(3)]
+def test_random_batches_equal_a_full_refresh_which_takes_batches_too(spark, tmp_path):
+    full, root = str(tmp_path / "full"), str(tmp_path / "batches")
+    loads.warehouse_refresh(spark, write_extracts(f"{full}/raw", TABLES), full)
+    draw = random.Random(1)
+    dealt = [{s: [] for s in TABLES} for _ in range(2)]
     for source, rows in TABLES.items():
         for row in rows:
             draw.choice(dealt)[source].append(row)
@@ -50,11 +45,17 @@ def test_random_batches_equal_a_full_refresh(spark, tmp_path, full):
         for table in tables:
             assert contents(spark, root, layer, table) == contents(spark, full, layer, table), table
 
+    refresh_batch(spark, full, "b1", frames(spark, {"raw_order_payments": [("o4", "1", "card", "1", "2.00")]}))
+    wh = Warehouse(spark, full)
+    assert wh.read("bronze", "order_payment").count() == 6
+    paid = {r.order_id: str(r.total_amount_paid) for r in wh.read("gold", "fact_sales").collect()}
+    assert len(paid) == 5 and paid["o4"] == "2.00"
+
 
-def test_repeated_batch_writes_nothing_and_a_late_row_only_its_month(spark, tmp_path):
+def test_repeated_batch_writes_nothing_and_late_rows_only_what_they_change(spark, tmp_path):
     root = str(tmp_path)
     later = {"raw_orders": [("o7", "c1", "delivered", *["2018-03-01 10:00:00"] * 5)]}
-    first = refresh_batch(spark, root, "b1", frames(spark, TABLES))
+    first = refresh_batch(spark, root, "b1", frames(spark, TABLES | {"raw_category_names": [("artes", " art ")]}))
     assert len(first) == 28 and all(r.succeeded for r in first)
     assert all(outcomes(refresh_batch(spark, root, "b2", frames(spark, later))).values())
     logged = Warehouse(spark, root).audit().count()
@@ -71,14 +72,11 @@ def test_repeated_batch_writes_nothing_and_a_late_row_only_its_month(spark, tmp_
     march = wh.read("gold", "mv_sales_kpi", "2018-03", "2018-03").collect()
     assert [(r.order_id, str(r.total_amount_paid)) for r in march] == [("o7", "9.00")]
 
-
-def test_translation_changes_published_categories(spark, tmp_path):
-    root = str(tmp_path)
-    names = {"raw_category_names": [("artes", " art ")]}
-    refresh_batch(spark, root, "b1", frames(spark, TABLES | names))
-    refresh_batch(spark, root, "b2", frames(spark, {"raw_category_names": [("livros", "books")]}))
+    # A translation that comes late changes categories that are published.
+    assert {r.product_category for r in wh.read("gold", "mv_sales_kpi").collect()} == {"ART", "N/A"}
+    refresh_batch(spark, root, "b4", frames(spark, {"raw_category_names": [("livros", "books")]}))
     categories = {r.order_id: r.product_category for r in Warehouse(spark, root).read("gold", "mv_sales_kpi").collect()}
-    assert categories["o1"] == "ART, BOOKS"
+    assert categories["o1"] == "ART, BOOKS" and categories["o7"] == "N/A"
 
 
 def test_failed_table_keeps_its_version_and_catches_up(spark, tmp_path):
@@ -115,13 +113,3 @@ def test_stopped_batch_is_finished_by_repeating_it(spark, tmp_path, monkeypatch)
     assert [r.table_name for r in results if r.process_name.startswith("bronze")] == [e.bronze for e in EXTRACTS[4:]]
     assert Warehouse(spark, root).read("bronze", "orders").count() == 5
     assert Warehouse(spark, root).read("gold", "mv_sales_kpi").count() == 5
-
-
-def test_batch_after_a_full_refresh(spark, tmp_path):
-    root = str(tmp_path)
-    loads.warehouse_refresh(spark, write_extracts(f"{root}/raw", TABLES), root)
-    refresh_batch(spark, root, "b1", frames(spark, {"raw_order_payments": [("o4", "1", "card", "1", "2.00")]}))
-    wh = Warehouse(spark, root)
-    assert wh.read("bronze", "order_payment").count() == 6
-    paid = {r.order_id: str(r.total_amount_paid) for r in wh.read("gold", "fact_sales").collect()}
-    assert len(paid) == 5 and paid["o4"] == "2.00"

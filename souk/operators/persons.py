@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import month_key, percent
 from souk.operators.ranking import strictly_lower_counts
+from souk.session import ensure_checkpoint_dir
 
 
 def person_orders(orders: DataFrame, customers: DataFrame, *order_cols: str) -> DataFrame:
@@ -128,6 +129,7 @@ def rfm_segments(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
     counts come from :func:`strictly_lower_counts`, a distributed prefix sum,
     instead of one global sorted window.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
     as_of = orders.select(F.max(F.to_date("purchase_ts"))).scalar()
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     per_person = (
@@ -143,6 +145,8 @@ def rfm_segments(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
         # Larger recency is worse; negate it so "worse" always means "smaller".
         .withColumn("_neg_recency", -F.col("recency_days"))
         .drop("_last")
+        # Counted, ranked and scored below, so it is computed once.
+        .checkpoint()
     )
     n = per_person.select(F.count("*")).scalar()
     measures = {"_neg_recency": "r_score", "frequency": "f_score", "monetary": "m_score"}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import month_key, percent, round_div
 from souk.operators.star import dim_date
+from souk.session import ensure_checkpoint_dir
 
 
 def known_order_lines(items: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
@@ -253,7 +254,9 @@ def basket_category_pairs(orders: DataFrame, items: DataFrame, products: DataFra
         .where(F.col("product_category").isNotNull())
     )
     baskets = cats.groupBy("order_id").agg(F.array_sort(F.collect_set("product_category")).alias("basket"))
-    basket_counts = baskets.groupBy("basket").agg(F.count("*").alias("n"))
+    # Pairs, single categories and the total all come from it, so it is computed once.
+    ensure_checkpoint_dir(orders.sparkSession)
+    basket_counts = baskets.groupBy("basket").agg(F.count("*").alias("n")).checkpoint()
     big_n = basket_counts.select(F.sum("n")).scalar()
     singles = basket_counts.select(F.explode("basket").alias("category"), "n").groupBy("category").agg(
         F.sum("n").alias("n_cat")

@@ -64,3 +64,17 @@ def test_csv_review_files_with_line_breaks(spark, tmp_path):
     (landing / "part-1.csv").write_text(f"{header}\n{row}\n{row}\n", encoding="utf-8")
     got = streams.dedup_reviews(spark, str(landing), out, cp, fmt="csv").collect()
     assert len(got) == 1 and got[0].review_comment_message == 'fine, "really"\nthanks'
+
+
+def test_watermarked_counts_close_days_and_drop_what_comes_later(spark, tmp_path):
+    landing, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def order(name: str, day: int) -> tuple:
+        return (name, "c1", "created", f"2018-01-{day:02d} 10:00:00", None, None, None, "2018-02-20 00:00:00")
+
+    land(landing, "part-1.parquet", ORDERS, [order("a", 1), order("b", 1), order("c", 2), order("d", 10)])
+    first = streams.daily_order_counts_watermarked(spark, landing, out, cp).collect()
+    assert {r.day.day: r.orders for r in first} == {1: 2, 2: 1}  # day 10 is still open
+    land(landing, "part-2.parquet", ORDERS, [order("late", 1), order("e", 20)])
+    rows = streams.daily_order_counts_watermarked(spark, landing, out, cp).collect()
+    assert sorted((r.day.day, r.orders) for r in rows) == [(1, 2), (2, 1), (10, 1)]

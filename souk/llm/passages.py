@@ -5,19 +5,19 @@ together without comparing everything with everything:
 
 * Documents are written once as compressed packs of a few MB.
 * In every window the short run with the smallest hash is its anchor.  Equal
-  windows have equal anchors.  Neighbouring windows mostly share an anchor and
-  travel as one segment of text to the bucket that the anchor's hash names.
-* A pack sends each distinct segment once, with its first place and whether it
-  occurs again, so a passage copied into any number of documents costs a
-  bucket one segment per pack.
-* An anchor inside a very common line has different text around it in every
-  document, too much for one bucket.  The text of all anchors is counted first;
-  windows of crowded anchors travel one by one, as a fingerprint of 96 bits, to
-  the bucket that the window's own hash names.
+  windows have equal anchors, and at least half of what a window holds besides
+  its anchor lies on one side of it.  The packs exchange hashes of the anchors
+  with either side; where neither recurs, no window does, and the text is left
+  out.  What stays is narrowed once more by the hashes of whole windows.  Hashes
+  only decide what is looked at: a chance match leaves some text too much.
+* Neighbouring windows mostly share an anchor.  They travel as one segment of
+  text to the bucket that the anchor's hash names.  A pack sends each distinct
+  segment once, with its first place and whether it occurs again.  Common lines
+  have different text around them in every document, but that text is left out
+  by now, so a passage in any number of documents costs one segment per pack.
 * The bucket decides about every window of its segments (how is up to the
-  caller) and answers each pack with one flag per window.  The pack derives its
-  segments anew, applies the flags to all their occurrences and summarises its
-  documents.
+  caller) and answers each pack with one flag per window.  The pack applies the
+  flags to all occurrences of its segments and summarises its documents.
 
 Texts are sequences of units, words or bytes; ``Windows`` describes them.
 """
@@ -42,12 +42,11 @@ from souk.llm.words import mixed, text_slices
 # Flags of a window: it occurs elsewhere too; and this segment's first place is its very first.
 RECURS, FIRST = 1, 2
 
-_BUCKET_BYTES = 12_000_000
-# Anchors are counted in this many slots per bucket; a slot with more bytes of text is crowded.
-_SLOTS, _SLOT_BYTES = 16, 4_000_000
-_BUCKET_WINDOWS = 500_000
-_BASE, _OTHER_BASE = 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25
+# Text per bucket: of segments, and of what the hashes of sides and of whole windows stand for.
+_SEGMENT_BYTES, _SIDE_BYTES, _WINDOW_BYTES = 12_000_000, 64_000_000, 4_000_000
+_BASE = 0xC2B2AE3D27D4EB4F
 _NO_ID = np.iinfo(np.int64).max
+_PACKS = "pack long, size long, payload binary"
 
 
 def packed(*values) -> bytes:
@@ -76,13 +75,13 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 class _Rolling:
     """Hashes of any stretch of a sequence in constant time each."""
 
-    def __init__(self, values: np.ndarray, base: int = _BASE):
-        steps = np.full(len(values) + 1, np.uint64(base))
+    def __init__(self, values: np.ndarray):
+        steps = np.full(len(values) + 1, np.uint64(_BASE))
         steps[0] = 1
         powers = np.multiply.accumulate(steps)
         self.total = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * powers[:-1], out=self.total[1:])
-        steps[1:] = np.uint64(pow(base, -1, 2**64))
+        steps[1:] = np.uint64(pow(_BASE, -1, 2**64))
         self.back = np.multiply.accumulate(steps)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -98,32 +97,61 @@ class Windows:
     # (bytes, row offsets) -> value per unit, each row's unit range, byte range of every unit
     units: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-    def segments(self, values: np.ndarray, bounds: np.ndarray):
-        """Segments of all rows: anchor hash, content hash, first unit, number of windows, anchor seen twice."""
-        none = np.zeros(0, dtype=np.int64)
-        nothing = none.astype(np.uint64), none.astype(np.uint64), none, none, none.astype(bool)
-        if len(values) < self.length:
-            return nothing
-        rolling = _Rolling(values)
-        at = np.arange(len(values) - self.anchor + 1)
-        short = rolling.of(at, at + self.anchor)
-        least = sliding_minimum(short, self.length - self.anchor + 1)
-        sizes = np.diff(bounds)
-        windows = np.maximum(sizes - self.length + 1, 0)
-        starts = ranges(bounds[:-1], windows)
+    def starts(self, bounds: np.ndarray) -> np.ndarray:
+        """First units of all windows of all rows."""
+        return ranges(bounds[:-1], np.maximum(np.diff(bounds) - self.length + 1, 0))
+
+    def _anchored(self, values: np.ndarray, bounds: np.ndarray):
+        """Runs of windows with one anchor: its hash, first unit, number of windows; and all places of anchors with their run."""
+        starts = self.starts(bounds)
         if not len(starts):
-            return nothing
-        anchors = least[starts]
-        new = np.ones(len(starts), dtype=bool)
-        new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)
-        first = np.flatnonzero(new)
+            none = np.zeros(0, dtype=np.int64)
+            return none.astype(np.uint64), none, none, none, none
+        at = np.arange(len(values) - self.anchor + 1)
+        short = _Rolling(values).of(at, at + self.anchor)
+        anchors = sliding_minimum(short, self.length - self.anchor + 1)[starts]
+        first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)))
         counts = np.diff(np.append(first, len(starts)))
         begin = starts[first]
-        # A segment with its anchor in two places may hold the same window twice.
         sizes = counts + self.length - self.anchor
-        same = short[ranges(begin, sizes)] == np.repeat(anchors[first], sizes)
-        twice = np.add.reduceat(same.astype(np.int32), np.cumsum(sizes) - sizes) > 1
-        return anchors[first], rolling.of(begin, begin + counts + self.length - 1), begin, counts, twice
+        units = ranges(begin, sizes)
+        run = np.repeat(np.arange(len(begin)), sizes)
+        same = short[units] == anchors[first][run]
+        return anchors[first], begin, counts, units[same], run[same]
+
+    def segments(self, values: np.ndarray, bounds: np.ndarray):
+        """Segments of all rows: anchor hash, content hash, first unit, number of windows, anchor seen twice."""
+        anchors, begin, counts, _, run = self._anchored(values, bounds)
+        # A segment with its anchor in two places may hold the same window twice.
+        twice = np.bincount(run, minlength=len(begin)) > 1
+        return anchors, _Rolling(values).of(begin, begin + counts + self.length - 1), begin, counts, twice
+
+    def sides(self, values: np.ndarray, bounds: np.ndarray):
+        """Hashes of anchors with the text on one side; first unit and number of the windows that hold it.
+
+        The text is half of what a window has besides its anchor, so every
+        window holds its anchor with one side or the other.
+        """
+        _, begin, counts, place, run = self._anchored(values, bounds)
+        rest = self.length - self.anchor
+        side = (rest + 1) // 2
+        low = np.maximum(begin[run], place - rest)
+        high = np.minimum((begin + counts)[run], place + 1)
+        before = np.minimum(high, place - side + 1) - low
+        after_low = np.maximum(low, place - rest + side)
+        after = high - after_low
+        left, right = before > 0, after > 0
+        rolling = _Rolling(values)
+        keys = [
+            rolling.of(place[left] - side, place[left] + self.anchor),
+            ~rolling.of(place[right], place[right] + self.anchor + side),
+        ]
+        return np.concatenate(keys), np.append(low[left], after_low[right]), np.append(before[left], after[right])
+
+    def whole(self, values: np.ndarray, bounds: np.ndarray):
+        """Hashes of whole windows, as ``sides`` returns them."""
+        starts = self.starts(bounds)
+        return _Rolling(values).of(starts, starts + self.length), starts, np.ones(len(starts), dtype=np.int64)
 
 
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +167,8 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             payload = packed(
                 ids[first:end][order],
                 missing[first:end][order],
+                np.zeros(end - first, dtype=np.int64),
+                None,
                 np.append(0, np.cumsum(sizes)),
                 data[ranges(offsets[:-1][order], sizes)].tobytes(),
             )
@@ -148,109 +178,169 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-@dataclass
-class _Routes:
-    """Buckets for segments by their anchor, and further ones for single windows of crowded slots."""
-
-    buckets: int
-    crowded: np.ndarray  # per slot of anchors
-    window_buckets: int = 0
-
-
-def _slots(anchors: np.ndarray, slots: int) -> np.ndarray:
-    return (anchors % np.uint64(slots)).astype(np.int64)
-
-
 class _Pack:
-    """Documents of a pack with their distinct segments in the order buckets see them."""
+    """Texts of a pack, or stretches of them with their places."""
 
-    def __init__(self, payload: bytes, windows: Windows, routes: _Routes):
-        self.ids, self.missing, self.offsets, text = unpacked(payload)
+    def __init__(self, payload: bytes, windows: Windows):
+        self.ids, self.missing, self.places, at, self.offsets, text = unpacked(payload)
         self.data = np.frombuffer(text, dtype=np.uint8)
         self.values, self.bounds, self.unit_starts, self.unit_ends = windows.units(self.data, self.offsets)
+        self.at = self.bounds[:-1] if at is None else at  # first unit of each row in the whole pack
         self.length = windows.length
-        segments = windows.segments(self.values, self.bounds)
-        bucket = _slots(segments[0], routes.buckets)
-        crowded = routes.crowded[_slots(segments[0], len(routes.crowded))]
-        if crowded.any():
-            # Each window of a crowded anchor is a segment of its own, with its hash as the anchor.
-            begin = ranges(segments[2][crowded], segments[3][crowded])
-            own = _Rolling(self.values).of(begin, begin + self.length)
-            single = own, own, begin, np.ones(len(begin), dtype=np.int64), np.zeros(len(begin), dtype=bool)
-            segments = [np.concatenate([s[~crowded], w]) for s, w in zip(segments, single)]
-            bucket = np.concatenate([bucket[~crowded], routes.buckets + _slots(own, routes.window_buckets)])
-        self.anchors, content, self.starts, self.counts, self.twice = segments
-        # Equal segments become neighbours; the stable order keeps their first place in front.
-        self.order = np.lexsort((content, bucket))
-        own = content[self.order]
-        new = np.ones(len(own), dtype=bool)
-        new[1:] = (own[1:] != own[:-1]) | (np.diff(bucket[self.order]) != 0)
-        self.heads = np.flatnonzero(new)
-        self.again = np.diff(np.append(self.heads, len(own)))
-        self.bucket = bucket[self.order[self.heads]] if len(own) else bucket
 
-    def texts(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First byte and number of bytes of segments."""
-        begin = self.starts[segments]
+    def rows(self, units: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, units, "right") - 1
+
+    def texts(self, begin: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and number of bytes of runs of windows."""
         low = self.unit_starts[begin]
-        return low, self.unit_ends[begin + self.counts[segments] + self.length - 2] - low if len(segments) else low
+        return low, self.unit_ends[begin + counts + self.length - 2] - low
+
+    def stretches(self, starts: np.ndarray) -> tuple[int, bytes]:
+        """Size and payload of a pack of only the text under the windows that begin at ``starts``."""
+        rows = self.rows(starts)
+        first = np.flatnonzero(np.append(True, (np.diff(starts) != 1) | (np.diff(rows) != 0)))
+        begin, rows = starts[first], rows[first]
+        low, sizes = self.texts(begin, np.diff(np.append(first, len(starts))))
+        inner = begin - self.bounds[rows]
+        offsets = np.append(0, np.cumsum(sizes))
+        text = self.data[ranges(low, sizes)].tobytes()
+        return len(text), packed(self.ids[rows], None, self.places[rows] + inner, self.at[rows] + inner, offsets, text)
 
 
-def _count(windows: Windows, slots: int):
-    """Bytes and windows that the packs of a task would send for each slot of anchors."""
+class _Dealt:
+    """Distinct keys of a pack in the order of the buckets they go to."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, number = np.zeros(slots), np.zeros(slots)
+    def __init__(self, keys: np.ndarray, buckets: int):
+        distinct, self.group, often = np.unique(keys, return_inverse=True, return_counts=True)
+        bucket = (distinct % np.uint64(buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.keys, self.again = distinct[self.order], often[self.order] > 1
+        self.buckets, cuts = np.unique(bucket[self.order], return_index=True)
+        self.cuts = np.append(cuts, len(self.order))
+
+
+def _send_keys(windows: Windows, keys_of: Callable, buckets: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload in batch.column(0):
-                pack = _Pack(payload.as_py(), windows, _Routes(1, np.zeros(1, dtype=bool)))
-                first = pack.order[pack.heads]
-                slot = _slots(pack.anchors[first], slots)
-                size += np.bincount(slot, pack.texts(first)[1], slots)
-                number += np.bincount(slot, pack.counts[first], slots)
-        used = np.flatnonzero(size)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(size[used].astype(np.int64)), pa.array(number[used].astype(np.int64))],
-            ["slot", "size", "windows"],
-        )
+            for number, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
+                pack = _Pack(payload.as_py(), windows)
+                dealt = _Dealt(keys_of(pack.values, pack.bounds)[0], buckets)
+                # The bucket is known from the low bits; the high ones tell its keys apart well enough.
+                short = (dealt.keys >> np.uint64(32)).astype("<u4")
+                cuts = list(zip(dealt.cuts, dealt.cuts[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(dealt.buckets),
+                        pa.array(np.full(len(cuts), number)),
+                        pa.array([short[a:b].tobytes() for a, b in cuts], pa.binary()),
+                        pa.array([np.packbits(dealt.again[a:b]).tobytes() for a, b in cuts], pa.binary()),
+                    ],
+                    ["bucket", "pack", "keys", "again"],
+                )
+
+    return send
 
-    return count
 
+def _bits(data: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=count).astype(bool)
 
-def _send(windows: Windows, routes: _Routes, spares_first: bool):
+
+def _find_repeats(table: pa.Table) -> pa.Table:
+    """For each pack, which of the keys it sent to this bucket occur more than once."""
+    keys = [np.frombuffer(k.as_py(), dtype="<u4") for k in table.column("keys")]
+    _, group, often = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared = np.split(often[group] > 1, np.cumsum([len(k) for k in keys])[:-1])
+    flags = [s | _bits(a.as_py(), len(s)) for s, a in zip(shared, table.column("again"))]
+    packs = [np.packbits(f).tobytes() if f.any() else None for f in flags]
+    answers = pa.table({"pack": table.column("pack"), "bucket": table.column("bucket"), "flags": pa.array(packs, pa.binary())})
+    return answers.filter(pc.is_valid(answers.column("flags")))
+
+
+def _keep_repeats(windows: Windows, keys_of: Callable, buckets: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, payload, answers in zip(*(batch.column(i) for i in range(3))):
+                pack = _Pack(payload.as_py(), windows)
+                keys, first, counts = keys_of(pack.values, pack.bounds)
+                dealt = _Dealt(keys, buckets)
+                recurs = np.zeros(len(dealt.order), dtype=bool)
+                for answer in answers.as_py():
+                    own = np.searchsorted(dealt.buckets, answer["bucket"])
+                    a, b = dealt.cuts[own], dealt.cuts[own + 1]
+                    recurs[dealt.order[a:b]] = _bits(answer["flags"], b - a)
+                found = recurs[dealt.group]
+                kept = np.zeros(len(pack.values), dtype=bool)
+                kept[ranges(first[found], counts[found])] = True
+                size, text = pack.stretches(np.flatnonzero(kept))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number.as_py()]), pa.array([size]), pa.array([text], pa.binary())], ["pack", "size", "payload"]
+                )
+
+    return keep
+
+
+def _answers_by_pack(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("pack").agg(F.collect_list(F.struct("bucket", "flags")).alias("answers"))
+
+
+def _narrowed(packs: DataFrame, windows: Windows, keys_of: Callable, bucket_bytes: int, label: str) -> DataFrame:
+    """The packs with only the text under windows of which a key occurs more than once."""
+    buckets = _buckets(packs, bucket_bytes)
+    texts = packs.select("pack", "payload")
+    answers = (
+        texts.mapInArrow(_send_keys(windows, keys_of, buckets), "bucket long, pack long, keys binary, again binary")
+        .groupBy("bucket")
+        .applyInArrow(_find_repeats, "pack long, bucket long, flags binary")
+    )
+    kept = texts.join(_answers_by_pack(answers), "pack").select("pack", "payload", "answers")
+    return settled(kept.mapInArrow(_keep_repeats(windows, keys_of, buckets), _PACKS), label)
+
+
+def _buckets(packs: DataFrame, bucket_bytes: int) -> int:
+    return max(1, math.ceil((packs.agg(F.sum("size")).first()[0] or 0) / bucket_bytes))
+
+
+class _Distinct:
+    """Distinct segments of a pack in the order buckets see them."""
+
+    def __init__(self, pack: _Pack, windows: Windows, buckets: int):
+        self.anchors, content, self.starts, self.counts, self.twice = windows.segments(pack.values, pack.bounds)
+        bucket = (self.anchors % np.uint64(buckets)).astype(np.int64)
+        # Equal segments become neighbours; the stable order keeps their first place in front.
+        self.order = np.lexsort((content, bucket))
+        own, bucket = content[self.order], bucket[self.order]
+        self.heads = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (np.diff(bucket) != 0)))
+        self.again = np.diff(np.append(self.heads, len(own)))
+        self.bucket = bucket[self.heads]
+        rows = pack.rows(self.starts)
+        self.ids = pack.ids[rows]
+        self.places = pack.places[rows] + self.starts - pack.bounds[rows]
+        self.at = pack.at[rows] + self.starts - pack.bounds[rows]
+
+
+def _send(windows: Windows, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pack = _Pack(payload.as_py(), windows, routes)
-                first = pack.order[pack.heads]
-                begin = pack.starts[first]
-                low, sizes = pack.texts(first)
-                rows = np.searchsorted(pack.bounds, begin, "right") - 1
-                own, cuts = np.unique(pack.bucket, return_index=True)
-                single = int(np.searchsorted(pack.bucket, routes.buckets))
-                if single < len(first):
-                    more = _Rolling(pack.values, _OTHER_BASE).of(begin[single:], begin[single:] + windows.length)
-                    more = (more >> np.uint64(32)).astype(np.uint32)
-                payloads = []
-                for a, b in zip(cuts, np.append(cuts[1:], len(first))):
-                    if a >= single:
-                        places = (pack.ids[rows[a:b]], begin[a:b] - pack.bounds[rows[a:b]]) if spares_first else ()
-                        payloads.append(
-                            packed(pack.anchors[first[a:b]], more[a - single : b - single], pack.again[a:b] > 1, *places)
-                        )
-                        continue
-                    payloads.append(
-                        packed(
-                            # 24 bits tell the anchors of a bucket apart well enough to drop most others.
-                            (pack.anchors[first[a:b]] >> np.uint64(40)).astype(np.uint32),
-                            pack.ids[rows[a:b]],
-                            begin[a:b] - pack.bounds[rows[a:b]],
-                            pack.again[a:b] > 1,
-                            pack.twice[first[a:b]],
-                            sizes[a:b],
-                            pack.data[ranges(low[a:b], sizes[a:b])].tobytes(),
-                        )
+                pack = _Pack(payload.as_py(), windows)
+                segments = _Distinct(pack, windows, buckets)
+                first = segments.order[segments.heads]
+                low, sizes = pack.texts(segments.starts[first], segments.counts[first])
+                own, cuts = np.unique(segments.bucket, return_index=True)
+                payloads = [
+                    packed(
+                        # 24 bits tell the anchors of a bucket apart well enough to drop most others.
+                        (segments.anchors[first[a:b]] >> np.uint64(40)).astype(np.uint32),
+                        segments.ids[first[a:b]],
+                        segments.places[first[a:b]],
+                        segments.again[a:b] > 1,
+                        segments.twice[first[a:b]],
+                        sizes[a:b],
+                        pack.data[ranges(low[a:b], sizes[a:b])].tobytes(),
                     )
+                    for a, b in zip(cuts, np.append(cuts[1:], len(first)))
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own), pa.array(np.full(len(own), number)), pa.array(payloads, pa.binary())],
                     ["bucket", "pack", "payload"],
@@ -271,37 +361,11 @@ class Segments:
     data: np.ndarray
 
 
-def _compared(own: np.ndarray, more: np.ndarray, again: np.ndarray, *places: np.ndarray) -> np.ndarray:
-    """Flags of single windows by their fingerprints; with documents and units, also the very first of equal ones."""
-    order = np.lexsort((*places[::-1], more, own))
-    own, more = own[order], more[order]
-    head = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (more[1:] != more[:-1])))
-    often = np.diff(np.append(head, len(own)))
-    recurs = np.repeat((often > 1) | np.logical_or.reduceat(again[order], head), often)
-    found = np.where(recurs, RECURS, 0)
-    if places:
-        lead = np.repeat(head, often)
-        ids, units = (p[order] for p in places)
-        found |= np.where(recurs & (ids == ids[lead]) & (units == units[lead]), FIRST, 0)
-    flags = np.empty(len(own), dtype=np.uint8)
-    flags[order] = found
-    return flags
-
-
-def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]], buckets: int):
+def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
     def answer(table: pa.Table) -> pa.Table:
         parts = [unpacked(p.as_py()) for p in table.column("payload")]
         bucket = table.column("bucket")[0].as_py()
         packs, payloads = [], []
-        if bucket >= buckets:
-            flags = _compared(*(np.concatenate(p) for p in zip(*parts)))
-            ends = np.cumsum([len(p[0]) for p in parts])
-            for pack, own in zip(table.column("pack").to_pylist(), np.split(flags, ends[:-1])):
-                within = np.flatnonzero(own)
-                if len(within):
-                    packs.append(pack)
-                    payloads.append(packed(within, np.ones(len(within), dtype=np.int64), own[within]))
-            return answers(bucket, packs, payloads)
         anchors, ids, places, again, twice, sizes = (np.concatenate([p[i] for p in parts]) for i in range(6))
         data = np.frombuffer(b"".join([p[6] for p in parts]), dtype=np.uint8)
         offsets = np.append(0, np.cumsum(sizes))
@@ -321,9 +385,6 @@ def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]], buckets
             if own.any():
                 packs.append(table.column("pack")[int(number)].as_py())
                 payloads.append(packed(within[a:b], counts[a:b], own))
-        return answers(bucket, packs, payloads)
-
-    def answers(bucket: int, packs: list[int], payloads: list[bytes]) -> pa.Table:
         return pa.table(
             {
                 "pack": pa.array(packs, pa.int64()),
@@ -335,32 +396,44 @@ def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]], buckets
     return answer
 
 
-def _summarise(windows: Windows, routes: _Routes, summarise, names: list[str]):
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(windows: Windows, buckets: int):
+    """First units, in their whole pack, of the windows to remove."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload, answers in zip(batch.column(0), batch.column(1)):
-                pack = _Pack(payload.as_py(), windows, routes)
-                edges = np.zeros(len(pack.unit_starts) + 1, dtype=np.int64)
-                for answer in answers.as_py() or []:
+            for number, payload, answers in zip(*(batch.column(i) for i in range(3))):
+                segments = _Distinct(_Pack(payload.as_py(), windows), windows, buckets)
+                found = []
+                for answer in answers.as_py():
                     within, counts, flags = unpacked(answer["flags"])
-                    head = within + np.searchsorted(pack.bucket, answer["bucket"], "left")
-                    ends = np.cumsum(counts)
+                    head = within + np.searchsorted(segments.bucket, answer["bucket"], "left")
                     # Every occurrence of each segment, the first place in front.
-                    often = pack.again[head]
-                    places = pack.order[ranges(pack.heads[head], often)]
+                    often = segments.again[head]
+                    own = segments.order[ranges(segments.heads[head], often)]
                     segment = np.repeat(np.arange(len(head)), often)
-                    flag = flags[ranges((ends - counts)[segment], counts[segment])]
-                    start = ranges(pack.starts[places], counts[segment])
-                    rows = np.searchsorted(pack.bounds, pack.starts[places], "right") - 1
-                    lead = pack.order[pack.heads[head]][segment]
-                    lead_rows = np.searchsorted(pack.bounds, pack.starts[lead], "right") - 1
-                    same = (pack.ids[rows] == pack.ids[lead_rows]) & (
-                        pack.starts[places] - pack.bounds[rows] == pack.starts[lead] - pack.bounds[lead_rows]
-                    )
+                    flag = flags[ranges((np.cumsum(counts) - counts)[segment], counts[segment])]
+                    lead = segments.order[segments.heads[head]][segment]
+                    same = (segments.ids[own] == segments.ids[lead]) & (segments.places[own] == segments.places[lead])
                     spared = (flag & FIRST > 0) & np.repeat(same, counts[segment])
-                    start = start[(flag & RECURS > 0) & ~spared]
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, start + windows.length, -1)
+                    found.append(ranges(segments.at[own], counts[segment])[(flag & RECURS > 0) & ~spared])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number.as_py()]), pa.array([packed(np.unique(np.concatenate(found)))], pa.binary())],
+                    ["pack", "marks"],
+                )
+
+    return mark
+
+
+def _summarise(windows: Windows, summarise: Callable, names: list[str]):
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for payload, marks in zip(batch.column(0), batch.column(1)):
+                pack = _Pack(payload.as_py(), windows)
+                edges = np.zeros(len(pack.unit_starts) + 1, dtype=np.int64)
+                if marks.is_valid:
+                    (start,) = unpacked(marks.as_py())
+                    edges[start] += 1
+                    edges[start + windows.length] -= 1
                 removed = np.cumsum(edges[:-1]) > 0
                 ids = pa.array(pack.ids, mask=pack.missing)
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, summarise(pack, removed))], names=names)
@@ -368,49 +441,32 @@ def _summarise(windows: Windows, routes: _Routes, summarise, names: list[str]):
     return finish
 
 
-def recurring_windows(
-    docs: DataFrame, windows: Windows, decide: Callable, summarise: Callable, schema: str, spares_first: bool
-) -> DataFrame:
+def recurring_windows(docs: DataFrame, windows: Windows, decide: Callable, summarise: Callable, schema: str) -> DataFrame:
     """Run the search over ``doc_id`` and ``text`` of ``docs``; see the module's description.
 
     ``decide`` flags the windows of a bucket's segments; ``summarise`` gets a
     pack and a mask of its removed units and returns the result columns after
-    ``doc_id``, as named in ``schema``.  With ``spares_first``, the first of
-    equal windows stays.
+    ``doc_id``, as named in ``schema``.
     """
-    packs = settled(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _packs, "pack long, size long, payload binary"
-        ),
-        "text-packs",
-    )
-    total = packs.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, math.ceil(3.2 * total / _BUCKET_BYTES))
-    slots = _SLOTS * buckets
-    crowded = (
-        packs.select("payload")
-        .mapInArrow(_count(windows, slots), "slot long, size long, windows long")
-        .groupBy("slot")
-        .agg(F.sum("size").alias("size"), F.sum("windows").alias("windows"))
-        .where(F.col("size") > _SLOT_BYTES)
-        .collect()
-    )
-    routes = _Routes(buckets, np.zeros(slots, dtype=bool), math.ceil(sum(r["windows"] for r in crowded) / _BUCKET_WINDOWS))
-    routes.crowded[[r["slot"] for r in crowded]] = True
-    spark = docs.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets + routes.window_buckets)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    packs = settled(texts.mapInArrow(_packs, _PACKS), "text-packs")
+    likely = _narrowed(packs, windows, windows.sides, _SIDE_BYTES, "likely-repeats")
+    repeats = _narrowed(likely, windows, windows.whole, _WINDOW_BYTES, "repeats")
+    buckets = _buckets(repeats, _SEGMENT_BYTES // 3)  # segments overlap, each text lies in about three
     answers = (
-        packs.select("pack", "payload")
-        .mapInArrow(_send(windows, routes, spares_first), "bucket long, pack long, payload binary")
-        .repartition(tasks, "bucket")
+        repeats.select("pack", "payload")
+        .mapInArrow(_send(windows, buckets), "bucket long, pack long, payload binary")
         .groupBy("bucket")
-        .applyInArrow(_decide(decide, buckets), "pack long, bucket long, flags binary")
+        .applyInArrow(_decide(decide), "pack long, bucket long, flags binary")
+    )
+    marks = (
+        repeats.join(_answers_by_pack(answers), "pack")
+        .select("pack", "payload", "answers")
+        .mapInArrow(_mark(windows, buckets), "pack long, marks binary")
     )
-    by_pack = answers.groupBy("pack").agg(F.collect_list(F.struct("bucket", "flags")).alias("answers"))
     names = [c.split()[0] for c in schema.split(", ")]
     return (
-        packs.select("pack", "payload")
-        .join(by_pack, "pack", "left")
-        .select("payload", "answers")
-        .mapInArrow(_summarise(windows, routes, summarise, names), schema)
+        packs.join(marks, "pack", "left")
+        .select("payload", "marks")
+        .mapInArrow(_summarise(windows, summarise, names), schema)
     )

@@ -153,5 +153,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         _recurring(length),
         _summary,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
-        spares_first=False,
     )

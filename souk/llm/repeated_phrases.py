@@ -120,5 +120,4 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 20) -> DataFrame:
         _locate(length),
         _summary,
         "doc_id long, n_words long, n_removed long, kept_sha256 string",
-        spares_first=True,
     )

@@ -23,6 +23,7 @@ from souk.llm.repeated_bytes import remove_repeated_bytes
 from souk.llm.repeated_phrases import _word_units, remove_repeated_phrases
 from souk.llm.sharding import shard_documents
 from souk.llm.subwords import encode_documents
+from souk.llm.words import split_words
 
 SPACE = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, pack string, size string, row string"
@@ -89,26 +90,26 @@ def test_repeated_bytes_equal_brute_force(rows, docs, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
-def test_crowded_anchors_spread_over_buckets(monkeypatch, spark, rows, docs, empty):
+def test_text_around_common_lines_is_left_out(monkeypatch, spark, rows, docs, empty):
     # A made-up licence line with different text around it in every document.
-    line = " ".join(f"licence{i}" for i in range(12))
+    line = " ".join(f"licence{i}" for i in range(24))
     texts = [" ".join([*(f"a{n}x{i}" for i in range(20)), line, *(f"b{n}x{i}" for i in range(20))]) for n in range(60)]
-    common = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(passages, "_BUCKET_BYTES", 10_000)
-    monkeypatch.setattr(passages, "_SLOT_BYTES", 3_000)
-    monkeypatch.setattr(passages, "_BUCKET_WINDOWS", 100)
-    largest = spark.sparkContext.accumulator(0)
+    common = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for size in ("_SEGMENT_BYTES", "_SIDE_BYTES", "_WINDOW_BYTES"):
+        monkeypatch.setattr(passages, size, 3_000)
+    received = spark.sparkContext.accumulator(0)
 
     def decide(segments):
-        sizes = np.bincount(np.unique(segments.anchors, return_inverse=True)[1], np.diff(segments.offsets))
-        largest.add(int((sizes > 3_000).sum()))
-        counts = np.zeros(len(segments.ids), dtype=np.int64)
-        return np.zeros(0, dtype=np.uint8), counts
+        received.add(len(segments.data))
+        counts = np.diff(split_words(segments.data, segments.offsets).bounds) - 19
+        return np.full(counts.sum(), passages.RECURS, dtype=np.uint8), counts
 
     windows = passages.Windows(20, 3, _word_units)
-    summary = lambda pack, removed: [np.diff(pack.bounds)]
-    found = passages.recurring_windows(common, windows, decide, summary, "doc_id long, n_words long", spares_first=True)
-    assert found.count() == 60 and largest.value == 0
+    summary = lambda pack, removed: [np.add.reduceat(removed.astype(np.int64), pack.bounds[:-1])]
+    found = passages.recurring_windows(common, windows, decide, summary, "doc_id long, n_removed long")
+    assert [r.n_removed for r in found.collect()] == [24] * 60
+    # Each of the four packs sends the line itself, cut into a few overlapping segments.
+    assert 0 < received.value <= 4 * 5 * len(line)
     test_repeated_phrases_equal_brute_force(rows, docs, empty)
     test_repeated_bytes_equal_brute_force(rows, docs, empty)
 

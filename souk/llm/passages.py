@@ -360,6 +360,31 @@ class Segments:
     offsets: np.ndarray
     data: np.ndarray
 
+    def taken(self, own: np.ndarray) -> Segments:
+        sizes = np.diff(self.offsets)[own]
+        data = self.data[ranges(self.offsets[own], sizes)]
+        offsets = np.append(0, np.cumsum(sizes))
+        return Segments(self.anchors[own], self.ids[own], self.places[own], self.again[own], offsets, data)
+
+
+def by_anchors(decide: Callable, group_bytes: int) -> Callable:
+    """Apply ``decide`` to groups of about so many bytes; equal windows have one anchor, so they stay together."""
+
+    def decided(segments: Segments) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(segments.anchors, kind="stable")
+        anchors, total = segments.anchors[order], np.cumsum(np.diff(segments.offsets)[order])
+        begins = np.append(True, anchors[1:] != anchors[:-1])
+        part = np.maximum.accumulate(np.where(begins, total // group_bytes, 0)) if len(order) else order
+        groups = np.split(order, np.flatnonzero(np.diff(part)) + 1)
+        found = [decide(segments.taken(own)) for own in groups]
+        counts = np.zeros(len(order), dtype=np.int64)
+        counts[order] = np.concatenate([c for _, c in found])
+        flags = np.zeros(counts.sum(), dtype=np.uint8)
+        flags[ranges((np.cumsum(counts) - counts)[order], counts[order])] = np.concatenate([f for f, _ in found])
+        return flags, counts
+
+    return decided
+
 
 def _decide(decide: Callable[[Segments], tuple[np.ndarray, np.ndarray]]):
     def answer(table: pa.Table) -> pa.Table:

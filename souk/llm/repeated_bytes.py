@@ -17,7 +17,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame
 
-from souk.llm.passages import RECURS, Segments, Windows, ranges, recurring_windows
+from souk.llm.passages import RECURS, Segments, Windows, by_anchors, ranges, recurring_windows
 from souk.llm.words import mixed
 
 _END = 255  # never part of UTF-8
@@ -84,29 +84,14 @@ def common_prefix_borders(text: np.ndarray, suffixes: np.ndarray, depth: int) ->
     return border[:-1]
 
 
-def _groups(segments: Segments, sizes: np.ndarray) -> list[np.ndarray]:
-    """Segments with whole anchors together, in groups of about a million bytes."""
-    order = np.argsort(segments.anchors, kind="stable")
-    anchors, total = segments.anchors[order], np.cumsum(sizes[order])
-    begins = np.append(True, anchors[1:] != anchors[:-1])
-    part = np.maximum.accumulate(np.where(begins, total // _GROUP_BYTES, 0))
-    return np.split(order, np.flatnonzero(np.diff(part)) + 1) if len(order) else []
-
-
 def _recurring(length: int):
     def recurring(segments: Segments) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(segments.offsets)
         counts = sizes - length + 1
-        flags = np.zeros(counts.sum(), dtype=np.uint8)
-        places = np.cumsum(counts) - counts
-        for own in _groups(segments, sizes):
-            flags[ranges(places[own], counts[own])] = search(segments, sizes, counts, own)
-        return flags, counts
-
-    def search(segments: Segments, sizes: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Flags of the windows of the segments ``own``."""
+        if not len(sizes):
+            return np.zeros(0, dtype=np.uint8), counts
         # Every segment once, those that recur in their pack twice, each closed by an end mark.
-        taken = np.append(own, own[segments.again[own]])
+        taken = np.append(np.arange(len(sizes)), np.flatnonzero(segments.again))
         ends = np.cumsum(sizes[taken] + 1)
         starts = ends - sizes[taken] - 1
         text = np.full(ends[-1], _END, dtype=np.uint8)
@@ -116,7 +101,7 @@ def _recurring(length: int):
         alone = border & np.append(border[1:], True)
         repeated = np.zeros(len(text), dtype=bool)
         repeated[suffixes[~alone]] = True
-        return np.where(repeated[ranges(starts[: len(own)], counts[own])], RECURS, 0)
+        return np.where(repeated[ranges(starts[: len(sizes)], counts)], RECURS, 0), counts
 
     return recurring
 
@@ -150,7 +135,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     return recurring_windows(
         docs,
         windows,
-        _recurring(length),
+        by_anchors(_recurring(length), _GROUP_BYTES),
         _summary,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
     )

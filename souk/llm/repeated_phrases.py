@@ -3,8 +3,8 @@
 A window of consecutive words that already occurred earlier in the corpus is
 removed wherever it occurs again.  Segments of text that may hold a repeated
 window meet in buckets (see ``souk.llm.passages``).  Each bucket confirms which
-phrases recur, compiles them into automata of bounded size, and streams all its
-segments through them to locate every occurrence.  The earliest one is spared.
+phrases recur, compiles them into automata of bounded size, and streams the segments with
+the same anchors through them to locate every occurrence.  The earliest one is spared.
 
 Words are written to the automata as single characters, so a phrase of twenty
 words is a key of twenty characters.
@@ -18,10 +18,10 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
-from souk.llm.passages import FIRST, RECURS, Segments, Windows, ranges, recurring_windows
+from souk.llm.passages import FIRST, RECURS, Segments, Windows, by_anchors, ranges, recurring_windows
 from souk.llm.words import run_hashes, split_words, word_hashes
 
-_PHRASES_PER_AUTOMATON = 50_000
+_GROUP_BYTES, _PHRASES_PER_AUTOMATON = 300_000, 50_000
 _SURROGATES = 0xD800
 
 
@@ -117,7 +117,7 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 20) -> DataFrame:
     return recurring_windows(
         docs,
         windows,
-        _locate(length),
+        by_anchors(_locate(length), _GROUP_BYTES),
         _summary,
         "doc_id long, n_words long, n_removed long, kept_sha256 string",
     )

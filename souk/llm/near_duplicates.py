@@ -159,9 +159,8 @@ def _agreement(threshold: float):
     return agree
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, minima: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of class ids whose full shingle sets are similar enough."""
-    minima = classes.select("doc_id", "minima")
     likely = settled(
         pairs.join(minima.toDF("a", "left"), "a")
         .join(minima.toDF("b", "right"), "b")
@@ -304,7 +303,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     around = in_shared.where("centre != doc_id").select(
         F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")
     )
-    links = settled(_confirmed(around.distinct(), classes, docs, shingle_words, percent), "near-links")
+    # Only classes that share a bucket are ever compared.  Their texts are sorted out once, by a
+    # shuffle at every size: a broadcast of their ids would grow with the corpus.
+    shared_ids = in_shared.select("doc_id").distinct()
+    texts = settled(docs.join(shared_ids.hint("shuffle_hash"), "doc_id").select("doc_id", "text"), "shared-texts")
+    minima = settled(classes.join(shared_ids, "doc_id").select("doc_id", "minima"), "shared-minima")
+    links = settled(_confirmed(around.distinct(), minima, texts, shingle_words, percent), "near-links")
     found = connected_components(links, "a", "b")
 
     label = found.toDF("doc_id", "component")
@@ -320,8 +324,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         ),
         "placed-buckets",
     )
-    across = _pairs_across(placed, docs, shingle_words, percent)
-    more = settled(_confirmed(across, classes, docs, shingle_words, percent), "near-links")
+    across = _pairs_across(placed, texts, shingle_words, percent)
+    more = settled(_confirmed(across, minima, texts, shingle_words, percent), "near-links")
     if not more.isEmpty():
         found = _merged(found, more)
 

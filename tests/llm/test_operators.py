@@ -131,6 +131,25 @@ def test_near_duplicates_equal_brute_force(rows, docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_texts_of_near_duplicates_are_sorted_out_once(spark):
+    # Made-up texts that share two thirds of their words, too few for a link, and a copy with one more word.
+    shared = " ".join(f"s{i}" for i in range(80))
+    texts = [f"{shared} {' '.join(f'd{n}x{i}' for i in range(20))}" for n in range(8)]
+    rows = list(enumerate([*texts, f"{texts[0]} more"]))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", counted("text").alias("text"))
+    found = near_duplicate_groups(docs, 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(8)}, 8: 0}
+    # Once to describe every text, once to sort out those that are compared.
+    assert reads.value <= 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
     texts = [(5, first), (7, first), (7, second), (8, third), (8, third), (None, third), (None, first), (3, first)]

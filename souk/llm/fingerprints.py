@@ -9,212 +9,156 @@ give that digest away; taking it out of its other cells frees further ones
 ("peeling") until the differing digests of both sides are known.
 
 The table has room for about fifteen differences.  When peeling gets stuck, the
-digests are split by hash over more tables of the same size, as many as the
-texts need, and peeled again; each retry has more room.
+digests are split by hash over more tables of the same size and peeled again;
+only the parts that got stuck are split further.
 
-Everything is a Spark expression evaluated inside the row: no Python worker
-and no shuffle.
+Spark cuts and hashes the texts.  Only digests go to the Python workers, where
+the cells of all rows of a batch are filled and peeled together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from souk.llm.words import mixed
 
 _TABLES = 3
 _WIDTH = 8  # cells per table, a power of two
 _CELLS = _TABLES * _WIDTH
 _ROUNDS = 12
-# Digests per set of tables at the first and the second retry.
-_RETRY_LOAD = (10, 3)
+_RETRY_LOAD = 8  # digests per set of tables when peeling is tried again
+_AT_ONCE = 500_000  # digests worked on together, to bound memory
 
 # A paragraph is a line; long ones are cut at white space after at most this many characters.
 _PIECE = r"\S[^\n]{0,99}(?!\S)|\S+"
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``."""
-    return F.transform(F.array(value), body)[0]
-
-
 def piece_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraph pieces of a text; NULL counts as empty."""
     pieces = F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0)))
     return F.transform(pieces, lambda p: F.xxhash64(p))
 
 
-def _place(digest: Column, table: int) -> Column:
-    """Cell of a digest within a table; each table looks at other bits."""
-    return F.shiftright(digest, 16 * table).bitwiseAND(F.lit(_WIDTH - 1))
-
-
-def _places(digest: Column) -> Column:
-    """Positions of a digest among all cells."""
-    return F.array(*[_place(digest, t) + F.lit(t * _WIDTH) for t in range(_TABLES)])
-
-
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-
-
-def cells(digests: Column) -> Column:
-    """Fingerprint of an array of digests: cells of (n, keys, sums), table after table."""
-
-    def cell(members: Column) -> Column:
-        return F.struct(
-            F.size(members).alias("n"),
-            _xor(members).alias("keys"),
-            _xor(F.transform(members, lambda d: F.xxhash64(d))).alias("sums"),
-        )
-
-    def table(t: int) -> Column:
-        at = F.array(*[F.lit(c).cast("long") for c in range(_WIDTH)])
-        return F.transform(F.transform(at, lambda c: F.filter(digests, lambda d: _place(d, t) == c)), cell)
-
-    return F.concat(*[table(t) for t in range(_TABLES)])
-
-
-def subtract(left: Column, right: Column) -> Column:
-    """Cell-wise difference of two fingerprints."""
-    return F.zip_with(
-        left,
-        right,
-        lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"),
-            a["keys"].bitwiseXOR(b["keys"]).alias("keys"),
-            a["sums"].bitwiseXOR(b["sums"]).alias("sums"),
-        ),
-    )
-
-
-def _is_pure(cell: Column) -> Column:
-    return (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["keys"]) == cell["sums"])
-
-
-def peel(difference: Column) -> Column:
-    """Digests held by the left and by the right side only, or NULL if peeling gets stuck.
-
-    Returns a struct of two arrays, ``left`` and ``right``.
-    """
-    entry = "array<struct<n:int,keys:bigint,sums:bigint>>"
-    start = F.struct(difference.alias("cells"), F.array().cast(entry).alias("found"))
-
-    def round_(state: Column, _: Column) -> Column:
-        pure = F.array_distinct(F.filter(state["cells"], _is_pure))
-
-        def without(found: Column) -> Column:
-            touched = F.flatten(F.transform(found, lambda p: _places(p["keys"])))
-
-            def cleared(cell: Column, at: Column) -> Column:
-                return F.aggregate(
-                    F.filter(found, lambda p: F.array_contains(_places(p["keys"]), at.cast("long"))),
-                    cell,
-                    lambda c, p: F.struct(
-                        (c["n"] - p["n"]).alias("n"),
-                        c["keys"].bitwiseXOR(p["keys"]).alias("keys"),
-                        c["sums"].bitwiseXOR(p["sums"]).alias("sums"),
-                    ),
-                )
-
-            return F.when(F.size(found) == 0, state).otherwise(
-                F.struct(
-                    _let(
-                        touched,
-                        lambda hit: F.transform(
-                            state["cells"],
-                            lambda c, at: F.when(F.array_contains(hit, at.cast("long")), cleared(c, at)).otherwise(c),
-                        ),
-                    ).alias("cells"),
-                    F.concat(state["found"], found).alias("found"),
-                )
-            )
-
-        return _let(pure, without)
-
-    def result(state: Column) -> Column:
-        empty = F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["sums"] == 0))
-
-        def side(sign: int) -> Column:
-            return F.transform(F.filter(state["found"], lambda f: f["n"] == sign), lambda f: f["keys"])
-
-        return F.when(empty, F.struct(side(1).alias("left"), side(-1).alias("right")))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, round_, result)
-
-
-def _split(left: Column, right: Column, parts: Column, seed: int) -> Column:
-    """Deal the digests of both sides over ``parts`` by their hash."""
-
-    def part(at: Column) -> Column:
-        def own(digests: Column) -> Column:
-            return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), parts) == at)
-
-        return F.struct(own(left).alias("left"), own(right).alias("right"))
-
-    return F.transform(F.sequence(F.lit(0), parts - F.lit(1)), part)
-
-
-def with_differences(df: DataFrame, name: str, left: str, right: str) -> DataFrame:
-    """Add ``name``: how many digests only the left and only the right side holds.
-
-    ``left`` and ``right`` name columns with a ``digests`` array and its
-    ``cells``.  Rows whose fingerprints are too different to be peeled are
-    retried with their digests split over more tables, over two levels so a
-    very long text does not pass all its digests to every table.  The later
-    steps are evaluated for those rows only.
-    """
-    counts = "struct<left:int,right:int>"
-
-    def sizes(peeled: Column) -> Column:
-        return F.struct(F.size(peeled["left"]).alias("left"), F.size(peeled["right"]).alias("right"))
-
-    def total(parts: str) -> Column:
-        return F.struct(
-            *[F.aggregate(parts, F.lit(0), lambda n, p: n + F.size(p[side])).alias(side) for side in ("left", "right")]
-        )
-
-    l, r = F.col(left)["digests"], F.col(right)["digests"]
-    df = df.withColumn("_cells", subtract(F.col(left)["cells"], F.col(right)["cells"]))
-    df = df.withColumn("_peeled", peel(F.col("_cells")))
-    df = df.withColumn(name, F.when(F.col("_peeled").isNotNull(), sizes(F.col("_peeled"))).cast(counts))
-    for load in _RETRY_LOAD:
-        df = df.withColumn("_n", F.ceil(F.sqrt((F.size(l) + F.size(r)) / F.lit(load))).cast("int"))
-        df = df.withColumn("_coarse", F.when(F.col(name).isNull(), _split(l, r, F.col("_n"), load)))
-        df = df.withColumn(
-            "_parts",
-            F.flatten(F.transform("_coarse", lambda c: _split(c["left"], c["right"], F.col("_n"), load + 1000))),
-        )
-        df = df.withColumn(
-            "_left", F.transform("_parts", lambda p: cells(p["left"]))
-        ).withColumn("_right", F.transform("_parts", lambda p: cells(p["right"])))
-        df = df.withColumn("_cells", F.zip_with("_left", "_right", subtract))
-        df = df.withColumn("_peeled", F.transform("_cells", peel))
-        df = df.withColumn(
-            name, F.coalesce(name, F.when(F.forall("_peeled", lambda p: p.isNotNull()), total("_peeled")))
-        )
-    # Two digests that share every cell in each attempt cannot be told apart by peeling.
-    direct = F.struct(F.size(F.array_except(l, r)).alias("left"), F.size(F.array_except(r, l)).alias("right"))
-    return df.withColumn(name, F.coalesce(name, direct)).drop(
-        "_cells", "_peeled", "_n", "_coarse", "_parts", "_left", "_right"
+def checksums(digests: np.ndarray) -> np.ndarray:
+    """XXH64 of every digest, as Spark's ``xxhash64`` gives it for a long."""
+    first, second, third, fourth, fifth = (
+        np.uint64(p)
+        for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
     )
 
-
-def likeness(left: Column, right: Column, difference: Column) -> Column:
-    """Shared share of the pieces of two texts, 0 to 1; two texts without pieces are alike."""
-    n, m = F.size(left["digests"]), F.size(right["digests"])
-    return F.when(n + m == 0, F.lit(1.0)).otherwise((n - difference["left"]) / (m + difference["left"]))
-
-
-def written(fingerprint: Column) -> Column:
+    def turned(x: np.ndarray, by: int) -> np.ndarray:
+        return x << np.uint64(by) | x >> np.uint64(64 - by)
+
+    out = turned(digests * second, 31) * first ^ (fifth + np.uint64(42 + 8))
+    out = turned(out, 27) * first + fourth
+    out = (out ^ out >> np.uint64(33)) * second
+    out = (out ^ out >> np.uint64(29)) * third
+    return out ^ out >> np.uint64(32)
+
+
+class _Cells:
+    """Fingerprints of several groups of digests: count, XOR and checksum of every cell, group after group."""
+
+    def __init__(self, groups: int):
+        self.n = np.zeros(groups * _CELLS, dtype=np.int64)
+        self.keys = np.zeros(groups * _CELLS, dtype=np.uint64)
+        self.sums = np.zeros(groups * _CELLS, dtype=np.uint64)
+
+    def add(self, group: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
+        """Add digests to one cell of each table of their group; each table looks at other bits."""
+        checks = checksums(digests)
+        for table in range(_TABLES):
+            place = (digests >> np.uint64(16 * table) & np.uint64(_WIDTH - 1)).astype(np.int64)
+            at = group * _CELLS + table * _WIDTH + place
+            np.add.at(self.n, at, signs)
+            np.bitwise_xor.at(self.keys, at, digests)
+            np.bitwise_xor.at(self.sums, at, checks)
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each group, how many digests only the positive side holds, and whether peeling got stuck."""
+        table = np.arange(len(self.n)) // _WIDTH % _TABLES
+        found = np.zeros(len(self.n) // _CELLS, dtype=np.int64)
+        for _ in range(_ROUNDS):
+            before = np.abs(self.n) == 1
+            if not before.any():
+                break
+            for own in range(_TABLES):  # within one table a digest has a single cell
+                at = np.flatnonzero((np.abs(self.n) == 1) & (table == own))
+                at = at[checksums(self.keys[at]) == self.sums[at]]
+                signs = self.n[at]
+                np.add.at(found, at // _CELLS, signs > 0)
+                self.add(at // _CELLS, self.keys[at], -signs)
+        left = (self.n != 0) | (self.keys != 0) | (self.sums != 0)
+        return found, left.reshape(-1, _CELLS).any(axis=1)
+
+
+def only_left(group: np.ndarray, digests: np.ndarray, signs: np.ndarray, groups: int) -> np.ndarray:
+    """For each group, how many of its digests with sign 1 have no equal with sign -1."""
+    out, home, attempt = np.zeros(groups, dtype=np.int64), np.arange(groups), 0
+    while len(digests):
+        cells = _Cells(len(home))
+        cells.add(group, digests, signs)
+        found, stuck = cells.peel()
+        np.add.at(out, home[~stuck], found[~stuck])
+        again = stuck[group]
+        group, digests, signs = group[again], digests[again], signs[again]
+        attempt += 1
+        sizes = np.bincount(group, minlength=len(home))
+        parts = np.where(stuck, np.maximum(2, -(-sizes // _RETRY_LOAD)), 0)
+        dealt = mixed(digests + np.uint64(attempt)) % parts[group].astype(np.uint64)
+        group = (np.cumsum(parts) - parts)[group] + dealt.astype(np.int64)
+        home = np.repeat(home, parts)
+    return out
+
+
+def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with a bounded number of digests, or a single row."""
+    total = np.cumsum(sizes)
+    cuts = np.flatnonzero(np.diff(total // _AT_ONCE)) + 1
+    yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])
+
+
+def _digests(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All digests of a column of arrays, and the number in each row."""
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), column.value_lengths().to_numpy(zero_copy_only=False)
+
+
+@F.arrow_udf(T.StringType())
+def fingerprint(column: pa.Array) -> pa.Array:
     """Fingerprint as text: the non-empty cells as ``position:count:keys:sums`` in hex."""
-    filled = F.filter(
-        F.transform(
-            fingerprint,
-            lambda c, i: F.when(c["n"] != 0, F.concat_ws(":", F.hex(i), F.hex(c["n"]), F.hex(c["keys"]), F.hex(c["sums"]))),
-        ),
-        lambda c: c.isNotNull(),
-    )
-    return F.array_join(filled, " ")
+    digests, sizes = _digests(column)
+    ends, out = np.append(0, np.cumsum(sizes)), []
+    for a, b in _runs(sizes):
+        cells = _Cells(b - a)
+        own = digests[ends[a] : ends[b]]
+        cells.add(np.repeat(np.arange(b - a), sizes[a:b]), own, np.ones(len(own), dtype=np.int64))
+        at = np.flatnonzero(cells.n)
+        values = zip((at % _CELLS).tolist(), *(v[at].tolist() for v in (cells.n, cells.keys, cells.sums)))
+        written = ["%X:%X:%X:%X" % v for v in values]
+        cuts = np.searchsorted(at, np.arange(b - a + 1) * _CELLS).tolist()
+        out += [" ".join(written[i:j]) for i, j in zip(cuts, cuts[1:])]
+    return pa.array(out, pa.string())
+
+
+@F.arrow_udf(T.DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Shared share of the pieces of two texts, 0 to 1; two texts without pieces are alike."""
+    (l, n), (r, m) = _digests(left), _digests(right)
+    l_ends, r_ends, out = np.append(0, np.cumsum(n)), np.append(0, np.cumsum(m)), []
+    for a, b in _runs(n + m):
+        sides = l[l_ends[a] : l_ends[b]], r[r_ends[a] : r_ends[b]]
+        group = np.concatenate([np.repeat(np.arange(b - a), s[a:b]) for s in (n, m)])
+        signs = np.repeat([1, -1], [len(s) for s in sides])
+        out.append(only_left(group, np.concatenate(sides), signs, b - a))
+    only = np.concatenate(out)
+    united = m + only
+    return pa.array(np.where(united == 0, 1.0, (n - only) / np.maximum(united, 1)))
 
 
 def compare_versions(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
@@ -228,10 +172,7 @@ def compare_versions(docs: DataFrame, text: str, others: dict[str, str]) -> Data
     columns = list(dict.fromkeys([text, *others.values()]))
     out = docs.withColumns({f"_d_{c}": piece_digests(F.col(c)) for c in columns})
     out = out.withColumns(
-        {f"_s_{c}": F.struct(F.col(f"_d_{c}").alias("digests"), cells(F.col(f"_d_{c}")).alias("cells")) for c in columns}
+        {name: likeness(f"_d_{text}", f"_d_{c}") for name, c in others.items()}
+        | {f"{c}_fingerprint": fingerprint(f"_d_{c}") for c in columns}
     )
-    for name, c in others.items():
-        out = with_differences(out, f"_n_{name}", f"_s_{text}", f"_s_{c}")
-        out = out.withColumn(name, likeness(F.col(f"_s_{text}"), F.col(f"_s_{c}"), F.col(f"_n_{name}")))
-    out = out.withColumns({f"{c}_fingerprint": written(F.col(f"_s_{c}")["cells"]) for c in columns})
-    return out.drop(*[f"_{k}_{c}" for c in columns for k in "ds"], *[f"_n_{name}" for name in others])
+    return out.drop(*[f"_d_{c}" for c in columns])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, keep_languages
-from souk.llm import passages, words
+from souk.llm import fingerprints, passages, words
 from souk.llm.components import connected_components
 from souk.llm.contamination import contaminated_documents, without_contamination
 from souk.llm.fingerprints import compare_versions
@@ -285,6 +285,19 @@ def test_fingerprints_measure_the_shared_pieces(spark):
     assert out[1].text_fingerprint == out[1].other_fingerprint != out[3].other_fingerprint
 
 
+def test_many_differences_are_peeled_exactly(spark):
+    draw = np.random.default_rng(3)
+    pool = draw.integers(-(2**63), 2**63, 6_000)
+    sides = [[draw.choice(pool, size, replace=False) for size in draw.integers(0, 3_000, 2)] for _ in range(20)]
+    group = np.concatenate([np.full(len(s), i) for i, pair in enumerate(sides) for s in pair])
+    signs = np.concatenate([np.full(len(s), sign) for pair in sides for s, sign in zip(pair, (1, -1))])
+    digests = np.concatenate([s for pair in sides for s in pair]).view(np.uint64)
+    expected = [len(np.setdiff1d(*pair)) for pair in sides]
+    assert fingerprints.only_left(group, digests, signs, len(sides)).tolist() == expected
+    hashed = spark.createDataFrame([(int(d),) for d in pool[:50]], "d long").select(F.xxhash64("d")).collect()
+    assert [r[0] for r in hashed] == fingerprints.checksums(pool[:50].view(np.uint64)).view(np.int64).tolist()
+
+
 def test_word_hashes_do_not_depend_on_the_place():
     data = np.frombuffer("ab é ab\nc ab".encode(), dtype=np.uint8)
     found = words.split_words(data, np.array([0, len(data)]))

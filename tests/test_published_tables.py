@@ -1,9 +1,12 @@
 """Jobs that publish their table: key checks, refused facts, version history."""
 
+import uuid
+from pathlib import Path
+
 import pytest
 
 from souk import jobs
-from souk.plans.publish import CheckFailed
+from souk.plans.publish import CheckFailed, Layout, Warehouse
 from tests.conftest import write_extracts
 from tests.example_data import TABLES
 
@@ -38,3 +41,13 @@ def test_every_version_of_two_refreshes(spark, tmp_path):
     assert "fact_order_items" not in {r.table_name for r in rows}
     assert {r.row_count for r in rows if r.table_name == "order_items" and r.process_name.startswith("bronze")} == {6}
     assert spark.read.parquet(min(r.location for r in rows)).count() >= 0
+
+
+def test_published_ids_take_little_more_than_their_digits_tell(spark, tmp_path):
+    ids = spark.createDataFrame([(uuid.uuid4().hex,) for _ in range(20_000)], "order_id string")
+    wh = Warehouse(spark, str(tmp_path))
+    for table, layout, most in (("plain", Layout(), 24), ("filtered", Layout(bloom_filters=("order_id",)), 32)):
+        assert wh.publish("p", "silver", table, lambda: ids, layout=layout).succeeded
+        files = Path(wh.current("silver", table)[0]).glob("*.parquet")
+        assert sum(f.stat().st_size for f in files) < most * 20_000
+        assert wh.read("silver", table).where(f"order_id = '{ids.first()[0]}'").count() == 1

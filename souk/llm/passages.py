@@ -45,6 +45,7 @@ RECURS, FIRST = 1, 2
 # Text per bucket: of segments, and of what the hashes of sides and of whole windows stand for.
 _SEGMENT_BYTES, _SIDE_BYTES, _WINDOW_BYTES = 12_000_000, 64_000_000, 4_000_000
 _BASE = 0xC2B2AE3D27D4EB4F
+_KEY_BITS = 43  # leaves room to sort keys together with their places in a pack
 _NO_ID = np.iinfo(np.int64).max
 _PACKS = "pack long, size long, payload binary"
 
@@ -87,6 +88,10 @@ class _Rolling:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all stretches of ``size`` values."""
+        return mixed((self.total[size:] - self.total[:-size]) * self.back[:-size])
+
 
 @dataclass
 class Windows:
@@ -107,15 +112,17 @@ class Windows:
         if not len(starts):
             none = np.zeros(0, dtype=np.int64)
             return none.astype(np.uint64), none, none, none, none
-        at = np.arange(len(values) - self.anchor + 1)
-        short = _Rolling(values).of(at, at + self.anchor)
+        short = _Rolling(values).every(self.anchor)
         anchors = sliding_minimum(short, self.length - self.anchor + 1)[starts]
         first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)))
         counts = np.diff(np.append(first, len(starts)))
         begin = starts[first]
         sizes = counts + self.length - self.anchor
-        units = ranges(begin, sizes)
-        run = np.repeat(np.arange(len(begin)), sizes)
+        # Anchors are small hashes, so few places come into question.
+        small = np.flatnonzero(short <= anchors.max())
+        low, high = np.searchsorted(small, begin), np.searchsorted(small, begin + sizes)
+        units = small[ranges(low, high - low)]
+        run = np.repeat(np.arange(len(begin)), high - low)
         same = short[units] == anchors[first][run]
         return anchors[first], begin, counts, units[same], run[same]
 
@@ -208,16 +215,32 @@ class _Pack:
         return len(text), packed(self.ids[rows], None, self.places[rows] + inner, self.at[rows] + inner, offsets, text)
 
 
+def _grouped(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of keys of at most ``bits`` bits, and where in it each distinct key begins."""
+    width = np.uint64(len(keys).bit_length())
+    if bits + int(width) <= 64:  # with room for the position, plain sorting is much faster
+        both = np.sort(keys.astype(np.uint64) << width | np.arange(len(keys), dtype=np.uint64))
+        order, keys = (both & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64), both >> width
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+    return order, np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+
+
 class _Dealt:
     """Distinct keys of a pack in the order of the buckets they go to."""
 
     def __init__(self, keys: np.ndarray, buckets: int):
-        distinct, self.group, often = np.unique(keys, return_inverse=True, return_counts=True)
-        bucket = (distinct % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
-        self.keys, self.again = distinct[self.order], often[self.order] > 1
-        self.buckets, cuts = np.unique(bucket[self.order], return_index=True)
-        self.cuts = np.append(cuts, len(self.order))
+        keys = keys >> np.uint64(64 - _KEY_BITS)
+        order, begins = _grouped(keys, _KEY_BITS)
+        self.group = np.empty(len(keys), dtype=np.int64)
+        self.group[order] = np.cumsum(begins) - 1
+        heads = np.flatnonzero(begins)
+        self.keys, self.again = keys[order[heads]], np.diff(np.append(heads, len(keys))) > 1
+        # Buckets are ranges of keys.
+        bucket = (self.keys * np.uint64(buckets) >> np.uint64(_KEY_BITS)).astype(np.int64)
+        self.buckets, cuts = np.unique(bucket, return_index=True)
+        self.cuts = np.append(cuts, len(heads))
 
 
 def _send_keys(windows: Windows, keys_of: Callable, buckets: int):
@@ -226,8 +249,8 @@ def _send_keys(windows: Windows, keys_of: Callable, buckets: int):
             for number, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
                 pack = _Pack(payload.as_py(), windows)
                 dealt = _Dealt(keys_of(pack.values, pack.bounds)[0], buckets)
-                # The bucket is known from the low bits; the high ones tell its keys apart well enough.
-                short = (dealt.keys >> np.uint64(32)).astype("<u4")
+                # The bucket is known from the high bits; the low ones tell its keys apart well enough.
+                short = (dealt.keys & np.uint64(0xFFFFFFFF)).astype("<u4")
                 cuts = list(zip(dealt.cuts, dealt.cuts[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -249,8 +272,10 @@ def _bits(data: bytes, count: int) -> np.ndarray:
 def _find_repeats(table: pa.Table) -> pa.Table:
     """For each pack, which of the keys it sent to this bucket occur more than once."""
     keys = [np.frombuffer(k.as_py(), dtype="<u4") for k in table.column("keys")]
-    _, group, often = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = np.split(often[group] > 1, np.cumsum([len(k) for k in keys])[:-1])
+    order, begins = _grouped(np.concatenate(keys), 32)
+    several = np.empty(len(order), dtype=bool)
+    several[order] = ~(begins & np.append(begins[1:], True))
+    shared = np.split(several, np.cumsum([len(k) for k in keys])[:-1])
     flags = [s | _bits(a.as_py(), len(s)) for s, a in zip(shared, table.column("again"))]
     packs = [np.packbits(f).tobytes() if f.any() else None for f in flags]
     answers = pa.table({"pack": table.column("pack"), "bucket": table.column("bucket"), "flags": pa.array(packs, pa.binary())})
@@ -264,11 +289,11 @@ def _keep_repeats(windows: Windows, keys_of: Callable, buckets: int):
                 pack = _Pack(payload.as_py(), windows)
                 keys, first, counts = keys_of(pack.values, pack.bounds)
                 dealt = _Dealt(keys, buckets)
-                recurs = np.zeros(len(dealt.order), dtype=bool)
+                recurs = np.zeros(len(dealt.keys), dtype=bool)
                 for answer in answers.as_py():
                     own = np.searchsorted(dealt.buckets, answer["bucket"])
                     a, b = dealt.cuts[own], dealt.cuts[own + 1]
-                    recurs[dealt.order[a:b]] = _bits(answer["flags"], b - a)
+                    recurs[a:b] = _bits(answer["flags"], b - a)
                 found = recurs[dealt.group]
                 kept = np.zeros(len(pack.values), dtype=bool)
                 kept[ranges(first[found], counts[found])] = True

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from souk.llm.passages import RECURS, Segments, Windows, by_anchors, ranges, recurring_windows
@@ -22,6 +23,7 @@ from souk.llm.words import mixed
 
 _END = 255  # never part of UTF-8
 _GROUP_BYTES = 1_000_000
+_FIRST_BYTES = 8
 
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -39,48 +41,71 @@ def _order(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.argsort(keys)
 
 
+def _leading_bytes(text: np.ndarray, count: int) -> np.ndarray:
+    """The first bytes, at most eight, of every suffix of a cyclic text as one number."""
+    keys = np.zeros(len(text), dtype=np.uint64)
+    for i in range(count):
+        keys = keys << np.uint64(8) | np.roll(text, -i)
+    return keys
+
+
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of a cyclic text in the order of their first ``depth`` bytes."""
     have, bits = min(5, depth), len(text).bit_length()
-    keys = np.zeros(len(text), dtype=np.int64)
-    for i in range(have):
-        keys = keys << 8 | np.roll(text, -i)
+    keys = _leading_bytes(text, have).astype(np.int64)
     order = _order(keys, 8 * have)
-    while have < depth:
-        ordered = keys[order]
-        ranks = np.empty(len(text), dtype=np.int64)
-        ranks[order] = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))
+    places = np.arange(len(text))
+    ranks = np.empty(len(text), dtype=np.int64)
+    own, keys = order, keys[order]
+    while True:
+        # Equal suffixes have the place of the first of them as their rank.
+        begins = np.append(True, keys[1:] != keys[:-1])
+        ranks[own] = places[np.maximum.accumulate(np.where(begins, np.arange(len(own)), 0))]
+        tied = ~(begins & np.append(begins[1:], True))
+        if have >= depth or not tied.any():
+            return order
+        # Only suffixes that are still equal to others are sorted again, within their places.
+        places, own = places[tied], own[tied]
         step = min(have, depth - have)
-        keys = ranks << bits | np.roll(ranks, -step)
-        order = _order(keys, 2 * bits)
+        keys = ranks[own] << bits | ranks[(own + step) % len(text)]
+        by_key = _order(keys, 2 * bits)
+        own, keys = own[by_key], keys[by_key]
+        order[places] = own
         have += step
-    return order
 
 
 def common_prefix_borders(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix in order: whether it shares fewer than ``depth`` bytes with the one before."""
+    n = len(text)
     before = text[suffixes - 1]
     order = np.argsort(before, kind="stable")
-    onward = np.empty(len(text), dtype=np.int64)  # place of the suffix that is one character longer
-    onward[order] = np.arange(len(text))
-    border = np.zeros(len(text) + 1, dtype=bool)
-    border[0] = border[-1] = True
-    low, high = np.array([0]), np.array([len(text)])
-    for _ in range(depth):
+    onward = np.empty(n, dtype=np.int32)  # place of the suffix that is one character longer
+    onward[order] = np.arange(n)
+    # The nearest places to either side with the same character before them.
+    last, later = np.full(n, -1, dtype=np.int32), np.full(n, n, dtype=np.int32)
+    same = before[order[1:]] == before[order[:-1]]
+    last[order[1:][same]] = order[:-1][same]
+    later[order[:-1][same]] = order[1:][same]
+    # Neighbours tell the intervals of the first few bytes; the longest of them are where the search begins.
+    have = min(_FIRST_BYTES, depth)
+    keys = _leading_bytes(text, have)[suffixes]
+    differ = keys[1:] ^ keys[:-1]
+    border = np.concatenate([[True], differ != 0, [True]])
+    known = np.flatnonzero(border)
+    new = np.append(differ[known[1:-1] - 1] < 256, have == 1)
+    low, high = known[:-1][new], known[1:][new]
+    for _ in range(depth - have):
+        if not len(low):
+            break
         sizes = high - low
         at = ranges(low, sizes)
-        interval = np.repeat(np.arange(len(low)), sizes)
-        # Longer suffixes stand in the order of their first byte, then in that of the shorter ones.
-        symbol = before[at]
-        by_place = np.argsort(symbol, kind="stable")
-        place, interval, symbol = onward[at[by_place]], interval[by_place], symbol[by_place]
-        cut = np.flatnonzero((np.diff(interval) != 0) | (np.diff(symbol) != 0)) + 1
-        low, high = place[np.append(0, cut)], place[np.append(cut, len(place)) - 1] + 1
+        # A character's first and last place in an interval lead to the ends of the longer string's
+        # interval.  Those are disjoint, so sorted starts and ends belong together.
+        opens, closes = last[at] < np.repeat(low, sizes), later[at] >= np.repeat(high, sizes)
+        low, high = np.sort(onward[at[opens]]), np.sort(onward[at[closes]]) + 1
         new = ~border[high]  # an interval whose end was a border before has nothing left to tell
         border[high] = True
         low, high = low[new], high[new]
-        if not len(low):
-            break
     return border[:-1]
 
 
@@ -90,18 +115,24 @@ def _recurring(length: int):
         counts = sizes - length + 1
         if not len(sizes):
             return np.zeros(0, dtype=np.uint8), counts
-        # Every segment once, those that recur in their pack twice, each closed by an end mark.
-        taken = np.append(np.arange(len(sizes)), np.flatnonzero(segments.again))
+        # Every distinct segment once, closed by an end mark.
+        texts = pa.Array.from_buffers(
+            pa.large_binary(), len(sizes), [None, pa.py_buffer(segments.offsets), pa.py_buffer(segments.data)]
+        )
+        same = texts.dictionary_encode().indices.to_numpy()
+        _, taken = np.unique(same, return_index=True)
+        often = np.bincount(same, weights=1 + segments.again)
         ends = np.cumsum(sizes[taken] + 1)
         starts = ends - sizes[taken] - 1
         text = np.full(ends[-1], _END, dtype=np.uint8)
         text[ranges(starts, sizes[taken])] = segments.data[ranges(segments.offsets[taken], sizes[taken])]
         suffixes = sorted_suffixes(text, length)
         border = common_prefix_borders(text, suffixes, length)
-        alone = border & np.append(border[1:], True)
+        # An interval of one suffix still stands for every copy of its segment.
+        alone = border & np.append(border[1:], True) & (np.repeat(often, sizes[taken] + 1)[suffixes] == 1)
         repeated = np.zeros(len(text), dtype=bool)
         repeated[suffixes[~alone]] = True
-        return np.where(repeated[ranges(starts[: len(sizes)], counts)], RECURS, 0), counts
+        return np.where(repeated[ranges(starts[same], counts)], RECURS, 0), counts
 
     return recurring
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, keep_languages
-from souk.llm import passages, words
+from souk.llm import passages, repeated_bytes, words
 from souk.llm.components import connected_components
 from souk.llm.contamination import contaminated_documents, without_contamination
 from souk.llm.fingerprints import compare_versions
@@ -90,6 +90,27 @@ def test_repeated_bytes_equal_brute_force(rows, docs, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def test_copies_of_a_segment_are_searched_once(monkeypatch):
+    searched = []
+
+    def borders(text, suffixes, depth):
+        searched.append(len(text))
+        return common_prefix_borders(text, suffixes, depth)
+
+    common_prefix_borders = repeated_bytes.common_prefix_borders
+    monkeypatch.setattr(repeated_bytes, "common_prefix_borders", borders)
+    texts = [b"a common passage", b"another text"] + [b"a common passage"] * 8 + [b"some common passages"]
+    segments = passages.Segments(
+        *np.zeros((3, len(texts)), dtype=np.int64), np.zeros(len(texts), dtype=bool),
+        np.append(0, np.cumsum([len(t) for t in texts])), np.frombuffer(b"".join(texts), dtype=np.uint8),
+    )
+    flags, counts = repeated_bytes._recurring(12)(segments)
+    assert searched == [len(set(texts)) + sum(map(len, set(texts)))]
+    assert counts.tolist() == [5, 1, *[5] * 8, 9]
+    windows = [t[i : i + 12] for t in texts for i in range(len(t) - 11)]
+    assert flags.tolist() == [passages.RECURS * (windows.count(w) > 1) for w in windows]
+
+
 def test_text_around_common_lines_is_left_out(monkeypatch, spark, rows, docs, empty):
     # A made-up licence line with different text around it in every document.
     line = " ".join(f"licence{i}" for i in range(24))

@@ -10,7 +10,8 @@ give that digest away; taking it out of its other cells frees further ones
 
 The table has room for about fifteen differences.  When peeling gets stuck, the
 digests are split by hash over more tables of the same size, as many as the
-texts need, and peeled again; each retry has more room.
+texts need, and peeled again.  Only the parts that are still stuck are retried,
+with more room each time.
 
 Everything is a Spark expression evaluated inside the row: no Python worker
 and no shuffle.
@@ -18,6 +19,8 @@ and no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +52,13 @@ def _place(digest: Column, table: int) -> Column:
 
 
 def _places(digest: Column) -> Column:
-    """Positions of a digest among all cells."""
-    return F.array(*[_place(digest, t) + F.lit(t * _WIDTH) for t in range(_TABLES)])
+    """Positions of a digest among all cells, as the bits of a number."""
+    bits = [F.call_function("shiftleft", F.lit(1 << t * _WIDTH), _place(digest, t).cast("int")) for t in range(_TABLES)]
+    return reduce(Column.bitwiseOR, bits)
+
+
+def _holds(places: Column, at: Column) -> Column:
+    return F.call_function("shiftright", places, at).bitwiseAND(F.lit(1)) == 1
 
 
 def _xor(values: Column) -> Column:
@@ -97,39 +105,34 @@ def peel(difference: Column) -> Column:
     Returns a struct of two arrays, ``left`` and ``right``.
     """
     entry = "array<struct<n:int,keys:bigint,sums:bigint>>"
-    start = F.struct(difference.alias("cells"), F.array().cast(entry).alias("found"))
+    start = F.struct(difference.alias("cells"), F.array().cast(entry).alias("found"), F.lit(False).alias("done"))
 
     def round_(state: Column, _: Column) -> Column:
         pure = F.array_distinct(F.filter(state["cells"], _is_pure))
+        placed = F.transform(pure, lambda p: F.struct(p.alias("cell"), _places(p["keys"]).alias("places")))
 
         def without(found: Column) -> Column:
-            touched = F.flatten(F.transform(found, lambda p: _places(p["keys"])))
-
             def cleared(cell: Column, at: Column) -> Column:
                 return F.aggregate(
-                    F.filter(found, lambda p: F.array_contains(_places(p["keys"]), at.cast("long"))),
+                    found,
                     cell,
-                    lambda c, p: F.struct(
-                        (c["n"] - p["n"]).alias("n"),
-                        c["keys"].bitwiseXOR(p["keys"]).alias("keys"),
-                        c["sums"].bitwiseXOR(p["sums"]).alias("sums"),
-                    ),
-                )
-
-            return F.when(F.size(found) == 0, state).otherwise(
-                F.struct(
-                    _let(
-                        touched,
-                        lambda hit: F.transform(
-                            state["cells"],
-                            lambda c, at: F.when(F.array_contains(hit, at.cast("long")), cleared(c, at)).otherwise(c),
+                    lambda c, p: F.when(
+                        _holds(p["places"], at),
+                        F.struct(
+                            (c["n"] - p["cell"]["n"]).alias("n"),
+                            c["keys"].bitwiseXOR(p["cell"]["keys"]).alias("keys"),
+                            c["sums"].bitwiseXOR(p["cell"]["sums"]).alias("sums"),
                         ),
-                    ).alias("cells"),
-                    F.concat(state["found"], found).alias("found"),
+                    ).otherwise(c),
                 )
+
+            return F.struct(
+                F.transform(state["cells"], cleared).alias("cells"),
+                F.concat(state["found"], F.transform(found, lambda p: p["cell"])).alias("found"),
+                (F.size(found) == 0).alias("done"),
             )
 
-        return _let(pure, without)
+        return F.when(state["done"], state).otherwise(_let(placed, without))
 
     def result(state: Column) -> Column:
         empty = F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0) & (c["sums"] == 0))
@@ -163,23 +166,34 @@ def with_differences(df: DataFrame, name: str, left: str, right: str) -> DataFra
     very long text does not pass all its digests to every table.  The later
     steps are evaluated for those rows only.
     """
-    counts = "struct<left:int,right:int>"
+    sides = ("left", "right")
 
-    def sizes(peeled: Column) -> Column:
-        return F.struct(F.size(peeled["left"]).alias("left"), F.size(peeled["right"]).alias("right"))
+    def plus(found: Column, more: Column) -> Column:
+        return F.struct(*[(found[s] + F.coalesce(more[s], F.lit(0))).alias(s) for s in sides])
 
-    def total(parts: str) -> Column:
-        return F.struct(
-            *[F.aggregate(parts, F.lit(0), lambda n, p: n + F.size(p[side])).alias(side) for side in ("left", "right")]
-        )
+    def total(parts: Column) -> Column:
+        return F.struct(*[F.aggregate(parts, F.lit(0), lambda n, p: n + F.size(p[s])).alias(s) for s in sides])
 
     l, r = F.col(left)["digests"], F.col(right)["digests"]
     df = df.withColumn("_cells", subtract(F.col(left)["cells"], F.col(right)["cells"]))
-    df = df.withColumn("_peeled", peel(F.col("_cells")))
-    df = df.withColumn(name, F.when(F.col("_peeled").isNotNull(), sizes(F.col("_peeled"))).cast(counts))
-    for load in _RETRY_LOAD:
+    df = df.withColumn("_peeled", F.array(peel(F.col("_cells"))))
+    df = df.withColumn("_parts", F.array(F.struct(l.alias("left"), r.alias("right"))))
+    df = df.withColumn(name, F.struct(*[F.lit(0).alias(s) for s in sides]))
+    for load in (*_RETRY_LOAD, None):
+        df = df.withColumn(name, plus(F.col(name), total(F.filter("_peeled", lambda p: p.isNotNull()))))
+        df = df.withColumn("_stuck", F.filter("_parts", lambda p, i: F.get("_peeled", i).isNull()))
+        df = df.withColumn(
+            "_open",
+            F.when(
+                F.size("_stuck") > 0,
+                F.struct(*[F.flatten(F.transform("_stuck", lambda p: p[s])).alias(s) for s in sides]),
+            ),
+        )
+        l, r = F.col("_open")["left"], F.col("_open")["right"]
+        if load is None:
+            break
         df = df.withColumn("_n", F.ceil(F.sqrt((F.size(l) + F.size(r)) / F.lit(load))).cast("int"))
-        df = df.withColumn("_coarse", F.when(F.col(name).isNull(), _split(l, r, F.col("_n"), load)))
+        df = df.withColumn("_coarse", F.when(F.col("_open").isNotNull(), _split(l, r, F.col("_n"), load)))
         df = df.withColumn(
             "_parts",
             F.flatten(F.transform("_coarse", lambda c: _split(c["left"], c["right"], F.col("_n"), load + 1000))),
@@ -189,13 +203,11 @@ def with_differences(df: DataFrame, name: str, left: str, right: str) -> DataFra
         ).withColumn("_right", F.transform("_parts", lambda p: cells(p["right"])))
         df = df.withColumn("_cells", F.zip_with("_left", "_right", subtract))
         df = df.withColumn("_peeled", F.transform("_cells", peel))
-        df = df.withColumn(
-            name, F.coalesce(name, F.when(F.forall("_peeled", lambda p: p.isNotNull()), total("_peeled")))
-        )
     # Two digests that share every cell in each attempt cannot be told apart by peeling.
     direct = F.struct(F.size(F.array_except(l, r)).alias("left"), F.size(F.array_except(r, l)).alias("right"))
-    return df.withColumn(name, F.coalesce(name, direct)).drop(
-        "_cells", "_peeled", "_n", "_coarse", "_parts", "_left", "_right"
+    direct = F.when(F.col("_open").isNotNull(), direct)
+    return df.withColumn(name, plus(F.col(name), direct)).drop(
+        "_cells", "_peeled", "_n", "_coarse", "_parts", "_left", "_right", "_stuck", "_open"
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, keep_languages
-from souk.llm import passages, repeated_bytes, words
+from souk.llm import fingerprints, passages, repeated_bytes, words
 from souk.llm.components import connected_components
 from souk.llm.contamination import contaminated_documents, without_contamination
 from souk.llm.fingerprints import compare_versions
@@ -325,3 +325,14 @@ def test_late_links_merge_components(spark):
     merged = _merged(connected_components(frame(early), "a", "b"), frame(late)).collect()
     assert len(merged) == len({row.node for row in merged})
     assert {row.node: row.component for row in merged} == {n: c for n, c in smallest.items() if n != c}
+
+
+def test_differences_in_several_parts_add_up(spark):
+    common = list(range(1000, 1020))
+    sides = [(common + list(range(n)), common + list(range(-m, 0))) for n, m in ((0, 0), (1, 0), (9, 8), (40, 3), (90, 150))]
+    digests = [F.transform(c, lambda v: F.xxhash64(v)) for c in ("left", "right")]
+    df = spark.createDataFrame(sides, "left array<long>, right array<long>").select(
+        *[F.struct(d.alias("digests"), fingerprints.cells(d).alias("cells")).alias(c) for d, c in zip(digests, "lr")]
+    )
+    found = fingerprints.with_differences(df, "n", "l", "r").select("n.left", "n.right").collect()
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 0), (9, 8), (40, 3), (90, 150)]

@@ -1,9 +1,9 @@
 """Removal of repeated strings by threshold-bounded interval expansion.
 
 Segments of text that may hold a repeated string meet in buckets (see
-``souk.llm.passages``).  There the Burrows-Wheeler transform of the segments
-is searched breadth first: starting from the empty string, every interval of
-suffixes is extended backward by each character before it.  Borders between
+``souk.llm.passages``).  There the Burrows-Wheeler transform of the distinct
+segments is searched breadth first: starting from the strings of eight bytes,
+every interval of suffixes is extended backward by each character before it.  Borders between
 intervals appear in the order of the common prefix of their neighbours, so after as
 many levels as the minimum length every border that is still missing lies
 between two suffixes that share at least that many bytes.  No level beyond the

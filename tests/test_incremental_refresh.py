@@ -113,3 +113,25 @@ def test_stopped_batch_is_finished_by_repeating_it(spark, tmp_path, monkeypatch)
     assert [r.table_name for r in results if r.process_name.startswith("bronze")] == [e.bronze for e in EXTRACTS[4:]]
     assert Warehouse(spark, root).read("bronze", "orders").count() == 5
     assert Warehouse(spark, root).read("gold", "mv_sales_kpi").count() == 5
+
+
+def test_orders_in_most_months_derive_the_changed_months_as_a_whole(spark, tmp_path):
+    def batch(orders, payments):
+        return {
+            "raw_orders": [(o, "c1", "delivered", *[f"2018-0{month}-01 10:00:00"] * 5) for o, month in orders],
+            "raw_order_payments": [(o, "1", "card", "1", "9.00") for o in payments],
+        }
+
+    first, second = batch([("m1", 1), ("m2", 2), ("m3", 3), ("m4", 4)], ["m1"]), batch([("m5", 1), ("m6", 2)], ["m3", "m5"])
+    known = {s: rows for s, rows in TABLES.items() if s not in first and s != "raw_order_items"}
+    line = {"raw_order_items": TABLES["raw_order_items"][:1]}  # of an order that is not there
+    root, once = str(tmp_path / "batches"), str(tmp_path / "once")
+    refresh_batch(spark, root, "b1", frames(spark, known | line | first))
+    before = Warehouse(spark, root).version("gold", "mv_sales_kpi").parts
+    refresh_batch(spark, root, "b2", frames(spark, second))
+    refresh_batch(spark, once, "b", frames(spark, known | line | {s: first[s] + second[s] for s in first}))
+    for table in GOLD:
+        assert contents(spark, root, "gold", table) == contents(spark, once, "gold", table), table
+    after = Warehouse(spark, root).version("gold", "mv_sales_kpi").parts
+    assert sorted(p.split("=")[1] for p in after) == ["2018-01", "2018-02", "2018-03", "2018-04"]
+    assert {p.split("=")[1] for p in set(before) & set(after)} == {"2018-04"}

@@ -14,7 +14,6 @@ of a batch at once, so whole texts of any length are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -182,18 +181,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "lang_
     A text that is NULL or has no letters gets ``und`` and 0.  Only the text is
     looked at; all columns are kept, and ties go to the first language by name.
     """
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema if f.name not in (name, score)]
-    schema = StructType([*kept, StructField(name, StringType()), StructField(score, DoubleType())])
+    kept = [F.col(f"`{f}`") for f in docs.columns if f not in (name, score)]
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = shared.value.predict(batch.column(batch.num_columns - 1))
-            columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+    def identify(letters: pa.Array) -> pa.Array:
+        names, scores = shared.value.predict(letters)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["language", "score"])
 
-    return docs.select(*[F.col(f"`{f.name}`") for f in kept], letters_only(F.col("text")).alias("_letters")).mapInArrow(
-        identify, schema
+    # Only the letters go to Python.  Nondeterministic, so that a filter on the language does not parse the texts again.
+    found = F.arrow_udf(identify, "language string, score double").asNondeterministic()(letters_only(F.col("text")))
+    return docs.select(*kept, found.alias("_identified")).select(
+        *kept, F.col("_identified.language").alias(name), F.col("_identified.score").alias(score)
     )

@@ -74,6 +74,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}  # by stretch of text
         self.known_words: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drop the words met so far; the tables of the tokenizer stay."""
+        self.known.clear()
+        self.known_words.clear()
+
     def _marked(self, token: str) -> str:
         return _closed(token.removesuffix(self.suffix)) if token.endswith(self.suffix) else token
 
@@ -199,8 +204,7 @@ class WordEncoder:
         wanted = set().union(*chunks)
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > _MOST_WORDS:
-            self.known.clear()
-            self.known_words.clear()
+            self.forget()
             new = wanted
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
@@ -214,7 +218,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder per worker process, with the words it has met."""
+    """One encoder per worker process."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _ENCODERS:
         _ENCODERS[key] = WordEncoder(definition)
@@ -236,21 +240,27 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = Fals
     if with_ids:
         schema += ", ids binary, decoded string"
 
+    def rows_of(encoder: WordEncoder, part: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()]):
+            decoded = encoder.decode(ids)
+            row = (
+                len(ids) // 4,
+                hashlib.sha256(ids).hexdigest(),
+                hashlib.sha256(decoded.encode()).hexdigest(),
+            )
+            rows.append((*row, ids, decoded) if with_ids else row)
+        columns = [part.column(0), *map(pa.array, zip(*rows))]
+        return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                rows = []
-                for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()]):
-                    decoded = encoder.decode(ids)
-                    row = (
-                        len(ids) // 4,
-                        hashlib.sha256(ids).hexdigest(),
-                        hashlib.sha256(decoded.encode()).hexdigest(),
-                    )
-                    rows.append((*row, ids, decoded) if with_ids else row)
-                columns = [part.column(0), *map(pa.array, zip(*rows))]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 500):
+                    yield rows_of(encoder, batch.slice(first, 500))
+        finally:  # the process stays for other tasks, which need the memory
+            encoder.forget()
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema)

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from souk.llm.languages import identify_languages, learn_languages
 from souk.llm.main_text import extract_main_text
 from souk.llm.near_duplicates import _merged, near_duplicate_groups
 from souk.llm.pseudonyms import pseudonymise
+from souk.llm.queries import tokenizer_file
 from souk.llm.repeated_bytes import remove_repeated_bytes
 from souk.llm.repeated_phrases import _word_units, remove_repeated_phrases
 from souk.llm.sharding import shard_documents
@@ -262,6 +264,15 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert [r.doc_id for r in keep_languages(spark, docs, "").collect()] == [1]
 
 
+def test_only_letters_are_sent_to_parse(spark):
+    docs = spark.createDataFrame([(i, "ein Haus am See", "de") for i in range(4)], "doc_id long, text string, lang string")
+    model = learn_languages(docs)
+    kept = docs.withColumn("age", F.expr("make_interval(1, 2)"))  # a type that cannot leave the JVM
+    found = identify_languages(kept, model).where("lang_pred = 'de'")
+    assert found.select("doc_id", F.col("age").cast("string")).count() == 4
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_subwords_equal_the_tokenizers_library(spark, rows):
     from tokenizers import Tokenizer
 
@@ -275,6 +286,20 @@ def test_subwords_equal_the_tokenizers_library(spark, rows):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoders_keep_no_words_after_a_task(spark, rows):
+    frame = spark.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, text string")
+    encode_documents(frame.repartition(8), tokenizer_file()).collect()
+
+    def held(batches):
+        from souk.llm.subwords import _ENCODERS
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(e.known) + len(e.known_words) for e in _ENCODERS.values()]})
+
+    left = [r.words for r in spark.range(0, 64, 1, 16).mapInArrow(held, "words long").collect()]
+    assert left and not any(left)
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     # A made-up page with unclosed tags.
     long = "The ferry left the harbour before dawn, and nobody on the pier waved."
